@@ -1,0 +1,94 @@
+"""A keyed table kept as versioned Parquet, updated once per batch id.
+
+Plain Parquet has no MERGE, so every applied batch writes a complete new
+version of the table into ``<root>/v=<batch id>`` and only then records
+the batch id in ``<root>/_commits``.  Readers take the highest committed
+version, so a batch becomes visible only when it is complete; a batch id
+already committed is skipped, so a replayed micro-batch changes nothing.
+Old versions are left for readers still using them.
+
+All paths live under one root on shared storage (the cluster's checkpoint
+folder by default), never on an executor's local disk.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class KeyedStore:
+    """Upserts and deletes by key into a versioned Parquet table at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str | Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = [key] if isinstance(key, str) else list(key)
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def is_committed(self, batch_id: int) -> bool:
+        """True when ``batch_id`` has already been applied."""
+        commits = self._commits()
+        if commits is None:
+            return False
+        return commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def current_version(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.agg(F.max("batch_id").alias("v")).first()
+        return None if row is None else row.v
+
+    def read(self) -> DataFrame | None:
+        """The table as of the last committed batch, or None before the first."""
+        version = self.current_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={version}")
+
+    def _same_key(self, left: DataFrame, right: DataFrame):
+        cond = None
+        for k in self.keys:
+            c = left[k].eqNullSafe(right[k])
+            cond = c if cond is None else cond & c
+        return cond
+
+    def apply(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        deletes: DataFrame | None = None,
+    ) -> bool:
+        """Applies one batch exactly once: rows in ``batch`` replace their keys,
+        keys in ``deletes`` are removed; other stored rows are kept.
+
+        Returns False when ``batch_id`` was already committed.  A null key is
+        an ordinary key.  Each batch should carry at most one row per key.
+        """
+        if self.is_committed(batch_id):
+            return False
+        current = self.read()
+        if current is None:
+            merged = batch
+        else:
+            untouched = current.join(batch, self._same_key(current, batch), "left_anti")
+            merged = untouched.unionByName(batch.select(*current.columns))
+        if deletes is not None:
+            merged = merged.join(deletes, self._same_key(merged, deletes), "left_anti")
+        merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+        marker.write.mode("append").parquet(f"{self.root}/_commits")
+        return True
+
+    def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` callback: upsert every row of the micro-batch."""
+        self.apply(batch, batch_id)
