@@ -23,6 +23,10 @@ from vitalstream.functions.text import format_vitals, row_to_json
 from vitalstream.operators.ordering import first_n_by_key, global_position
 from vitalstream.operators.state import BOARD_COLUMNS, latest_by_key, peak_alerts, peak_by_key
 from vitalstream.plans.common import (
+    ALERT_LABEL_SQL,
+    ALERT_READINGS_SQL,
+    BATTERY_STATUS_SQL,
+    LABELLED_READINGS_SQL,
     READING_COLUMNS,
     alert_readings,
     alert_records,
@@ -214,3 +218,62 @@ def patient_board_store(spark: SparkSession, base: str, store_root: str | None =
     query = start_board_store(records, store, f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return store.read().select(*BOARD_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the board jobs.
+
+PEAK_ALERT_BOARD_SQL = f"""
+SELECT patient_id, last_updated_ts, temperature, systolic_bp, diastolic_bp, heart_rate,
+       oxygen_saturation, device_battery_level,
+       {ALERT_LABEL_SQL} AS alert, {BATTERY_STATUS_SQL} AS battery_status
+FROM (
+  SELECT patient_id, max(last_updated_ts) AS last_updated_ts, max(temperature) AS temperature,
+         max(systolic_bp) AS systolic_bp, max(diastolic_bp) AS diastolic_bp,
+         max(heart_rate) AS heart_rate, max(oxygen_saturation) AS oxygen_saturation,
+         max(device_battery_level) AS device_battery_level
+  FROM ({ALERT_READINGS_SQL}) GROUP BY patient_id
+)"""
+
+PEAK_BY_PATIENT_SQL = f"""
+SELECT patient_id, max(last_updated_ts) AS last_updated_ts, max(temperature) AS temperature,
+       max(systolic_bp) AS systolic_bp, max(diastolic_bp) AS diastolic_bp,
+       max(heart_rate) AS heart_rate, max(oxygen_saturation) AS oxygen_saturation,
+       max(device_battery_level) AS device_battery_level,
+       max(alert) AS alert, max(battery_status) AS battery_status
+FROM ({LABELLED_READINGS_SQL}) GROUP BY patient_id"""
+
+LATEST_READINGS_SQL = f"""
+SELECT * FROM ({LABELLED_READINGS_SQL})
+QUALIFY row_number() OVER (
+  PARTITION BY patient_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1"""
+
+LATEST_BY_PATIENT_SQL = f"""
+SELECT patient_id, "partition", "offset", last_updated_ts, temperature, systolic_bp,
+       diastolic_bp, heart_rate, oxygen_saturation, device_battery_level, alert, battery_status
+FROM ({LATEST_READINGS_SQL})"""
+
+ACTIVE_ALERTS_SQL = f"""
+SELECT patient_id, last_updated_ts, alert, battery_status, systolic_bp, diastolic_bp,
+       heart_rate, temperature, device_battery_level
+FROM ({LATEST_READINGS_SQL})
+WHERE patient_id IS NOT NULL AND (alert <> 'Normal' OR battery_status = 'Low Battery')"""
+
+PEAK_VS_LATEST_LABELS_SQL = f"""
+SELECT p.patient_id, p.alert AS peak_alert, l.alert AS latest_alert, p.alert <> l.alert AS differs
+FROM ({PEAK_ALERT_BOARD_SQL}) p JOIN ({LATEST_READINGS_SQL}) l ON p.patient_id = l.patient_id"""
+
+ALERT_LABEL_COUNTS_SQL = f"""
+SELECT alert, battery_status, count(*) AS patients
+FROM ({PEAK_ALERT_BOARD_SQL}) GROUP BY alert, battery_status"""
+
+LATEST_TEN_BOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY patient_id) AS INTEGER) AS position, patient_id,
+       last_updated, temperature, systolic_bp, diastolic_bp, heart_rate, oxygen_saturation,
+       device_battery_level, last_updated_ts, alert, battery_status
+FROM (
+  SELECT * FROM ({LABELLED_READINGS_SQL})
+  WHERE patient_id IS NOT NULL AND patient_id <> 0
+  QUALIFY row_number() OVER (
+    PARTITION BY patient_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+ORDER BY patient_id LIMIT 10"""

@@ -28,6 +28,10 @@ from vitalstream.operators.records import distinct_records
 from vitalstream.operators.sequence import runs, with_previous
 from vitalstream.operators.state import BOARD_MEASURES
 from vitalstream.plans.common import (
+    ALERT_LABEL_SQL,
+    ALERT_READINGS_SQL,
+    BATTERY_STATUS_SQL,
+    LABELLED_READINGS_SQL,
     alert_readings,
     alert_records,
     labelled,
@@ -377,3 +381,158 @@ def battery_depletion_forecast(spark: SparkSession, base: str) -> DataFrame:
         micros_to_ts(at_us),
     )
     return fit.select("patient_id", "points", "slope_per_hour", "intercept", empty_at.alias("empty_at"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reading reports.
+
+TIMED_READINGS_SQL = f"""
+SELECT * FROM ({LABELLED_READINGS_SQL})
+WHERE patient_id IS NOT NULL AND last_updated IS NOT NULL"""
+
+DECODED_ALERT_READINGS_SQL = f"""
+SELECT "partition", "offset", op, patient_id, last_updated, temperature, systolic_bp,
+       diastolic_bp, heart_rate, oxygen_saturation, device_battery_level, last_updated_ts
+FROM ({ALERT_READINGS_SQL})"""
+
+EVENT_ALERT_RELAY_SQL = f"""
+SELECT patient_id, last_updated, temperature, systolic_bp, diastolic_bp, heart_rate,
+       oxygen_saturation, device_battery_level, last_updated_ts, alert, battery_status
+FROM ({LABELLED_READINGS_SQL})"""
+
+HOURLY_ALERT_COUNTS_SQL = f"""
+SELECT make_timestamp(h) AS window_start, make_timestamp(h + 3600000000) AS window_end,
+       alert, count(*) AS readings, count(DISTINCT patient_id) AS patients
+FROM (SELECT *, (last_updated // 3600000000) * 3600000000 AS h FROM ({TIMED_READINGS_SQL}))
+GROUP BY h, alert"""
+
+HOURLY_PEAK_BOARD_SQL = f"""
+SELECT patient_id, window_start, last_updated_ts, temperature, systolic_bp, diastolic_bp,
+       heart_rate, oxygen_saturation, device_battery_level,
+       {ALERT_LABEL_SQL} AS alert, {BATTERY_STATUS_SQL} AS battery_status
+FROM (
+  SELECT patient_id, make_timestamp((last_updated // 3600000000) * 3600000000) AS window_start,
+         max(last_updated_ts) AS last_updated_ts, max(temperature) AS temperature,
+         max(systolic_bp) AS systolic_bp, max(diastolic_bp) AS diastolic_bp,
+         max(heart_rate) AS heart_rate, max(oxygen_saturation) AS oxygen_saturation,
+         max(device_battery_level) AS device_battery_level
+  FROM ({TIMED_READINGS_SQL}) GROUP BY 1, 2
+)"""
+
+ORDERED_READINGS_SQL = f"""
+SELECT *,
+  lag(alert) OVER w AS prev_alert,
+  lag(last_updated) OVER w AS prev_us
+FROM ({TIMED_READINGS_SQL})
+WINDOW w AS (PARTITION BY patient_id ORDER BY last_updated, "partition", "offset")"""
+
+ALERT_TRANSITIONS_SQL = f"""
+SELECT patient_id, "partition", "offset", last_updated_ts AS changed_at,
+       prev_alert AS from_alert, alert AS to_alert
+FROM ({ORDERED_READINGS_SQL})
+WHERE prev_alert IS NOT NULL AND prev_alert <> alert"""
+
+ALERT_EPISODES_SQL = f"""
+SELECT patient_id, alert, make_timestamp(min(last_updated)) AS started_at,
+       make_timestamp(max(last_updated)) AS ended_at, count(*) AS readings
+FROM (
+  SELECT *, sum(CASE WHEN prev_alert IS NULL OR prev_alert <> alert THEN 1 ELSE 0 END)
+            OVER (PARTITION BY patient_id ORDER BY last_updated, "partition", "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM ({ORDERED_READINGS_SQL})
+)
+WHERE alert <> 'Normal'
+GROUP BY patient_id, run, alert"""
+
+MONITORING_SESSIONS_SQL = f"""
+SELECT patient_id, make_timestamp(min(last_updated)) AS session_start,
+       make_timestamp(max(last_updated)) AS session_end, count(*) AS readings,
+       count(*) FILTER (WHERE alert <> 'Normal') AS alerting,
+       CASE WHEN max(systolic_bp) > 140 OR max(diastolic_bp) > 90 THEN 'High BP'
+            WHEN max(heart_rate) > 120 THEN 'Tachycardia'
+            WHEN max(temperature) > 38 THEN 'Fever' ELSE 'Normal' END AS peak_alert
+FROM (
+  SELECT *, sum(CASE WHEN prev_us IS NULL OR last_updated - prev_us > 1800000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY patient_id ORDER BY last_updated, "partition", "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM ({ORDERED_READINGS_SQL})
+)
+GROUP BY patient_id, session"""
+
+FIRST_ALERT_TIMES_SQL = f"""
+SELECT patient_id, alert, min(last_updated_ts) AS first_at, count(*) AS readings
+FROM ({TIMED_READINGS_SQL}) WHERE alert <> 'Normal' GROUP BY patient_id, alert"""
+
+PATIENT_ALERT_MIX_SQL = f"""
+SELECT patient_id, count(*) AS readings,
+       count(*) FILTER (WHERE alert = 'High BP') AS high_bp,
+       count(*) FILTER (WHERE alert = 'Tachycardia') AS tachycardia,
+       count(*) FILTER (WHERE alert = 'Fever') AS fever,
+       count(*) FILTER (WHERE alert = 'Normal') AS normal,
+       count(*) FILTER (WHERE battery_status = 'Low Battery') AS low_battery
+FROM ({LABELLED_READINGS_SQL}) WHERE patient_id IS NOT NULL GROUP BY patient_id"""
+
+LATE_READING_REPORT_SQL = f"""
+SELECT "partition", "offset", patient_id, last_updated_ts, "timestamp" AS message_ts,
+       epoch_us("timestamp") - last_updated AS lateness_us
+FROM ({ALERT_READINGS_SQL})
+WHERE last_updated IS NOT NULL AND epoch_us("timestamp") - last_updated > 3600000000"""
+
+OUT_OF_ORDER_PATIENTS_SQL = f"""
+SELECT patient_id, make_timestamp(arrived) AS last_arrival_ts, make_timestamp(newest) AS newest_ts,
+       newest - arrived AS lag_us
+FROM (
+  SELECT patient_id, arg_max(last_updated, ("timestamp", "partition", "offset")) AS arrived,
+         max(last_updated) AS newest
+  FROM ({ALERT_READINGS_SQL})
+  WHERE patient_id IS NOT NULL AND last_updated IS NOT NULL
+  GROUP BY patient_id
+)
+WHERE arrived < newest"""
+
+SLIDING_ALERT_COUNTS_SQL = f"""
+SELECT patient_id, make_timestamp(s) AS window_start, make_timestamp(s + 3600000000) AS window_end,
+       count(*) AS readings, count(*) FILTER (WHERE alert <> 'Normal') AS alerting
+FROM (
+  SELECT patient_id, alert,
+         unnest([b, b - 900000000, b - 1800000000, b - 2700000000]) AS s
+  FROM (SELECT *, (last_updated // 900000000) * 900000000 AS b FROM ({TIMED_READINGS_SQL}))
+)
+GROUP BY patient_id, s"""
+
+READING_GAPS_SQL = f"""
+SELECT patient_id, count(*) AS readings, max(gap) AS max_gap_us,
+       make_timestamp(arg_min(prev, (-gap, prev))) AS gap_start
+FROM (
+  SELECT patient_id, t, t - lag(t) OVER (PARTITION BY patient_id ORDER BY t) AS gap,
+         lag(t) OVER (PARTITION BY patient_id ORDER BY t) AS prev
+  FROM (SELECT DISTINCT patient_id, last_updated AS t FROM ({ALERT_READINGS_SQL})
+        WHERE patient_id IS NOT NULL AND last_updated IS NOT NULL)
+)
+GROUP BY patient_id HAVING count(*) >= 2"""
+
+PATIENT_DAILY_VITALS_SQL = f"""
+SELECT patient_id, CAST(last_updated_ts AS DATE) AS day, count(*) AS readings,
+       min(heart_rate) AS hr_min, max(heart_rate) AS hr_max, avg(heart_rate) AS hr_mean,
+       min(systolic_bp) AS sys_min, max(systolic_bp) AS sys_max, avg(systolic_bp) AS sys_mean,
+       min(diastolic_bp) AS dia_min, max(diastolic_bp) AS dia_max, avg(diastolic_bp) AS dia_mean,
+       max(temperature) AS temp_max, min(oxygen_saturation) AS spo2_min,
+       min(device_battery_level) AS battery_min
+FROM ({ALERT_READINGS_SQL})
+WHERE patient_id IS NOT NULL AND last_updated IS NOT NULL
+GROUP BY 1, 2"""
+
+HEART_RATE_ZSCORE_FLAGS_SQL = f"""
+SELECT "partition", "offset", patient_id, heart_rate, (heart_rate - m) / sd AS zscore
+FROM (
+  SELECT *, avg(heart_rate) OVER (PARTITION BY patient_id) AS m,
+         stddev_pop(heart_rate) OVER (PARTITION BY patient_id) AS sd
+  FROM ({ALERT_READINGS_SQL}) WHERE patient_id IS NOT NULL AND heart_rate IS NOT NULL
+)
+WHERE sd > 0 AND abs(heart_rate - m) > 3 * sd"""
+
+TOP_PATIENTS_BY_MESSAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, patient_id) AS INTEGER) AS rank,
+       patient_id, messages
+FROM (SELECT patient_id, count(*) AS messages FROM ({ALERT_READINGS_SQL})
+      WHERE patient_id IS NOT NULL GROUP BY patient_id)
+ORDER BY messages DESC, patient_id LIMIT 10"""
