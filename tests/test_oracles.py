@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import compare, duck
-from vitalstream.plans import boards, readings
+from vitalstream.plans import boards, changes, readings, sensors, tables, vitals
 
 CASES = {
     "peak_alert_board": (boards.peak_alert_board, boards.PEAK_ALERT_BOARD_SQL),
@@ -35,6 +35,39 @@ CASES = {
 }
 
 
+VITALS_CASES = {
+    "live_vitals_feed": (vitals.live_vitals_feed, vitals.LIVE_VITALS_FEED_SQL),
+    "latest_vitals_status": (vitals.latest_vitals_status, vitals.LATEST_VITALS_STATUS_SQL),
+    "vitals_status_hourly": (vitals.vitals_status_hourly, vitals.VITALS_STATUS_HOURLY_SQL),
+    "vitals_console_tail": (vitals.vitals_console_tail, vitals.VITALS_CONSOLE_TAIL_SQL),
+    "vitals_table_mirror": (vitals.vitals_table_mirror, vitals.VITALS_TABLE_MIRROR_SQL),
+    "alert_table_mirror": (vitals.alert_table_mirror, vitals.ALERT_TABLE_MIRROR_SQL),
+    "mirror_reconciliation": (vitals.mirror_reconciliation, vitals.MIRROR_RECONCILIATION_SQL),
+    "patient_key_collisions": (vitals.patient_key_collisions, vitals.PATIENT_KEY_COLLISIONS_SQL),
+    "unified_readings": (vitals.unified_readings, vitals.UNIFIED_READINGS_SQL),
+}
+CASES.update(VITALS_CASES)
+
+TABLE_CASES = {
+    "message_quarantine": (changes.message_quarantine, changes.MESSAGE_QUARANTINE_SQL),
+    "change_op_summary": (changes.change_op_summary, changes.CHANGE_OP_SUMMARY_SQL),
+    "redelivered_messages": (changes.redelivered_messages, changes.REDELIVERED_MESSAGES_SQL),
+    "deduplicated_change_feed": (changes.deduplicated_change_feed, changes.DEDUPLICATED_CHANGE_FEED_SQL),
+    "partition_offsets": (changes.partition_offsets, changes.PARTITION_OFFSETS_SQL),
+    "table_change_counts": (changes.table_change_counts, changes.TABLE_CHANGE_COUNTS_SQL),
+    "transaction_summary": (changes.transaction_summary, changes.TRANSACTION_SUMMARY_SQL),
+    "change_topic_routing": (changes.change_topic_routing, changes.CHANGE_TOPIC_ROUTING_SQL),
+    "vitals_constraint_violations": (tables.vitals_constraint_violations, tables.VITALS_CONSTRAINT_VIOLATIONS_SQL),
+    "vitals_insert_load": (tables.vitals_insert_load, tables.VITALS_INSERT_LOAD_SQL),
+    "sensor_target_deviation": (sensors.sensor_target_deviation, sensors.SENSOR_TARGET_DEVIATION_SQL),
+    "sensor_type_hourly_counts": (sensors.sensor_type_hourly_counts, sensors.SENSOR_TYPE_HOURLY_COUNTS_SQL),
+    "sensor_readings_dedup": (sensors.sensor_readings_dedup, sensors.SENSOR_READINGS_DEDUP_SQL),
+    "sensor_status_daily": (sensors.sensor_status_daily, sensors.SENSOR_STATUS_DAILY_SQL),
+    "sensor_batch_append": (sensors.sensor_batch_append, sensors.SENSOR_BATCH_APPEND_SQL),
+}
+CASES.update(TABLE_CASES)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, name, scale):
@@ -44,3 +77,4 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     fn, sql = CASES[name]
     n, only_spark, only_sql = compare(fn(spark, base), duck(base), sql)
     assert not only_spark and not only_sql, (n, only_spark, only_sql)
+

@@ -88,7 +88,7 @@ def _sql_text(obj: str, name: str) -> str:
 
 def _decoded_sql(table: str, fields: str) -> str:
     return f"""
-SELECT topic, "partition", "offset", "timestamp", key, op, after_keys, {fields}
+SELECT topic, "partition", "offset", "timestamp", key, o AS envelope, op, after_keys, {fields}
 FROM (
   SELECT *,
     CASE WHEN json_type(o, '$.after') = 'OBJECT' THEN json_extract(o, '$.after') END AS a,

@@ -138,3 +138,65 @@ def vitals_insert_load(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every insert request: accepted with stored values, or rejected with a reason."""
     loaded = load_inserts(read_table(spark, base, "vitals_inserts"))
     return loaded.drop("body")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the table jobs.
+
+VITALS_CONSTRAINT_VIOLATIONS_SQL = """
+SELECT * FROM (
+  SELECT patient_id, "timestamp", heart_rate, blood_pressure_systolic, blood_pressure_diastolic,
+         oxygen_saturation,
+         list_filter([CASE WHEN patient_id IS NULL THEN 'null_key' END,
+                      CASE WHEN n > 1 THEN 'duplicate_key' END,
+                      CASE WHEN "timestamp" IS NULL THEN 'null_timestamp' END],
+                     lambda x: x IS NOT NULL) AS violations
+  FROM (SELECT *, CASE WHEN patient_id IS NOT NULL
+                       THEN count(*) OVER (PARTITION BY patient_id) END AS n
+        FROM vitals_extract)
+) WHERE len(violations) > 0"""
+
+
+def _insert_load_sql() -> str:
+    integer = "('NULL', 'UBIGINT', 'BIGINT')"
+    ints_bad = " OR ".join(f"json_type(o, '$.{c}') NOT IN {integer}" for c in INSERT_INTEGERS)
+    ints = ", ".join(
+        f"CASE WHEN accepted THEN TRY_CAST(json_extract(o, '$.{c}') AS INTEGER) END AS {c}"
+        for c in INSERT_INTEGERS
+    )
+    return f"""
+WITH r AS (
+  SELECT request_id, received_at,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS o
+  FROM vitals_inserts
+), c AS (
+  SELECT *, json_type(o, '$.timestamp') AS tt,
+         CASE WHEN json_type(o, '$.timestamp') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(o, '$.timestamp'),
+                                    '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?')
+              THEN TRY_CAST(json_extract_string(o, '$.timestamp') AS TIMESTAMP) END AS ts_parsed
+  FROM r
+), v AS (
+  SELECT *,
+    CASE WHEN o IS NULL THEN 'malformed'
+         WHEN json_type(o, '$.patient_id') NOT IN ('NULL', 'VARCHAR') THEN 'malformed'
+         WHEN tt NOT IN ('NULL', 'VARCHAR') THEN 'malformed'
+         WHEN tt = 'VARCHAR' AND ts_parsed IS NULL THEN 'malformed'
+         WHEN {ints_bad} THEN 'malformed'
+         WHEN coalesce(json_type(o, '$.patient_id'), 'NULL') = 'NULL' THEN 'null_key'
+         WHEN tt = 'NULL' THEN 'null_timestamp' END AS reason0,
+    CASE WHEN tt IS NULL THEN received_at ELSE ts_parsed END AS ts,
+    json_extract_string(o, '$.patient_id') AS pid
+  FROM c
+), a AS (
+  SELECT *, reason0 IS NULL AND row_number() OVER (
+              PARTITION BY reason0 IS NULL, pid ORDER BY received_at, request_id) = 1 AS accepted
+  FROM v
+)
+SELECT request_id, accepted,
+       CASE WHEN accepted THEN NULL ELSE coalesce(reason0, 'duplicate_key') END AS reason,
+       CASE WHEN accepted THEN pid END AS patient_id,
+       CASE WHEN accepted THEN ts END AS "timestamp", {ints}
+FROM a"""
+
+
+VITALS_INSERT_LOAD_SQL = _insert_load_sql()
