@@ -43,13 +43,26 @@ def type_name(v: Column) -> Column:
 
 def is_json_null(v: Column) -> Column:
     """True for an absent value or a JSON null."""
-    t = type_name(v)
+    return is_null_type_name(type_name(v))
+
+
+def is_null_type_name(t: Column) -> Column:
+    """True for the type name of an absent value or a JSON null."""
     return t.isNull() | (t == "VOID")
 
 
 def has_type(v: Column, kind: str) -> Column:
     """True when a present, non-null value has JSON type ``kind``."""
-    t = type_name(v)
+    return has_type_name(type_name(v), kind)
+
+
+def wrong_type_name(t: Column, kind: str) -> Column:
+    """True when a type name is of a present, non-null value not of JSON type ``kind``."""
+    return ~is_null_type_name(t) & ~has_type_name(t, kind)
+
+
+def has_type_name(t: Column, kind: str) -> Column:
+    """True when type name ``t`` is JSON type ``kind``."""
     if kind == INTEGER:
         return (t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
     if kind == NUMBER:

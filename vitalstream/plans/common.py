@@ -9,17 +9,17 @@ from vitalstream import schemas as S
 from vitalstream.functions.rules import alert_label, battery_status
 from vitalstream.operators.records import distinct_records
 from vitalstream.sources.cdc import decode_alert_readings, decode_with_raw_after
-from vitalstream.sources.tables import read_table
+from vitalstream.sources.tables import read_table, spread
 
 READING_COLUMNS = [*S.ALERT_FIELDS, "last_updated_ts"]
 
 
 def alert_records(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "alert_messages")
+    return spread(read_table(spark, base, "alert_messages"))
 
 
 def vitals_records(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "vitals_messages")
+    return spread(read_table(spark, base, "vitals_messages"))
 
 
 def labelled(df: DataFrame) -> DataFrame:

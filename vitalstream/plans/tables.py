@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitalstream import schemas as S
 from vitalstream.functions import json_types as J
 from vitalstream.sources.capture import cdc_snapshot
+from vitalstream.sources.cdc import project_once
 from vitalstream.sources.tables import read_table
 
 VITALS_COLUMNS = S.VITALS_FIELDS
@@ -81,33 +82,44 @@ def validate_inserts(requests: DataFrame) -> DataFrame:
     Reasons checked here, in order: 'malformed' (body not an object, a
     present field of the wrong type, unreadable time text), 'null_key',
     'null_timestamp'.  Duplicate keys depend on order and are decided by
-    :func:`load_inserts`.
+    :func:`load_inserts`.  The body is parsed once into a VARIANT; field
+    types and values are read from it in later projections.
     """
-    body = F.col("body")
-    v = J.parse_variant(body)
-    pid, ts = J.field(v, "patient_id"), J.field(v, "timestamp")
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    parsed_ts = _parse_time_text(ts_text)
-    ts_absent = F.variant_get(v, "$.timestamp", "variant").isNull()
-    bad = J.wrong_type(pid, J.STRING) | J.wrong_type(ts, J.STRING)
-    bad = bad | (~J.is_json_null(ts) & parsed_ts.isNull())
+    fields = ["patient_id", "timestamp", *INSERT_INTEGERS]
+    staged = requests.select(
+        "request_id",
+        "received_at",
+        "body",
+        J.is_json_object("body").alias("_is_object"),
+        J.parse_variant("body").alias("_v"),
+    )
+    staged = staged.select(
+        "*",
+        *[J.type_name(J.field(F.col("_v"), n)).alias(f"_t_{n}") for n in fields],
+        F.try_variant_get("_v", "$.timestamp", "string").alias("_ts_text"),
+    )
+    staged = staged.select("*", _parse_time_text(F.col("_ts_text")).alias("_ts"))
+    bad = J.wrong_type_name(F.col("_t_patient_id"), J.STRING)
+    bad = bad | J.wrong_type_name(F.col("_t_timestamp"), J.STRING)
+    bad = bad | (~J.is_null_type_name(F.col("_t_timestamp")) & F.col("_ts").isNull())
     for name in INSERT_INTEGERS:
-        bad = bad | J.wrong_type(J.field(v, name), J.INTEGER)
-    malformed = ~J.is_json_object(body) | v.isNull() | bad
-    stored_ts = F.when(ts_absent, F.col("received_at")).otherwise(parsed_ts)
+        bad = bad | J.wrong_type_name(F.col(f"_t_{name}"), J.INTEGER)
+    malformed = ~F.col("_is_object") | F.col("_v").isNull() | bad
+    stored_ts = F.when(F.col("_t_timestamp").isNull(), F.col("received_at")).otherwise(F.col("_ts"))
     reason = (
         F.when(malformed, "malformed")
-        .when(J.is_json_null(pid), "null_key")
+        .when(J.is_null_type_name(F.col("_t_patient_id")), "null_key")
         .when(stored_ts.isNull(), "null_timestamp")
     )
-    return requests.select(
-        "request_id",
-        "received_at",
-        "body",
-        reason.alias("reason"),
-        F.try_variant_get(v, "$.patient_id", "string").alias("patient_id"),
-        stored_ts.alias("timestamp"),
-        *[F.try_variant_get(v, f"$.{c}", "int").alias(c) for c in INSERT_INTEGERS],
+    return project_once(
+        staged,
+        ["request_id", "received_at", "body"],
+        [
+            reason.alias("reason"),
+            F.try_variant_get("_v", "$.patient_id", "string").alias("patient_id"),
+            stored_ts.alias("timestamp"),
+            *[F.try_variant_get("_v", f"$.{c}", "int").alias(c) for c in INSERT_INTEGERS],
+        ],
     )
 
 

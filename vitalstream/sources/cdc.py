@@ -25,6 +25,19 @@ from vitalstream.functions.time import micros_to_ts
 _ENV = "_env"
 
 
+def project_once(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:
+    """Selects ``keep`` and ``computed``, evaluating each computed column once per row.
+
+    Catalyst pushes a filter through projections by substituting the
+    projected expressions, so a later filter on a decoded field would parse
+    the JSON again (once per reference) below the projection.  Emitting
+    the computed columns through a one-row ``inline`` generator stops
+    that: filters on generated columns stay above it, while filters on the
+    kept record columns still reach the Parquet scan.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))
+
+
 def decode_value(df: DataFrame, value: str = "value", out: str = "json_str") -> DataFrame:
     """Message bytes as UTF-8 text, next to the record's other columns."""
     return df.withColumn(out, F.col(value).cast("string"))
@@ -49,10 +62,13 @@ def after_image(df: DataFrame, row: T.StructType, keep: list[str] | None = None)
     keep = list(keep or [])
     env = parse_envelope(F.col("value").cast("string"), row)
     staged = df.select(*keep, env.alias(_ENV))
-    return staged.select(
-        *keep,
-        F.col(f"{_ENV}.op").alias("op"),
-        *[F.col(f"{_ENV}.after.{f.name}").alias(f.name) for f in row.fields],
+    return project_once(
+        staged,
+        keep,
+        [
+            F.col(f"{_ENV}.op").alias("op"),
+            *[F.col(f"{_ENV}.after.{f.name}").alias(f.name) for f in row.fields],
+        ],
     )
 
 
@@ -108,17 +124,16 @@ def decode_with_raw_after(
         F.when(after_keys.isNotNull(), F.size(after_keys)).alias("after_keys"),
     )
     out = [
-        *keep,
-        *(["parsed"] if with_parsed else []),
-        "after_keys",
+        *([F.col("parsed").alias("parsed")] if with_parsed else []),
+        F.col("after_keys").alias("after_keys"),
         F.col(f"{_ENV}.op").alias("op"),
         *[F.col(f"_after.{f.name}").alias(f.name) for f in row.fields],
     ]
     if before_key is not None:
         out.append(F.col(f"{_ENV}.before.{before_key}").alias(f"before_{before_key}"))
     if message_key:
-        out.append(f"key_{first.name}")
-    return staged.select(*out)
+        out.append(F.col(f"key_{first.name}").alias(f"key_{first.name}"))
+    return project_once(staged, keep, out)
 
 
 def has_object_after(after_keys: Column | str = "after_keys") -> Column:
