@@ -7,10 +7,11 @@ passes its end, and readings arriving for an hour already finalised are
 dropped.
 
 ``replay_watermarked_counts`` computes the same result from a stored
-table by replaying it as micro-batches of fixed broker-time length: the
-watermark of a slice is the largest reading time of all earlier slices
-minus the delay, and a reading is dropped when its hour ends at or before
-that watermark.  The per-slice table is indexed by broker time, so its
+table by replaying it as micro-batches of fixed broker-time length.  As
+in Spark, a micro-batch evicts with the watermark reached before it and
+filters late input with the watermark one batch older: a reading of
+slice N is dropped when its hour ends at or before the largest reading
+time of the slices before N - 1, minus the delay.  The per-slice table is indexed by broker time, so its
 size is set by the time span and slice length, not by the data volume;
 adaptive execution broadcasts it when its measured size allows.
 """
@@ -54,7 +55,8 @@ def replay_watermarked_counts(
         floor_micros(ts_to_micros("timestamp"), slice_micros).alias("slice"),
     )
     slices = r.groupBy("slice").agg(F.max("last_updated").alias("slice_max"))
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Late input is filtered with the watermark as of the previous micro-batch.
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -2)
     marks = slices.select(
         "slice", (F.max("slice_max").over(earlier) - F.lit(delay_micros)).alias("watermark")
     )
