@@ -27,6 +27,7 @@ from vitalstream.functions.time import (
 from vitalstream.operators.records import distinct_records
 from vitalstream.operators.sequence import runs, with_previous
 from vitalstream.operators.state import BOARD_MEASURES
+from vitalstream.session import materialize
 from vitalstream.plans.common import (
     ALERT_LABEL_SQL,
     ALERT_READINGS_SQL,
@@ -90,7 +91,8 @@ def _previous_alerts(records: DataFrame) -> DataFrame:
     r = timed_readings(records).select(
         "patient_id", *READING_ORDER, "last_updated_ts", "alert"
     )
-    return with_previous(r, "patient_id", READING_ORDER, ["alert", "last_updated"], "prev")
+    prev = with_previous(materialize(r), "patient_id", READING_ORDER, ["alert", "last_updated"], "prev")
+    return prev
 
 
 def alert_transitions(spark: SparkSession, base: str) -> DataFrame:
@@ -131,7 +133,7 @@ SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
 def monitoring_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per patient, runs of readings separated by more than 30 minutes of silence."""
-    r = timed_readings(alert_records(spark, base))
+    r = materialize(timed_readings(alert_records(spark, base)))
     r = with_previous(r, "patient_id", READING_ORDER, ["last_updated"], "prev")
     starts = F.col("prev").isNull() | (
         F.col("last_updated") - F.col("prev.last_updated") > SESSION_GAP_MICROS
@@ -249,7 +251,7 @@ def reading_gaps(spark: SparkSession, base: str) -> DataFrame:
     r = alert_readings(alert_records(spark, base), distinct=False, keep=[]).where(
         F.col("patient_id").isNotNull() & F.col("last_updated").isNotNull()
     )
-    times = r.select("patient_id", "last_updated").distinct()
+    times = materialize(r.select("patient_id", "last_updated").distinct())
     seq = with_previous(times, "patient_id", ["last_updated"], ["last_updated"], "prev")
     gap = F.col("last_updated") - F.col("prev.last_updated")
     agg = seq.groupBy("patient_id").agg(
@@ -299,6 +301,7 @@ def heart_rate_zscore_flags(spark: SparkSession, base: str) -> DataFrame:
     r = alert_readings(alert_records(spark, base)).where(
         F.col("patient_id").isNotNull() & F.col("heart_rate").isNotNull()
     ).select("partition", "offset", "patient_id", "heart_rate")
+    r = materialize(r)
     stats = r.groupBy("patient_id").agg(
         F.avg("heart_rate").alias("mean"), F.stddev_pop("heart_rate").alias("sd")
     ).where(F.col("sd") > 0)

@@ -14,6 +14,7 @@ from vitalstream import schemas as S
 from vitalstream.functions import json_types as J
 from vitalstream.sources.capture import cdc_snapshot
 from vitalstream.sources.cdc import project_once
+from vitalstream.session import materialize
 from vitalstream.sources.tables import read_table
 
 VITALS_COLUMNS = S.VITALS_FIELDS
@@ -132,7 +133,7 @@ def load_inserts(requests: DataFrame) -> DataFrame:
     the accepted ids are joined back on the request id, so a key sent
     many times never lands in one task.
     """
-    checked = validate_inserts(requests)
+    checked = materialize(validate_inserts(requests))
     valid = checked.where(F.col("reason").isNull())
     first = valid.groupBy("patient_id").agg(
         F.min(F.struct("received_at", "request_id")).alias("_first")

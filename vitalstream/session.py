@@ -60,3 +60,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for a job's stored state."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Writes ``df`` to the session's checkpoint folder and reads it back.
+
+    Used where a job reads the same decoded rows more than once: the JSON
+    is parsed once, and the lineage is cut at a copy on shared storage,
+    so a lost executor never forces the parse to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
