@@ -16,6 +16,7 @@ CASES = {
     "peak_vs_latest_labels": (boards.peak_vs_latest_labels, boards.PEAK_VS_LATEST_LABELS_SQL),
     "alert_label_counts": (boards.alert_label_counts, boards.ALERT_LABEL_COUNTS_SQL),
     "latest_ten_board": (boards.latest_ten_board, boards.LATEST_TEN_BOARD_SQL),
+    "patient_board_store": (boards.patient_board_store, boards.PEAK_ALERT_BOARD_SQL),
     "decoded_alert_readings": (readings.decoded_alert_readings, readings.DECODED_ALERT_READINGS_SQL),
     "event_alert_relay": (readings.event_alert_relay, readings.EVENT_ALERT_RELAY_SQL),
     "hourly_alert_counts": (readings.hourly_alert_counts, readings.HOURLY_ALERT_COUNTS_SQL),

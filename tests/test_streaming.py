@@ -43,7 +43,8 @@ def feed_folder(tmp_path, sf0001):
     return str(live), staged
 
 
-def test_board_store_equals_batch_board_across_restart(spark, tmp_path, feed_folder, sf0001):
+@pytest.mark.parametrize("mode", ["complete", "update"])
+def test_board_store_equals_batch_board_across_restart(spark, tmp_path, feed_folder, sf0001, mode):
     live, staged = feed_folder
     store = KeyedStore(spark, str(tmp_path / "store"), "patient_id")
     checkpoint = str(tmp_path / "ckpt")
@@ -51,7 +52,7 @@ def test_board_store_equals_batch_board_across_restart(spark, tmp_path, feed_fol
         _publish(path, live)
     q = jobs.start_board_store(
         jobs.record_file_stream(spark, live, max_files_per_trigger=1), store, checkpoint,
-        available_now=True,
+        available_now=True, output_mode=mode,
     )
     q.awaitTermination()
     first_version = store.current_version()
@@ -60,7 +61,7 @@ def test_board_store_equals_batch_board_across_restart(spark, tmp_path, feed_fol
     _publish(staged[2], live)
     q = jobs.start_board_store(
         jobs.record_file_stream(spark, live, max_files_per_trigger=1), store, checkpoint,
-        available_now=True,
+        available_now=True, output_mode=mode,
     )
     q.awaitTermination()
     assert store.current_version() > first_version

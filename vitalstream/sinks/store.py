@@ -1,59 +1,101 @@
-"""A keyed table kept as versioned Parquet, updated once per batch id.
-
-Plain Parquet has no MERGE, so every applied batch writes a complete new
-version of the table into ``<root>/v=<batch id>`` and only then records
-the batch id in ``<root>/_commits``.  Readers take the highest committed
-version, so a batch becomes visible only when it is complete; a batch id
-already committed is skipped, so a replayed micro-batch changes nothing.
-Old versions are left for readers still using them.
-
-All paths live under one root on shared storage (the cluster's checkpoint
-folder by default), never on an executor's local disk.
+"""A keyed table kept as bucketed, versioned Parquet, updated once per batch id.
+
+Plain Parquet has no MERGE.  The table is split into a fixed number of
+key buckets (a hash of the key).  Applying a batch rewrites only the
+buckets its keys fall in: their stored rows minus the batch's keys, plus
+the batch's rows, go to ``<root>/v=<batch id>/store_bucket=<n>``.  A manifest
+naming, for every bucket, the folder holding its current rows is then
+written to ``<root>/_manifest/batch_id=<batch id>``, and that write is
+what makes the batch visible: readers take the highest batch id that has
+a manifest.  A batch id already committed is skipped, so a replayed
+micro-batch changes nothing, and files of earlier versions are never
+overwritten while someone may read them.
+
+Only two small tables ever reach the Spark driver: the manifest (one row
+per bucket) and the list of buckets a batch touches (at most the bucket
+count).  All paths live under one root on shared storage.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+DEFAULT_BUCKETS = 64
+BUCKET = "store_bucket"
+
 
 class KeyedStore:
-    """Upserts and deletes by key into a versioned Parquet table at ``root``."""
+    """Upserts and deletes by key into a bucketed, versioned Parquet table at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str | Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str | Sequence[str],
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
+        self.buckets = buckets
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        h = F.xxhash64(*[F.col(k) for k in self.keys])
+        return df.withColumn(BUCKET, F.pmod(h, F.lit(self.buckets)).cast("int"))
 
-    def _commits(self) -> DataFrame | None:
+    def _manifests(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            return self.spark.read.parquet(f"{self.root}/_manifest")
         except AnalysisException:
             return None
 
     def is_committed(self, batch_id: int) -> bool:
         """True when ``batch_id`` has already been applied."""
-        commits = self._commits()
-        if commits is None:
+        manifests = self._manifests()
+        if manifests is None:
             return False
-        return commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return manifests.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def current_version(self) -> int | None:
-        commits = self._commits()
-        if commits is None:
+        manifests = self._manifests()
+        if manifests is None:
             return None
-        row = commits.agg(F.max("batch_id").alias("v")).first()
-        return None if row is None else row.v
+        return manifests.agg(F.max("batch_id").alias("v")).first().v
 
-    def read(self) -> DataFrame | None:
-        """The table as of the last committed batch, or None before the first."""
+    def _current(self) -> tuple[dict[int, str], T.StructType | None]:
         version = self.current_version()
         if version is None:
+            return {}, None
+        rows = (
+            self._manifests()
+            .where(F.col("batch_id") == version)
+            .select("bucket", "path", "schema")
+            .collect()
+        )
+        paths = {r.bucket: r.path for r in rows if r.path is not None}
+        schema = T.StructType.fromJson(json.loads(rows[0].schema)) if rows else None
+        return paths, schema
+
+    def read(self) -> DataFrame | None:
+        """The table as of the last committed batch, or None before the first."""
+        paths, schema = self._current()
+        if schema is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={version}")
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*sorted(paths.values()))
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf).exists(p)
 
     def _same_key(self, left: DataFrame, right: DataFrame):
         cond = None
@@ -76,17 +118,39 @@ class KeyedStore:
         """
         if self.is_committed(batch_id):
             return False
-        current = self.read()
-        if current is None:
-            merged = batch
-        else:
-            untouched = current.join(batch, self._same_key(current, batch), "left_anti")
-            merged = untouched.unionByName(batch.select(*current.columns))
-        if deletes is not None:
-            merged = merged.join(deletes, self._same_key(merged, deletes), "left_anti")
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-        marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-        marker.write.mode("append").parquet(f"{self.root}/_commits")
+        paths, _ = self._current()
+        incoming = self._bucket(batch)
+        removed = self._bucket(deletes.select(*self.keys)) if deletes is not None else None
+        touched_df = incoming.select(BUCKET)
+        if removed is not None:
+            touched_df = touched_df.unionByName(removed.select(BUCKET))
+        touched = sorted(r[BUCKET] for r in touched_df.distinct().collect())
+        stored_paths = [paths[b] for b in touched if b in paths]
+        merged = incoming
+        if stored_paths:
+            stored = self.spark.read.schema(batch.schema).parquet(*stored_paths)
+            stored = self._bucket(stored.select(*batch.columns))
+            kept = stored.join(incoming, self._same_key(stored, incoming), "left_anti")
+            merged = kept.unionByName(incoming)
+        if removed is not None:
+            merged = merged.join(removed, self._same_key(merged, removed), "left_anti")
+        target = f"{self.root}/v={batch_id}"
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        new_paths = dict(paths)
+        for b in touched:
+            path = f"{target}/{BUCKET}={b}"
+            if self._exists(path):
+                new_paths[b] = path
+            else:
+                new_paths.pop(b, None)
+        schema = batch.schema.json()
+        entries = [(int(b), p, schema) for b, p in sorted(new_paths.items())]
+        manifest = self.spark.createDataFrame(
+            entries or [(-1, None, schema)], "bucket int, path string, schema string"
+        )
+        manifest.coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/_manifest/batch_id={batch_id}"
+        )
         return True
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:

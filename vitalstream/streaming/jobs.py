@@ -93,9 +93,15 @@ def start_complete(
     name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    output_mode: str = "complete",
 ) -> StreamingQuery:
-    """Emits the whole running aggregate to ``sink`` every micro-batch."""
-    writer = board.writeStream.outputMode("complete").foreachBatch(sink)
+    """Emits the running aggregate to ``sink`` every micro-batch.
+
+    "complete" delivers every key each batch; "update" delivers only the
+    keys whose row changed, which a keyed store turns into the same table
+    with far less output when there are many keys.
+    """
+    writer = board.writeStream.outputMode(output_mode).foreachBatch(sink)
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
