@@ -34,6 +34,7 @@ from vitalstream.plans.common import (
 )
 from vitalstream.session import scratch_path
 from vitalstream.sinks.store import KeyedStore
+from vitalstream.sources.cdc import key_present
 from vitalstream.streaming.jobs import record_file_stream, start_board_store
 
 
@@ -186,7 +187,7 @@ def patient_board_report(spark: SparkSession, base: str) -> DataFrame:
 def latest_ten_board(spark: SparkSession, base: str) -> DataFrame:
     """Last received labelled reading of the ten lowest non-falsy patient ids."""
     pid = F.col("patient_id")
-    latest = latest_readings(alert_records(spark, base), pid.isNotNull() & (pid != 0))
+    latest = key_present(latest_readings(alert_records(spark, base), pid.isNotNull() & (pid != 0)))
     top = first_n_by_key(latest, "patient_id", 10)
     return top.select(
         "position",

@@ -77,6 +77,11 @@ def _parse_time_text(text):
     )
 
 
+def fill_defaults(value, absent, default):
+    """A column's default applies when the field is absent; an explicit null stays null."""
+    return F.when(absent, default).otherwise(value)
+
+
 def validate_inserts(requests: DataFrame) -> DataFrame:
     """Typed insert values and the first reason a request breaks a row rule.
 
@@ -106,7 +111,7 @@ def validate_inserts(requests: DataFrame) -> DataFrame:
     for name in INSERT_INTEGERS:
         bad = bad | J.wrong_type_name(F.col(f"_t_{name}"), J.INTEGER)
     malformed = ~F.col("_is_object") | F.col("_v").isNull() | bad
-    stored_ts = F.when(F.col("_t_timestamp").isNull(), F.col("received_at")).otherwise(F.col("_ts"))
+    stored_ts = fill_defaults(F.col("_ts"), F.col("_t_timestamp").isNull(), F.col("received_at"))
     reason = (
         F.when(malformed, "malformed")
         .when(J.is_null_type_name(F.col("_t_patient_id")), "null_key")

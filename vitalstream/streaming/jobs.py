@@ -62,6 +62,19 @@ def record_file_stream(
     return reader.load(folder)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keeps streaming aggregate state in RocksDB instead of the JVM heap.
+
+    A board over many patients holds one state row per patient forever;
+    RocksDB keeps that state on local disk with a bounded memory footprint.
+    Takes effect for queries started afterwards with a new checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
