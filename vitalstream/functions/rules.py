@@ -23,6 +23,7 @@ ALERT_LABELS = [HIGH_BP, TACHYCARDIA, FEVER, NORMAL]
 
 LOW_BATTERY = "Low Battery"
 BATTERY_OK = "OK"
+BATTERY_LABELS = [LOW_BATTERY, BATTERY_OK]
 
 # Status texts of the live vitals feed; the alert text starts with U+26A0 U+FE0F.
 FEED_ALERT = "⚠️ ALERT"

@@ -14,13 +14,20 @@ from vitalstream.schemas import ARRIVAL_ORDER, RECORD_ID
 
 
 def distinct_records(df: DataFrame, record_id: list[str] | None = None) -> DataFrame:
-    """Keeps one row per record id.
-
-    Copies are equal in every column, so any survivor is right.  Apply it
-    after decoding: the shuffle then moves narrow typed rows instead of the
-    raw JSON bytes.
+    """Keeps one row per record.
+
+    Copies of a record are equal in every column, and decoding is
+    deterministic, so grouping by all columns keeps exactly one row per
+    record id.  That groups on the values themselves and runs as a hash
+    aggregate combined map-side; keeping "any row per id" instead would
+    carry the other columns through ``first()``, which for text columns
+    falls back to a sort-based aggregate.  Pass ``record_id`` to keep one
+    row per id when rows of one id may differ.  Apply it after decoding:
+    the shuffle then moves narrow typed rows instead of the raw JSON bytes.
     """
-    return df.dropDuplicates(record_id or RECORD_ID)
+    if record_id is not None:
+        return df.dropDuplicates(record_id)
+    return df.distinct()
 
 
 def arrival_key(*cols: str) -> F.Column:

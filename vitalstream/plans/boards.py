@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from vitalstream import schemas as S
 from vitalstream.functions.rules import (
+    ALERT_LABELS,
+    BATTERY_LABELS,
     LOW_BATTERY,
     NORMAL,
     alert_label,
     alert_severity,
     battery_band,
+    battery_status,
 )
 from vitalstream.functions.text import format_vitals, row_to_json
 from vitalstream.operators.ordering import first_n_by_key, global_position
@@ -53,11 +56,39 @@ def peak_alert_board(spark: SparkSession, base: str) -> DataFrame:
     return peak_board(alert_records(spark, base))
 
 
+def _label_rank(label: F.Column, labels: list[str]) -> F.Column:
+    """Position of a label in code-point order of the fixed label set."""
+    ordered = sorted(labels)
+    return F.array_position(F.array(*[F.lit(x) for x in ordered]), label)
+
+
+def _label_of_rank(rank: F.Column, labels: list[str]) -> F.Column:
+    ordered = sorted(labels)
+    return F.element_at(F.array(*[F.lit(x) for x in ordered]), rank.cast("int"))
+
+
 def peak_by_patient(spark: SparkSession, base: str) -> DataFrame:
-    """Per patient, nine independent maxima including the per-reading labels' maxima."""
-    readings = labelled(alert_readings(alert_records(spark, base), distinct=False, keep=[]))
+    """Per patient, nine independent maxima including the per-reading labels' maxima.
+
+    The label maxima are taken in code-point order.  Labels come from a
+    fixed set, so their maxima are taken over their positions in that
+    order and mapped back, which keeps the aggregate hash-based.
+    """
+    readings = alert_readings(alert_records(spark, base), distinct=False, keep=[])
+    ranked = readings.withColumns(
+        {
+            "alert": _label_rank(alert_label(), ALERT_LABELS),
+            "battery_status": _label_rank(battery_status(), BATTERY_LABELS),
+        }
+    )
     cols = [c for c in BOARD_COLUMNS if c != "patient_id"]
-    return peak_by_key(readings, "patient_id", cols).select(*BOARD_COLUMNS)
+    peaks = peak_by_key(ranked, "patient_id", cols)
+    return peaks.withColumns(
+        {
+            "alert": _label_of_rank(F.col("alert"), ALERT_LABELS),
+            "battery_status": _label_of_rank(F.col("battery_status"), BATTERY_LABELS),
+        }
+    ).select(*BOARD_COLUMNS)
 
 
 LATEST_COLUMNS = [

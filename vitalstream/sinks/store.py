@@ -91,11 +91,15 @@ class KeyedStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*sorted(paths.values()))
 
-    def _exists(self, path: str) -> bool:
+    def _children(self, path: str) -> set[str]:
+        """Names of the entries directly under ``path`` (one listing call)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            return set()
+        return {status.getPath().getName() for status in fs.listStatus(p)}
 
     def _same_key(self, left: DataFrame, right: DataFrame):
         cond = None
@@ -137,10 +141,10 @@ class KeyedStore:
         target = f"{self.root}/v={batch_id}"
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         new_paths = dict(paths)
+        written = self._children(target)
         for b in touched:
-            path = f"{target}/{BUCKET}={b}"
-            if self._exists(path):
-                new_paths[b] = path
+            if f"{BUCKET}={b}" in written:
+                new_paths[b] = f"{target}/{BUCKET}={b}"
             else:
                 new_paths.pop(b, None)
         schema = batch.schema.json()
