@@ -184,3 +184,41 @@ def test_watermark_drops_readings_for_finalised_hours(spark, tmp_path):
     q.awaitTermination()
     ten = [r for r in got if r.window_start.hour == 10]
     assert len(ten) == 1 and ten[0].readings == 1
+
+
+@pytest.mark.parametrize("table,actions_name", [("vitals_messages", "vitals"), ("alert_messages", "alerts")])
+def test_streaming_mirror_equals_batch_mirror(spark, tmp_path, sf001, table, actions_name):
+    from vitalstream.plans import vitals as V
+
+    live = tmp_path / "live"
+    live.mkdir()
+    for path in _split(os.path.join(sf001, f"{table}.parquet"), str(live), 3):
+        _publish(path, str(live))
+    store = KeyedStore(spark, str(tmp_path / "mirror"), "patient_id", buckets=8)
+    start = jobs.start_vitals_mirror if actions_name == "vitals" else jobs.start_alert_mirror
+    q = start(
+        jobs.record_file_stream(spark, str(live), max_files_per_trigger=1), store,
+        str(tmp_path / "mirror-ckpt"), available_now=True,
+    )
+    q.awaitTermination()
+    batch = (V.vitals_mirror if actions_name == "vitals" else V.alert_mirror)(
+        spark.read.parquet(str(live))
+    )
+    cols = batch.columns
+    assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(batch), cols)
+
+
+def test_latest_vitals_store_equals_batch(spark, tmp_path, sf0001):
+    live = tmp_path / "live"
+    live.mkdir()
+    for path in _split(os.path.join(sf0001, "vitals_messages.parquet"), str(live), 2):
+        _publish(path, str(live))
+    store = KeyedStore(spark, str(tmp_path / "latest"), "patient_id", buckets=4)
+    q = jobs.start_latest_vitals_store(
+        jobs.record_file_stream(spark, str(live), max_files_per_trigger=1), store,
+        str(tmp_path / "latest-ckpt"), available_now=True,
+    )
+    q.awaitTermination()
+    want = jobs.latest_vitals_stream(spark.read.parquet(str(live)))
+    cols = want.columns
+    assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(want), cols)

@@ -54,12 +54,29 @@ def change_actions(
     )
 
 
-def apply_changes(actions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The table after the last change: last action per key by ``order``, sets kept."""
+def last_changes(actions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The last action per target key by ``order``: (_target, _last.{_is_set, _image})."""
     last = F.max_by(
         F.struct(F.col("_is_set"), F.col("_image")), F.struct(*[F.col(c) for c in order])
     )
-    final = actions.groupBy("_target").agg(last.alias("_last"))
+    return actions.groupBy("_target").agg(last.alias("_last"))
+
+
+def apply_changes(actions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The table after the last change: last action per key by ``order``, sets kept."""
+    final = last_changes(actions, order)
     return final.where(F.col("_last._is_set")).select(
         F.col("_target").alias(key), "_last._image.*"
     )
+
+
+def split_changes(actions: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows to upsert, keys to delete) after one batch of changes.
+
+    Applying these to a keyed store batch after batch, in batch order,
+    gives the same table as :func:`apply_changes` over all changes.
+    """
+    final = last_changes(actions, order)
+    sets = final.where(F.col("_last._is_set")).select(F.col("_target").alias(key), "_last._image.*")
+    deletes = final.where(~F.col("_last._is_set")).select(F.col("_target").alias(key))
+    return sets, deletes

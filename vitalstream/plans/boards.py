@@ -26,6 +26,7 @@ from vitalstream.functions.text import format_vitals, row_to_json
 from vitalstream.operators.ordering import first_n_by_key, global_position
 from vitalstream.operators.state import BOARD_COLUMNS, latest_by_key, peak_alerts, peak_by_key
 from vitalstream.plans.common import (
+    LATEST_COLUMNS,
     ALERT_LABEL_SQL,
     ALERT_READINGS_SQL,
     BATTERY_STATUS_SQL,
@@ -91,21 +92,6 @@ def peak_by_patient(spark: SparkSession, base: str) -> DataFrame:
     ).select(*BOARD_COLUMNS)
 
 
-LATEST_COLUMNS = [
-    "patient_id",
-    "partition",
-    "offset",
-    "last_updated",
-    "last_updated_ts",
-    "temperature",
-    "systolic_bp",
-    "diastolic_bp",
-    "heart_rate",
-    "oxygen_saturation",
-    "device_battery_level",
-]
-
-
 def latest_readings(records: DataFrame, key_filter=None) -> DataFrame:
     """Whole last-arrived reading per patient, labelled on that reading.
 

@@ -12,6 +12,20 @@ from vitalstream.sources.cdc import decode_alert_readings, decode_with_raw_after
 from vitalstream.sources.tables import read_table, spread
 
 READING_COLUMNS = [*S.ALERT_FIELDS, "last_updated_ts"]
+# Columns of a last-arrived reading: the reading and its record position.
+LATEST_COLUMNS = [
+    "patient_id",
+    "partition",
+    "offset",
+    "last_updated",
+    "last_updated_ts",
+    "temperature",
+    "systolic_bp",
+    "diastolic_bp",
+    "heart_rate",
+    "oxygen_saturation",
+    "device_battery_level",
+]
 
 
 def alert_records(spark: SparkSession, base: str) -> DataFrame:

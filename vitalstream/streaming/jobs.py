@@ -15,9 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalstream import schemas as S
-from vitalstream.operators.state import peak_alerts
-from vitalstream.plans.common import READING_COLUMNS, alert_readings, labelled
-from vitalstream.plans.vitals import VITALS_MEASURES, console_rows, feed_rows
+from vitalstream.functions.rules import vitals_status
+from vitalstream.functions.time import micros_to_ts
+from vitalstream.operators.mirror import split_changes
+from vitalstream.operators.state import latest_by_key, peak_alerts
+from vitalstream.plans.common import LATEST_COLUMNS, READING_COLUMNS, alert_readings, labelled
+from vitalstream.plans.vitals import (
+    MSG_ARRIVAL,
+    VITALS_MEASURES,
+    alert_change_actions,
+    console_rows,
+    feed_rows,
+    vitals_change_actions,
+)
+from vitalstream.sources.cdc import key_present
 from vitalstream.sinks.http import http_batch_sink, post_rows
 from vitalstream.sinks.store import KeyedStore
 
@@ -222,3 +233,81 @@ def start_console_tail(
     """Prints the typed new-row image of every vitals record, in append mode."""
     return start_append(console_rows(records), checkpoint, fmt="console", available_now=available_now)
 
+
+
+def mirror_batch_sink(store: KeyedStore, change_actions: Callable[[DataFrame], DataFrame]) -> BatchSink:
+    """A ``foreachBatch`` callback applying a micro-batch of change records to ``store``.
+
+    Within the batch the last change per key wins by arrival; batches are
+    applied in batch-id order, and a batch id already applied is skipped,
+    so a restart after a stop never applies a record twice.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sets, deletes = split_changes(change_actions(batch), "patient_id", MSG_ARRIVAL)
+        store.apply(sets, batch_id, deletes=deletes)
+
+    return sink
+
+
+def start_vitals_mirror(
+    records: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Merges vitals changes into a stored table keyed by patient text; deletes remove rows."""
+    return start_append(
+        records, checkpoint, sink=mirror_batch_sink(store, vitals_change_actions),
+        available_now=available_now,
+    )
+
+
+def start_alert_mirror(
+    records: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Merges alerts changes into a stored table keyed by patient id; deletes remove rows."""
+    return start_append(
+        records, checkpoint, sink=mirror_batch_sink(store, alert_change_actions),
+        available_now=available_now,
+    )
+
+
+def latest_vitals_stream(records: DataFrame) -> DataFrame:
+    """Running last-arrived feed row per exact vitals key, with its status."""
+    rows = feed_rows(records, distinct=False)
+    last = latest_by_key(rows, "patient_id", MSG_ARRIVAL, ["timestamp", *VITALS_MEASURES])
+    return last.select(
+        "patient_id",
+        micros_to_ts("timestamp").alias("reading_ts"),
+        *VITALS_MEASURES,
+        vitals_status().alias("status"),
+    )
+
+
+def start_latest_vitals_store(
+    records: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Upserts the changed latest-vitals rows of each batch; deletes never remove a patient."""
+    return start_complete(
+        latest_vitals_stream(records), store.upsert_batch, checkpoint,
+        available_now=available_now, output_mode="update",
+    )
+
+
+def latest_readings_stream(records: DataFrame) -> DataFrame:
+    """Running last-received labelled reading per non-falsy patient id."""
+    readings = alert_readings(records, distinct=False, keep=list(S.ARRIVAL_ORDER))
+    readings = key_present(readings)
+    cols = [c for c in LATEST_COLUMNS if c not in ("patient_id", "partition", "offset")]
+    return labelled(latest_by_key(readings, "patient_id", S.ARRIVAL_ORDER, cols))
+
+
+def start_latest_readings_store(
+    records: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Keeps the last received reading per patient in a keyed store, updated per batch.
+
+    Reading the ten lowest ids from the store gives the latest-ten board.
+    """
+    return start_complete(
+        latest_readings_stream(records), store.upsert_batch, checkpoint,
+        available_now=available_now, output_mode="update",
+    )
