@@ -39,6 +39,13 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def _bucketed(df: DataFrame, time_col: str, width: int) -> DataFrame:
+    """Adds the time bucket, unless an earlier scan left it in place.
+
+    Reusing the column lets a second scan over the same rows find them
+    already partitioned by (key, bucket), so the readings do not move again.
+    """
+    if _B in df.columns:
+        return df
     return df.withColumn(_B, F.floor(F.col(time_col) / F.lit(width)).cast("long"))
 
 
@@ -53,11 +60,13 @@ def with_previous(
     cols: Sequence[str],
     out: str = "prev",
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Adds ``out``: a struct of ``cols`` of the previous row of the same key by ``order``.
 
     Null for each key's first row.  Exact: equal to ``lag`` over a window
-    partitioned by the key, without sending a key to one task.
+    partitioned by the key, without sending a key to one task.  With
+    ``keep_bucket`` the bucket column stays for a following scan.
     """
     keys = _keys(key)
     payload = F.struct(*[F.col(c) for c in cols])
@@ -72,9 +81,8 @@ def with_previous(
         F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B)).alias("_carried"),
     )
     joined = local.join(carried, [*keys, _B], "left")
-    return joined.withColumn(out, F.coalesce("_prev_local", "_carried")).drop(
-        "_prev_local", "_carried", _B
-    )
+    out_df = joined.withColumn(out, F.coalesce("_prev_local", "_carried"))
+    return out_df.drop("_prev_local", "_carried", *([] if keep_bucket else [_B]))
 
 
 def fill_forward(

@@ -87,12 +87,14 @@ def hourly_peak_board(spark: SparkSession, base: str) -> DataFrame:
     ).select("patient_id", "window_start", *BOARD_MEASURES, "alert", "battery_status")
 
 
-def _previous_alerts(records: DataFrame) -> DataFrame:
+def _previous_alerts(records: DataFrame, keep_bucket: bool = False) -> DataFrame:
     r = timed_readings(records).select(
         "patient_id", *READING_ORDER, "last_updated_ts", "alert"
     )
-    prev = with_previous(materialize(r), "patient_id", READING_ORDER, ["alert", "last_updated"], "prev")
-    return prev
+    return with_previous(
+        materialize(r), "patient_id", READING_ORDER, ["alert", "last_updated"], "prev",
+        keep_bucket=keep_bucket,
+    )
 
 
 def alert_transitions(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +113,7 @@ def alert_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Maximal runs of consecutive readings carrying the same non-normal label."""
-    r = _previous_alerts(alert_records(spark, base))
+    r = _previous_alerts(alert_records(spark, base), keep_bucket=True)
     starts = F.col("prev").isNull() | (F.col("prev.alert") != F.col("alert"))
     with_runs = runs(r, "patient_id", READING_ORDER, starts, "run")
     episodes = with_runs.where(F.col("alert") != NORMAL).groupBy("patient_id", "run", "alert").agg(
@@ -134,7 +136,7 @@ SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 def monitoring_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per patient, runs of readings separated by more than 30 minutes of silence."""
     r = materialize(timed_readings(alert_records(spark, base)))
-    r = with_previous(r, "patient_id", READING_ORDER, ["last_updated"], "prev")
+    r = with_previous(r, "patient_id", READING_ORDER, ["last_updated"], "prev", keep_bucket=True)
     starts = F.col("prev").isNull() | (
         F.col("last_updated") - F.col("prev.last_updated") > SESSION_GAP_MICROS
     )
