@@ -274,3 +274,13 @@ def test_mirror_applies_sets_and_deletes_in_arrival_order(spark):
     ]
     got = vitals.vitals_mirror(spark.createDataFrame(rows, S.KAFKA_RECORD)).collect()
     assert [(r.patient_id, r.timestamp, r.heart_rate) for r in got] == [("P1", 9, 60)]
+
+
+def test_global_position_on_shuffled_input_with_many_rows(spark):
+    # Enough rows that range boundaries come from sampling over shuffled input.
+    base = spark.range(0, 120_000).select(
+        (F.col("id") * 7919 % 120_000).alias("t"), F.col("id").alias("o")
+    ).repartition(11).distinct()
+    got = global_position(base, [F.col("t").desc(), F.col("o")], "pos", partitions=8)
+    bad = got.where(F.col("pos") != F.lit(120_000) - F.col("t"))
+    assert bad.count() == 0

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalstream.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -35,7 +37,9 @@ def global_position(
     partition ids stay stable), sorted inside each partition, and given a
     monotonically increasing id whose high bits are the partition and low
     bits the row index.  Per-partition counts are summed into offsets in a
-    table of at most ``partitions`` rows, broadcast back.
+    table of at most ``partitions`` rows, broadcast back.  The numbered
+    rows are written once to the checkpoint folder so that both uses see
+    the same partitioning.
     """
     n = partitions or _partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -45,6 +49,10 @@ def global_position(
             "_idx": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)),
         }
     )
+    # Range boundaries come from sampling, so two evaluations of the range
+    # shuffle may split the rows differently.  The numbered rows are
+    # materialised once; counts and positions then come from the same ids.
+    numbered = materialize(numbered)
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
