@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,12 +39,25 @@ class KeyedStore:
         spark: SparkSession,
         root: str,
         key: str | Sequence[str],
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
-        self.buckets = buckets
+        self.buckets = buckets or self._default_buckets()
+
+    def _default_buckets(self) -> int:
+        """As many buckets as the session shuffles into, at least one and at most 4096.
+
+        The bucket count is fixed when the store is created; it follows the
+        cluster's configured parallelism so one bucket stays a task's worth.
+        """
+        configured = self.spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
+        try:
+            n = int(configured)
+        except ValueError:
+            n = DEFAULT_BUCKETS
+        return max(1, min(n, 4096))
 
     def _bucket(self, df: DataFrame) -> DataFrame:
         h = F.xxhash64(*[F.col(k) for k in self.keys])
@@ -158,5 +172,13 @@ class KeyedStore:
         return True
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: upsert every row of the micro-batch."""
-        self.apply(batch, batch_id)
+        """``foreachBatch`` callback: upsert every row of the micro-batch.
+
+        The batch is read more than once (its buckets, then the write), so
+        it is kept for the duration of the call instead of being recomputed.
+        """
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()

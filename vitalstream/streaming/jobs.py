@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -244,8 +245,12 @@ def mirror_batch_sink(store: KeyedStore, change_actions: Callable[[DataFrame], D
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sets, deletes = split_changes(change_actions(batch), "patient_id", MSG_ARRIVAL)
-        store.apply(sets, batch_id, deletes=deletes)
+        changes = change_actions(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sets, deletes = split_changes(changes, "patient_id", MSG_ARRIVAL)
+            store.apply(sets, batch_id, deletes=deletes)
+        finally:
+            changes.unpersist()
 
     return sink
 
