@@ -70,13 +70,3 @@ def has_type_name(t: Column, kind: str) -> Column:
     if kind == STRING:
         return t == "STRING"
     raise ValueError(f"unknown JSON type {kind!r}")
-
-
-def wrong_type(v: Column, kind: str) -> Column:
-    """True when a present, non-null value is not of JSON type ``kind``."""
-    return ~is_json_null(v) & ~has_type(v, kind)
-
-
-def is_nonempty_object(v: Column) -> Column:
-    t = type_name(v)
-    return F.coalesce(t.startswith("OBJECT<") & (t != "OBJECT<>"), F.lit(False))

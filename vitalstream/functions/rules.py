@@ -98,13 +98,3 @@ def battery_band(level: Column | str = "device_battery_level") -> Column:
 def alert_severity(alert: Column | str = "alert") -> Column:
     """'success' for a normal reading, 'danger' for anything else, null included."""
     return first_match([(_c(alert) == NORMAL, "success")], "danger")
-
-
-def is_alerting(alert: Column | str = "alert") -> Column:
-    """True when a board label is not 'Normal'."""
-    return _c(alert) != NORMAL
-
-
-def with_labels(df, alert: str = "alert", battery: str = "battery_status"):
-    """Adds the board alert and battery labels of each row."""
-    return df.withColumns({alert: alert_label(), battery: battery_status()})

@@ -50,11 +50,6 @@ def utc_date(micros: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_c(micros) / MICROS_PER_DAY).cast("int"))
 
 
-def ts_hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour of an instant column."""
-    return utc_hour_start(ts_to_micros(ts))
-
-
 def ntz_to_micros(ts: Column | str) -> Column:
     """Wall-clock timestamp to microseconds since 1970-01-01 00:00 of the same clock."""
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _c(ts))
@@ -63,8 +58,3 @@ def ntz_to_micros(ts: Column | str) -> Column:
 def micros_to_ntz(micros: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 to a wall-clock timestamp."""
     return F.timestamp_add("MICROSECOND", _c(micros), _epoch_ntz())
-
-
-def instant_as_utc_wall_clock(ts: Column | str) -> Column:
-    """An instant as the wall clock it shows in UTC."""
-    return micros_to_ntz(ts_to_micros(ts))

@@ -30,11 +30,6 @@ def distinct_records(df: DataFrame, record_id: list[str] | None = None) -> DataF
     return df.distinct()
 
 
-def arrival_key(*cols: str) -> F.Column:
-    """Struct ordering records by arrival: broker time, then partition, then offset."""
-    return F.struct(*[F.col(c) for c in (cols or ARRIVAL_ORDER)])
-
-
 def content_digest(c: str) -> F.Column:
     """SHA-256 of a binary column as hex text; null stays null.
 

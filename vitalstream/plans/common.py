@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalstream import schemas as S
 from vitalstream.functions.rules import alert_label, battery_status
 from vitalstream.operators.records import distinct_records
-from vitalstream.sources.cdc import decode_alert_readings, decode_with_raw_after
+from vitalstream.sources.cdc import decode_alert_readings
 from vitalstream.sources.tables import read_table, spread
 
 READING_COLUMNS = [*S.ALERT_FIELDS, "last_updated_ts"]
@@ -66,13 +66,6 @@ def timed_readings(records: DataFrame) -> DataFrame:
     )
 
 
-def vitals_rows(records: DataFrame, **kwargs) -> DataFrame:
-    """Distinct vitals records with the shape of ``after`` and its typed fields."""
-    keep = kwargs.pop("keep", None) or ["topic", "partition", "offset", "timestamp"]
-    out = decode_with_raw_after(records, S.VITALS_ROW, keep, **kwargs)
-    return distinct_records(out)
-
-
 # DuckDB statements of the decoding rules, used as reference SQL for the
 # jobs' results.  A field takes a value only when its JSON type fits the
 # column; anything else (text for a number, a fraction for an integer) is

@@ -134,10 +134,13 @@ def start_complete(
 
 
 def start_peak_board_http(
-    records: DataFrame, url: str, checkpoint: str, **kwargs
+    records: DataFrame, url: str, checkpoint: str, transport=None, **kwargs
 ) -> StreamingQuery:
     """Posts every board row of every micro-batch, once, 5 s timeout, errors logged."""
-    sink = http_batch_sink(url, ts_cols=["last_updated_ts"], attempts=1, timeout=5.0)
+    options = {"ts_cols": ["last_updated_ts"], "attempts": 1, "timeout": 5.0}
+    if transport is not None:
+        options["transport"] = transport
+    sink = http_batch_sink(url, **options)
     return start_complete(peak_board_stream(records), sink, checkpoint, **kwargs)
 
 
