@@ -67,21 +67,25 @@ def redelivery_groups(records: DataFrame) -> DataFrame:
 def first_of_each_message(records: DataFrame) -> DataFrame:
     """Keeps every tombstone once and, per (topic, key, value), the earliest record.
 
-    A message redelivered very often must not land in one task, so the
-    first position of each message comes from an aggregate that combines
-    map-side; a semi-join on the record id then keeps those records.  The
-    join reuses the partitioning of the copy removal, so only the small
-    side moves.
+    The first position of each message comes from narrow rows (record id,
+    arrival time and content digests) through an aggregate that combines
+    map-side, so a message redelivered very often never lands in one
+    task, and copies need no removal first.  The raw records are then
+    semi-joined on the record id; copies of a kept record are removed on
+    the join's partitioning by record id, so the message bytes move
+    through a single shuffle.
     """
-    distinct = distinct_records(records)
+    live = records.where(F.col("value").isNotNull())
     firsts = (
-        distinct.where(F.col("value").isNotNull())
-        .groupBy("topic", content_digest("key"), content_digest("value"))
+        live.groupBy("topic", content_digest("key"), content_digest("value"))
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
         .select("topic", "first.partition", "first.offset")
     )
-    live = distinct.join(firsts, RECORD_ID, "left_semi")
-    return live.unionByName(distinct.where(F.col("value").isNull())).select(*records.columns)
+    # A merge join leaves the records partitioned and sorted by record id,
+    # which is exactly what removing copies needs: no further shuffle or sort.
+    kept = live.join(firsts.hint("merge"), RECORD_ID, "left_semi").dropDuplicates(RECORD_ID)
+    tombstones = records.where(F.col("value").isNull()).dropDuplicates(RECORD_ID)
+    return kept.unionByName(tombstones).select(*records.columns)
 
 
 def partition_offsets(records: DataFrame) -> DataFrame:
