@@ -26,11 +26,11 @@ from vitalstream.functions.text import format_vitals, row_to_json
 from vitalstream.operators.ordering import first_n_by_key, global_position
 from vitalstream.operators.state import BOARD_COLUMNS, latest_by_key, peak_alerts, peak_by_key
 from vitalstream.plans.common import (
-    LATEST_COLUMNS,
     ALERT_LABEL_SQL,
     ALERT_READINGS_SQL,
     BATTERY_STATUS_SQL,
     LABELLED_READINGS_SQL,
+    LATEST_COLUMNS,
     READING_COLUMNS,
     alert_readings,
     alert_records,

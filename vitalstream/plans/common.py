@@ -50,7 +50,10 @@ def alert_readings(
     rows are narrow.  Aggregates that ignore repeats (max, min, last by
     arrival) pass ``distinct=False`` and save that shuffle.
     """
-    keep = keep or ["topic", "partition", "offset", "timestamp"]
+    if keep is None:
+        keep = ["topic", "partition", "offset", "timestamp"]
+    if distinct and not set(S.RECORD_ID) <= set(keep):
+        raise ValueError("removing copies needs the record id columns in keep")
     out = decode_alert_readings(records, keep)
     return distinct_records(out) if distinct else out
 
