@@ -71,7 +71,8 @@ def predict_health(model: PipelineModel, rows: DataFrame, features: Sequence[str
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Saves the fitted pipeline to ``path``, which must not exist yet."""
+    model.write().save(path)
     return path
 
 

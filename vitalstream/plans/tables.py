@@ -222,9 +222,9 @@ VITALS_INSERT_LOAD_SQL = _insert_load_sql()
 
 def write_insert_load(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> None:
     """Writes accepted inserts to the vitals table (one row per key) and rejected ones,
-    with raw body and reason, to a quarantine table."""
+    with raw body and reason, to a quarantine table.  Both paths must not exist yet."""
     loaded = materialize(load_inserts(read_table(spark, base, "vitals_inserts")))
-    loaded.where("accepted").select(*VITALS_COLUMNS).write.mode("overwrite").parquet(table_path)
-    loaded.where(~F.col("accepted")).select("request_id", "body", "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
+    loaded.where("accepted").select(*VITALS_COLUMNS).write.parquet(table_path)
+    loaded.where(~F.col("accepted")).select("request_id", "body", "reason").write.parquet(
+        quarantine_path
+    )

@@ -3,11 +3,11 @@
 Plain Parquet has no MERGE.  The table is split into a fixed number of
 key buckets (a hash of the key).  Applying a batch rewrites only the
 buckets its keys fall in: their stored rows minus the batch's keys, plus
-the batch's rows, go to ``<root>/v=<batch id>/store_bucket=<n>``.  A manifest
-naming, for every bucket, the folder holding its current rows is then
-written to ``<root>/_manifest/batch_id=<batch id>``, and that write is
-what makes the batch visible: readers take the highest batch id that has
-a manifest.  A batch id already committed is skipped, so a replayed
+the batch's rows, go to ``<root>/v=<batch id>-<attempt>/store_bucket=<n>``.
+A manifest naming, for every bucket, the folder holding its current rows
+is then written under ``<root>/_manifest``, and that write is what makes
+the batch visible: readers take the highest batch id that has a manifest.
+Nothing is ever deleted or overwritten.  A batch id already committed is skipped, so a replayed
 micro-batch changes nothing, and files of earlier versions are never
 overwritten while someone may read them.
 
@@ -19,6 +19,7 @@ count).  All paths live under one root on shared storage.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -152,8 +153,10 @@ class KeyedStore:
             merged = kept.unionByName(incoming)
         if removed is not None:
             merged = merged.join(removed, self._same_key(merged, removed), "left_anti")
-        target = f"{self.root}/v={batch_id}"
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        # Every attempt writes to a folder of its own, so a retried batch never
+        # deletes or overwrites files; only the manifest names the folder in use.
+        target = f"{self.root}/v={batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(target)
         new_paths = dict(paths)
         written = self._children(target)
         for b in touched:
@@ -162,13 +165,13 @@ class KeyedStore:
             else:
                 new_paths.pop(b, None)
         schema = batch.schema.json()
-        entries = [(int(b), p, schema) for b, p in sorted(new_paths.items())]
+        entries = [(int(batch_id), int(b), p, schema) for b, p in sorted(new_paths.items())]
         manifest = self.spark.createDataFrame(
-            entries or [(-1, None, schema)], "bucket int, path string, schema string"
-        )
-        manifest.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/_manifest/batch_id={batch_id}"
+            entries or [(int(batch_id), -1, None, schema)],
+            "batch_id long, bucket int, path string, schema string",
         )
+        # One file per commit, appended: earlier manifests are never touched.
+        manifest.coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
         return True
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
