@@ -58,6 +58,7 @@ TABLE_CASES = {
     "table_change_counts": (changes.table_change_counts, changes.TABLE_CHANGE_COUNTS_SQL),
     "transaction_summary": (changes.transaction_summary, changes.TRANSACTION_SUMMARY_SQL),
     "change_topic_routing": (changes.change_topic_routing, changes.CHANGE_TOPIC_ROUTING_SQL),
+    "captured_table_sizes": (changes.captured_table_sizes, changes.CAPTURED_TABLE_SIZES_SQL),
     "vitals_constraint_violations": (tables.vitals_constraint_violations, tables.VITALS_CONSTRAINT_VIOLATIONS_SQL),
     "vitals_insert_load": (tables.vitals_insert_load, tables.VITALS_INSERT_LOAD_SQL),
     "sensor_target_deviation": (sensors.sensor_target_deviation, sensors.SENSOR_TARGET_DEVIATION_SQL),
