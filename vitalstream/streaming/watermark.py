@@ -30,6 +30,7 @@ from vitalstream.functions.time import (
     ts_to_micros,
 )
 from vitalstream.plans.common import alert_readings, alert_records, labelled
+from vitalstream.session import materialize
 
 DELAY_MICROS = MICROS_PER_HOUR
 WINDOW_MICROS = MICROS_PER_HOUR
@@ -48,11 +49,13 @@ def replay_watermarked_counts(
     slice_micros: int = SLICE_MICROS,
 ) -> DataFrame:
     """Hourly (window, alert) counts as a watermarked stream over broker-time slices emits them."""
-    r = _readings(records, distinct=True).select(
-        "patient_id",
-        "alert",
-        "last_updated",
-        floor_micros(ts_to_micros("timestamp"), slice_micros).alias("slice"),
+    r = materialize(
+        _readings(records, distinct=True).select(
+            "patient_id",
+            "alert",
+            "last_updated",
+            floor_micros(ts_to_micros("timestamp"), slice_micros).alias("slice"),
+        )
     )
     slices = r.groupBy("slice").agg(F.max("last_updated").alias("slice_max"))
     # Late input is filtered with the watermark as of the previous micro-batch.
