@@ -247,6 +247,10 @@ def test_http_delivery_retries_then_counts_failures():
     assert calls.count("bad") == 3 and calls.count("late") == 2
     with pytest.raises(OSError):
         send_payloads(["bad"], "u", flaky, attempts=1, pause=0, on_error="raise")
+    calls.clear()
+    bodies = [f"b{i}" for i in range(40)] + ["bad"]
+    assert send_payloads(bodies, "u", flaky, attempts=2, pause=0, in_flight=4) == (40, 1)
+    assert sorted(set(calls)) == sorted(bodies)
 
 
 # Change messages below are made up for the test.

@@ -14,6 +14,7 @@ import logging
 import time
 import urllib.request
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -33,6 +34,21 @@ def urllib_transport(url: str, body: str, timeout: float) -> int:
         return resp.status
 
 
+def _send_one(body, url, transport, timeout, attempts, pause, on_error) -> bool:
+    for attempt in range(1, attempts + 1):
+        try:
+            transport(url, body, timeout)
+            return True
+        except Exception as exc:
+            if attempt < attempts:
+                time.sleep(pause)
+                continue
+            if on_error == "raise":
+                raise
+            log.warning("delivery to %s failed after %d attempt(s): %s", url, attempts, exc)
+    return False
+
+
 def send_payloads(
     payloads: Iterable[str],
     url: str,
@@ -41,24 +57,22 @@ def send_payloads(
     attempts: int = 1,
     pause: float = 1.0,
     on_error: str = "log",
+    in_flight: int = 1,
 ) -> tuple[int, int]:
-    """Sends each payload; returns (delivered, failed)."""
-    delivered = failed = 0
-    for body in payloads:
-        for attempt in range(1, attempts + 1):
-            try:
-                transport(url, body, timeout)
-                delivered += 1
-                break
-            except Exception as exc:
-                if attempt < attempts:
-                    time.sleep(pause)
-                    continue
-                failed += 1
-                if on_error == "raise":
-                    raise
-                log.warning("delivery to %s failed after %d attempt(s): %s", url, attempts, exc)
-    return delivered, failed
+    """Sends each payload; returns (delivered, failed).
+
+    ``in_flight`` bounds the requests one partition keeps open at once;
+    with more than one, payloads are sent from a small thread pool and a
+    slow endpoint no longer serialises the whole partition.
+    """
+    args = (url, transport, timeout, attempts, pause, on_error)
+    if in_flight <= 1:
+        results = [_send_one(body, *args) for body in payloads]
+    else:
+        with ThreadPoolExecutor(max_workers=in_flight) as pool:
+            results = list(pool.map(lambda body: _send_one(body, *args), payloads))
+    delivered = sum(results)
+    return delivered, len(results) - delivered
 
 
 def post_rows(
@@ -71,6 +85,7 @@ def post_rows(
     attempts: int = 1,
     pause: float = 1.0,
     on_error: str = "log",
+    in_flight: int = 1,
 ) -> None:
     """POSTs every row of ``df`` as one JSON object, nulls included.
 
@@ -81,7 +96,8 @@ def post_rows(
 
     def send_partition(rows):
         send_payloads(
-            (r.payload for r in rows), url, transport, timeout, attempts, pause, on_error
+            (r.payload for r in rows), url, transport, timeout, attempts, pause, on_error,
+            in_flight,
         )
 
     payloads.foreachPartition(send_partition)
