@@ -10,6 +10,7 @@ so receivers must accept repeats.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import time
 import urllib.request
@@ -66,13 +67,21 @@ def send_payloads(
     slow endpoint no longer serialises the whole partition.
     """
     args = (url, transport, timeout, attempts, pause, on_error)
+    delivered = failed = 0
     if in_flight <= 1:
-        results = [_send_one(body, *args) for body in payloads]
-    else:
-        with ThreadPoolExecutor(max_workers=in_flight) as pool:
-            results = list(pool.map(lambda body: _send_one(body, *args), payloads))
-    delivered = sum(results)
-    return delivered, len(results) - delivered
+        for body in payloads:
+            ok = _send_one(body, *args)
+            delivered += ok
+            failed += not ok
+        return delivered, failed
+    rows = iter(payloads)
+    with ThreadPoolExecutor(max_workers=in_flight) as pool:
+        # Payloads are handed to the pool a few at a time, never the whole partition.
+        while chunk := list(itertools.islice(rows, in_flight * 8)):
+            for ok in pool.map(lambda body: _send_one(body, *args), chunk):
+                delivered += ok
+                failed += not ok
+    return delivered, failed
 
 
 def post_rows(
