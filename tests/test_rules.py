@@ -157,3 +157,76 @@ def test_hour_and_day_buckets_ignore_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row.h == 1770112800000000 and row.d == "2026-02-03"
+
+
+# Change messages and insert bodies below are made up for the test.
+QUARANTINE_CASES = [
+    (None, None),
+    ("{bad", "unparsable"),
+    ("[1, 2]", "unparsable"),
+    ('{"op":"d","before":{"patient_id":1},"after":null}', None),
+    ('{"op":"u","after":null}', "no_after"),
+    ('{"op":"u","after":{}}', "no_after"),
+    ('{"op":"u","after":[1]}', "no_after"),
+    ('{"schema":{},"payload":{"after":{"patient_id":1},"op":"u"}}', "no_after"),
+    ('{"op":"u","after":{"patient_id":null,"heart_rate":70}}', "missing_key"),
+    ('{"op":"u","after":{"heart_rate":70}}', "missing_key"),
+    ('{"op":"u","after":{"patient_id":1,"systolic_bp":"115"}}', "bad_type"),
+    ('{"op":"u","after":{"patient_id":1,"systolic_bp":104.5}}', "bad_type"),
+    ('{"op":"u","after":{"patient_id":1,"temperature":37}}', None),
+    ('{"op":"u","after":{"patient_id":1,"temperature":"37"}}', "bad_type"),
+    ('{"op":"c","after":{"patient_id":1,"note":"free text"}}', None),
+]
+
+
+def test_quarantine_reasons(spark):
+    from vitalstream.plans.changes import ALERT_FIELD_TYPES, with_fault_reason
+
+    df = _records(spark, [v for v, _ in QUARANTINE_CASES])
+    got = {r.offset: r.reason for r in with_fault_reason(df, ALERT_FIELD_TYPES).collect()}
+    assert [got[i] for i in range(len(QUARANTINE_CASES))] == [w for _, w in QUARANTINE_CASES]
+
+
+def test_vitals_key_must_be_text(spark):
+    from vitalstream.plans.changes import VITALS_FIELD_TYPES, with_fault_reason
+
+    df = _records(spark, ['{"op":"c","after":{"patient_id":7}}', '{"op":"c","after":{"patient_id":"P7 "}}'])
+    got = [r.reason for r in with_fault_reason(df, VITALS_FIELD_TYPES).orderBy("offset").collect()]
+    assert got == ["bad_type", None]
+
+
+def test_insert_validation_rules(spark):
+    import datetime
+
+    from vitalstream.plans.tables import load_inserts
+
+    t0 = datetime.datetime(2026, 2, 3, 10, 0)
+    bodies = [
+        '{"patient_id":"A","timestamp":"2026-02-03 09:00:00.5","heart_rate":70}',
+        '{"patient_id":"A","heart_rate":71}',
+        '{"patient_id":"B","timestamp":null}',
+        '{"patient_id":"C","timestamp":"2026-02-30 09:00:00"}',
+        '{"patient_id":"D","oxygen_saturation":"95%"}',
+        '{"heart_rate":60}',
+        '{"patient_id":"","timestamp":"2026-02-03 09:00:00"}',
+        '{"patient_id":"E","timestamp":"2026-02-03T09:00:00"}',
+        "not json",
+        '{"patient_id":"F","timestamp":"2026-02-03 09:00:00.1234567"}',
+    ]
+    rows = [(i, t0 + datetime.timedelta(minutes=i), b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, body string")
+    got = {r.request_id: r for r in load_inserts(df).collect()}
+    assert got[0].accepted and got[0].timestamp == datetime.datetime(2026, 2, 3, 9, 0, 0, 500000)
+    assert got[1].reason == "duplicate_key"
+    assert got[2].reason == "null_timestamp"
+    assert got[3].reason == "malformed"
+    assert got[4].reason == "malformed"
+    assert got[5].reason == "null_key"
+    assert got[6].accepted and got[6].patient_id == ""
+    assert got[7].reason == "malformed"
+    assert got[8].reason == "malformed"
+    assert got[9].reason == "malformed"
+    absent = load_inserts(
+        spark.createDataFrame([(1, t0, '{"patient_id":"Z"}')], "request_id long, received_at timestamp_ntz, body string")
+    ).first()
+    assert absent.accepted and absent.timestamp == t0
