@@ -186,13 +186,14 @@ def test_watermark_drops_readings_for_finalised_hours(spark, tmp_path):
     assert len(ten) == 1 and ten[0].readings == 1
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("table,actions_name", [("vitals_messages", "vitals"), ("alert_messages", "alerts")])
-def test_streaming_mirror_equals_batch_mirror(spark, tmp_path, sf001, table, actions_name):
+def test_streaming_mirror_equals_batch_mirror(spark, tmp_path, data_root, scale, table, actions_name):
     from vitalstream.plans import vitals as V
 
     live = tmp_path / "live"
     live.mkdir()
-    for path in _split(os.path.join(sf001, f"{table}.parquet"), str(live), 3):
+    for path in _split(os.path.join(data_root, scale, f"{table}.parquet"), str(live), 3):
         _publish(path, str(live))
     store = KeyedStore(spark, str(tmp_path / "mirror"), "patient_id", buckets=8)
     start = jobs.start_vitals_mirror if actions_name == "vitals" else jobs.start_alert_mirror
