@@ -39,8 +39,8 @@ def train_health_model(
     train: DataFrame,
     label: str = "target_health_status",
     features: Sequence[str] = HEALTH_FEATURES,
-    trees: int = 30,
-    depth: int = 8,
+    trees: int = 20,
+    depth: int = 6,
     seed: int = 7,
 ) -> PipelineModel:
     """Fits label indexing, feature assembly and a random forest on ``train``."""
