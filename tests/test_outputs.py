@@ -111,3 +111,11 @@ def test_latest_readings_store_gives_the_latest_ten_board(spark, tmp_path, sf000
     ten = [r.patient_id for r in store.read().orderBy("patient_id").limit(10).collect()]
     want = [r.patient_id for r in boards.latest_ten_board(spark, sf0001).orderBy("position").collect()]
     assert ten == want
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from vitalstream.__main__ import main
+
+    out = str(tmp_path / "board")
+    main(["boards.peak_alert_board", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == boards.peak_alert_board(spark, sf0001).count()
