@@ -83,8 +83,9 @@ class KeyedStore:
             return None
         return manifests.agg(F.max("batch_id").alias("v")).first().v
 
-    def _current(self) -> tuple[dict[int, str], T.StructType | None]:
-        version = self.current_version()
+    def _current(self, version: int | None = None) -> tuple[dict[int, str], T.StructType | None]:
+        if version is None:
+            version = self.current_version()
         if version is None:
             return {}, None
         rows = (
@@ -135,9 +136,17 @@ class KeyedStore:
         Returns False when ``batch_id`` was already committed.  A null key is
         an ordinary key.  Each batch should carry at most one row per key.
         """
-        if self.is_committed(batch_id):
-            return False
-        paths, _ = self._current()
+        manifests = self._manifests()
+        version = None
+        if manifests is not None:
+            seen = manifests.agg(
+                F.max("batch_id").alias("latest"),
+                F.max((F.col("batch_id") == batch_id).cast("int")).alias("done"),
+            ).first()
+            if seen.done:
+                return False
+            version = seen.latest
+        paths, _ = self._current(version)
         incoming = self._bucket(batch)
         removed = self._bucket(deletes.select(*self.keys)) if deletes is not None else None
         touched_df = incoming.select(BUCKET)
