@@ -27,7 +27,12 @@ def spread(df: DataFrame) -> DataFrame:
     A large input has far more splits than cores and is returned as it is,
     so no raw bytes are shuffled at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
