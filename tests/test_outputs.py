@@ -119,3 +119,13 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "board")
     main(["boards.peak_alert_board", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == boards.peak_alert_board(spark, sf0001).count()
+
+
+def test_board_store_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    base = tmp_path / "tables"
+    base.mkdir()
+    spark.read.parquet(os.path.join(sf0001, "alert_messages.parquet")).repartition(3).write.parquet(
+        str(base / "alert_messages.parquet")
+    )
+    got = boards.patient_board_store(spark, str(base))
+    assert got.count() == boards.peak_alert_board(spark, sf0001).count()

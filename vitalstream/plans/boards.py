@@ -39,7 +39,7 @@ from vitalstream.plans.common import (
 from vitalstream.session import scratch_path
 from vitalstream.sinks.store import KeyedStore
 from vitalstream.sources.cdc import key_present
-from vitalstream.streaming.jobs import record_file_stream, start_board_store
+from vitalstream.streaming.jobs import start_board_store, table_stream
 
 
 def peak_board(records: DataFrame) -> DataFrame:
@@ -232,7 +232,7 @@ def patient_board_store(spark: SparkSession, base: str, store_root: str | None =
     """
     root = store_root or scratch_path(spark, "patient-board-store")
     store = KeyedStore(spark, f"{root}/table", "patient_id")
-    records = record_file_stream(spark, base, file_glob="alert_messages.parquet")
+    records = table_stream(spark, base, "alert_messages")
     query = start_board_store(records, store, f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return store.read().select(*BOARD_COLUMNS)

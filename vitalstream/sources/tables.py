@@ -36,3 +36,12 @@ def spread(df: DataFrame) -> DataFrame:
     if splits < cores:
         return df.repartition(cores)
     return df
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()

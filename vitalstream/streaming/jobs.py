@@ -30,6 +30,7 @@ from vitalstream.plans.vitals import (
     vitals_change_actions,
 )
 from vitalstream.sources.cdc import key_present
+from vitalstream.sources.tables import is_directory, table_path
 from vitalstream.sinks.http import http_batch_sink, post_rows
 from vitalstream.sinks.store import KeyedStore
 
@@ -87,6 +88,20 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def table_stream(
+    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Replays stored table ``name`` under ``base`` as a stream of Kafka-shaped records.
+
+    A table stored as a folder of files is streamed from that folder; a
+    table stored as a single file is picked out of ``base`` by its name.
+    """
+    path = table_path(base, name)
+    if is_directory(spark, path):
+        return record_file_stream(spark, path, max_files_per_trigger)
+    return record_file_stream(spark, base, max_files_per_trigger, file_glob=f"{name}.parquet")
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
