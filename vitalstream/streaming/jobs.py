@@ -56,6 +56,16 @@ def kafka_stream(
     return reader.load()
 
 
+def replay_topic(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
+    """All retained records of ``topic`` from the first, then new ones as they arrive."""
+    return kafka_stream(spark, servers, topic, starting_offsets="earliest", **options)
+
+
+def tail_topic(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
+    """Only records of ``topic`` that arrive after the query starts."""
+    return kafka_stream(spark, servers, topic, starting_offsets="latest", **options)
+
+
 def record_file_stream(
     spark: SparkSession,
     folder: str,
