@@ -288,3 +288,24 @@ def test_global_position_on_shuffled_input_with_many_rows(spark):
     got = global_position(base, [F.col("t").desc(), F.col("o")], "pos", partitions=8)
     bad = got.where(F.col("pos") != F.lit(120_000) - F.col("t"))
     assert bad.count() == 0
+
+
+def test_zscore_flags_an_outlier(spark, tmp_path):
+    import datetime
+
+    # Made-up readings for the test: one patient steady at 70 bpm with a single 200 bpm reading.
+    t0 = datetime.datetime(2026, 2, 3, tzinfo=datetime.timezone.utc)
+    rates = [70 + (i % 3) for i in range(30)] + [200]
+    rows = [
+        (None, json.dumps({"op": "u", "after": {"patient_id": 5, "last_updated": 1_770_000_000_000_000 + i,
+                                                "heart_rate": hr}}).encode(),
+         S.ALERTS_TOPIC, 0, i, t0, 0)
+        for i, hr in enumerate(rates)
+    ]
+    base = tmp_path / "tables"
+    base.mkdir()
+    spark.createDataFrame(rows, S.KAFKA_RECORD).write.parquet(str(base / "alert_messages.parquet"))
+    got = readings.heart_rate_zscore_flags(spark, str(base)).collect()
+    mean, sd = float(np.mean(rates)), float(np.std(rates))
+    assert [(r.offset, r.heart_rate) for r in got] == [(30, 200)]
+    assert got[0].zscore == pytest.approx((200 - mean) / sd)
