@@ -223,3 +223,27 @@ def test_latest_vitals_store_equals_batch(spark, tmp_path, sf0001):
     want = jobs.latest_vitals_stream(spark.read.parquet(str(live)))
     cols = want.columns
     assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(want), cols)
+
+
+def test_board_store_with_rocksdb_state(spark, tmp_path, feed_folder, sf0001):
+    live, staged = feed_folder
+    for path in staged:
+        _publish(path, live)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    jobs.use_rocksdb_state(spark)
+    try:
+        store = KeyedStore(spark, str(tmp_path / "store"), "patient_id", buckets=4)
+        q = jobs.start_board_store(
+            jobs.record_file_stream(spark, live, max_files_per_trigger=1), store,
+            str(tmp_path / "ckpt"), available_now=True,
+        )
+        q.awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    want = peak_board(spark.read.parquet(os.path.join(sf0001, "alert_messages.parquet")))
+    cols = want.columns
+    assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(want), cols)
