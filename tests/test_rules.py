@@ -230,3 +230,21 @@ def test_insert_validation_rules(spark):
         spark.createDataFrame([(1, t0, '{"patient_id":"Z"}')], "request_id long, received_at timestamp_ntz, body string")
     ).first()
     assert absent.accepted and absent.timestamp == t0
+
+
+def test_one_decimal_rounds_the_exact_binary_value_ties_to_even(spark):
+    import decimal
+    import random
+
+    import numpy as np
+
+    rng = random.Random(3)
+    values = [float(np.float32(rng.uniform(30, 110))) for _ in range(4000)]
+    values += [float(np.float32(x / 100)) for x in range(3000, 11000, 5)]
+    values += [36.25, 36.75, 99.95, 37.05, 0.125]
+    df = spark.createDataFrame([(v,) for v in values], "v float")
+    got = [r.t for r in df.select(one_decimal("v").alias("t")).collect()]
+    for v, t in zip(values, got):
+        exact = decimal.Decimal(float(np.float32(v)))
+        want = str(exact.quantize(decimal.Decimal("0.1"), rounding=decimal.ROUND_HALF_EVEN))
+        assert t == want, (v, t, want)
