@@ -70,3 +70,49 @@ def test_latest_row_is_the_last_arrived_input_row(spark, readings, copies, seed)
         assert row.last_updated == readings[last]["last_updated"]
         want_hr = readings[last]["heart_rate"]
         assert row.heart_rate == want_hr
+
+
+change = st.tuples(
+    st.sampled_from(["r", "c", "u", "d", "x"]),
+    st.sampled_from(["P1", "P2", "P3"]),
+    st.integers(40, 180),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(change, min_size=1, max_size=20), st.lists(st.integers(1, 6), min_size=1, max_size=5))
+def test_mirror_applied_in_batches_equals_mirror_of_all_changes(spark, tmp_path_factory, changes, cuts):
+    from vitalstream.operators.mirror import split_changes
+    from vitalstream.plans.vitals import MSG_ARRIVAL, vitals_change_actions, vitals_mirror
+    from vitalstream.sinks.store import KeyedStore
+
+    rows = []
+    for i, (op, key, hr) in enumerate(changes):
+        # Made-up vitals change messages for the test.
+        image = {"patient_id": key, "timestamp": i, "heart_rate": hr}
+        env = {"op": op, "before": image if op == "d" else None, "after": None if op == "d" else image}
+        rows.append((None, json.dumps(env).encode(), S.VITALS_TOPIC, 0, i,
+                     T0 + datetime.timedelta(seconds=i), 0))
+    store = KeyedStore(spark, str(tmp_path_factory.mktemp("mirror")), "patient_id", buckets=2)
+    start, batch_id = 0, 0
+    bounds = []
+    for c in cuts + [len(rows)]:
+        end = min(len(rows), start + c)
+        if end > start:
+            bounds.append((start, end))
+        start = end
+    if start < len(rows):
+        bounds.append((start, len(rows)))
+    for lo, hi in bounds:
+        batch = spark.createDataFrame(rows[lo:hi], S.KAFKA_RECORD)
+        sets, deletes = split_changes(vitals_change_actions(batch), "patient_id", MSG_ARRIVAL)
+        store.apply(sets, batch_id, deletes=deletes)
+        store.apply(sets, batch_id, deletes=deletes)
+        batch_id += 1
+    whole = vitals_mirror(spark.createDataFrame(rows, S.KAFKA_RECORD))
+    got = store.read()
+    if got is None:
+        assert whole.count() == 0
+        return
+    cols = whole.columns
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, whole.collect()))
