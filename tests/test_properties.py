@@ -38,7 +38,7 @@ def _records(readings, copies, seed):
     return rows
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(reading, min_size=1, max_size=25), st.integers(0, 5), st.integers(0, 1000))
 def test_peak_board_ignores_order_and_repeats(spark, readings, copies, seed):
     df = spark.createDataFrame(_records(readings, copies, seed), S.KAFKA_RECORD)
@@ -58,7 +58,7 @@ def test_peak_board_ignores_order_and_repeats(spark, readings, copies, seed):
         assert row.device_battery_level == peak(pid, "device_battery_level")
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(reading, min_size=1, max_size=25), st.integers(0, 5), st.integers(0, 1000))
 def test_latest_row_is_the_last_arrived_input_row(spark, readings, copies, seed):
     df = spark.createDataFrame(_records(readings, copies, seed), S.KAFKA_RECORD)
@@ -79,7 +79,7 @@ change = st.tuples(
 )
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(change, min_size=1, max_size=20), st.lists(st.integers(1, 6), min_size=1, max_size=5))
 def test_mirror_applied_in_batches_equals_mirror_of_all_changes(spark, tmp_path_factory, changes, cuts):
     from vitalstream.operators.mirror import split_changes
