@@ -247,3 +247,44 @@ def test_board_store_with_rocksdb_state(spark, tmp_path, feed_folder, sf0001):
     want = peak_board(spark.read.parquet(os.path.join(sf0001, "alert_messages.parquet")))
     cols = want.columns
     assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(want), cols)
+
+
+def test_watermark_replay_matches_the_streaming_job(spark, tmp_path, sf0001):
+    from vitalstream.streaming.watermark import replay_watermarked_counts
+
+    table = pq.read_table(os.path.join(sf0001, "alert_messages.parquet"))
+    frame = table.to_pandas().drop_duplicates(["topic", "partition", "offset"])
+    frame = frame.sort_values(["timestamp", "partition", "offset"])
+    # Daily micro-batches of broker time keep the run short.
+    slice_micros = 24 * 3_600_000_000
+    frame["slice"] = frame["timestamp"].dt.floor("24h")
+    live = tmp_path / "live"
+    live.mkdir()
+    for i, (_, part) in enumerate(frame.groupby("slice", sort=True)):
+        staged = str(tmp_path / f"part-{i:05d}.parquet.staged")
+        pq.write_table(
+            pa_table(part.drop(columns=["slice"]), table.schema), staged
+        )
+        _publish(staged, str(live))
+
+    emitted = []
+
+    def collect(batch, batch_id):
+        emitted.extend(batch.select("window_start", "alert", "readings").collect())
+
+    q = start_watermarked_hourly(
+        jobs.record_file_stream(spark, str(live), max_files_per_trigger=1), collect,
+        str(tmp_path / "ckpt"), available_now=True,
+    )
+    q.awaitTermination()
+    replay = replay_watermarked_counts(spark.read.parquet(str(live)), slice_micros=slice_micros)
+    want = {(r.window_start, r.alert): r.readings for r in replay.collect()}
+    assert len(emitted) > 0.5 * len(want)
+    for r in emitted:
+        assert want[(r.window_start, r.alert)] == r.readings, r
+
+
+def pa_table(frame, schema):
+    import pyarrow as pa
+
+    return pa.Table.from_pandas(frame, schema=schema, preserve_index=False)
