@@ -309,3 +309,24 @@ def test_zscore_flags_an_outlier(spark, tmp_path):
     mean, sd = float(np.mean(rates)), float(np.std(rates))
     assert [(r.offset, r.heart_rate) for r in got] == [(30, 200)]
     assert got[0].zscore == pytest.approx((200 - mean) / sd)
+
+
+@pytest.mark.parametrize("bucket", [60_000_000, 600_000_000, 10**15])
+def test_single_scan_runs_equal_plain_windows(spark, bucket):
+    from vitalstream.operators.sequence import runs_by_boundary
+
+    df = _skewed(spark)
+    w = Window.partitionBy("k").orderBy("t", "o")
+    plain = df.withColumn("p", F.lag("label").over(w)).withColumn(
+        "s", F.sum(F.when(F.col("p").isNull() | (F.col("p") != F.col("label")), 1).otherwise(0)).over(
+            w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    want = sorted(r["count"] for r in plain.groupBy("k", "s").count().collect())
+    got_df = runs_by_boundary(
+        df, "k", ["t", "o"], ["label"], lambda prev, cur: prev["label"] != cur("label"), "run",
+        prev_out="prev", bucket_micros=bucket,
+    )
+    got = sorted(r["count"] for r in got_df.groupBy("k", "run").count().collect())
+    assert got == want
+    prev = {r.o: (r.prev.label if r.prev else None) for r in got_df.collect()}
+    assert prev == {r.o: r.p for r in plain.collect()}

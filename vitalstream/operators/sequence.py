@@ -135,3 +135,80 @@ def runs(
     """
     marked = df.withColumn("_start_at", F.when(starts, _order_struct(order)))
     return fill_forward(marked, key, order, "_start_at", out, bucket_micros).drop("_start_at")
+
+
+def runs_by_boundary(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    boundary,
+    out: str = "run_start",
+    prev_out: str | None = None,
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Adds ``out``, the order struct of the run start of each row, in one bucketed scan.
+
+    A run starts at each key's first row and wherever
+    ``boundary(prev, cur)`` is true, ``prev`` being the struct of ``cols``
+    of the previous row and ``cur(name)`` a column of the current row.
+    Inside each (key, bucket) partition the previous row and the latest
+    start are found with one window.  What a bucket cannot know (whether
+    its first row starts a run, and the run carried in from earlier
+    buckets) comes from a summary with one row per bucket: its first and
+    last rows and its last start.  One join brings that back.
+    ``prev_out`` also keeps the previous row's struct.
+    """
+    keys = _keys(key)
+    payload = F.struct(*[F.col(c) for c in cols])
+    order_s = _order_struct(order)
+    w = Window.partitionBy(*keys, _B).orderBy(*order)
+    local = _bucketed(df, order[0], bucket_micros).withColumn("_prev_local", F.lag(payload).over(w))
+    local = local.withColumn(
+        "_start_local",
+        F.when(F.col("_prev_local").isNotNull() & boundary(F.col("_prev_local"), F.col), order_s),
+    ).withColumn(
+        "_run_local",
+        F.last("_start_local", ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    first_cols = [F.col(c).alias(c) for c in cols]
+    summary = local.groupBy(*keys, _B).agg(
+        F.min_by(F.struct(*first_cols, order_s.alias("_order")), order_s).alias("_first"),
+        F.max_by(payload, order_s).alias("_last"),
+        F.max("_start_local").alias("_last_start"),
+    )
+    by_bucket = Window.partitionBy(*keys).orderBy(_B)
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(by_bucket))
+
+    def first_field(name: str):
+        return F.col("_first")[name]
+
+    first_starts = F.col("_prev_last").isNull() | F.coalesce(
+        boundary(F.col("_prev_last"), first_field), F.lit(False)
+    )
+    summary = summary.withColumn("_first_start", first_starts)
+    own = F.coalesce(F.col("_last_start"), F.when(F.col("_first_start"), F.col("_first._order")))
+    summary = summary.withColumn("_own", own).withColumn(
+        "_carried",
+        F.last("_own", ignorenulls=True).over(
+            by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    )
+    carried = summary.select(
+        *keys, _B, "_prev_last", "_first_start", F.col("_first._order").alias("_first_order"), "_carried"
+    )
+    joined = local.join(carried, [*keys, _B], "left")
+    run = F.coalesce(
+        F.col("_run_local"),
+        F.when(F.col("_first_start"), F.col("_first_order")),
+        F.col("_carried"),
+    )
+    result = joined.withColumn(out, run)
+    if prev_out:
+        result = result.withColumn(prev_out, F.coalesce("_prev_local", "_prev_last"))
+    return result.drop(
+        "_prev_local", "_start_local", "_run_local", "_prev_last", "_first_start",
+        "_first_order", "_carried", _B,
+    )

@@ -25,7 +25,7 @@ from vitalstream.functions.time import (
     utc_hour_start,
 )
 from vitalstream.operators.records import distinct_records
-from vitalstream.operators.sequence import runs, with_previous
+from vitalstream.operators.sequence import runs_by_boundary, with_previous
 from vitalstream.operators.state import BOARD_MEASURES
 from vitalstream.plans.common import (
     ALERT_LABEL_SQL,
@@ -113,9 +113,15 @@ def alert_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Maximal runs of consecutive readings carrying the same non-normal label."""
-    r = _previous_alerts(alert_records(spark, base), keep_bucket=True)
-    starts = F.col("prev").isNull() | (F.col("prev.alert") != F.col("alert"))
-    with_runs = runs(r, "patient_id", READING_ORDER, starts, "run")
+    r = materialize(
+        timed_readings(alert_records(spark, base)).select(
+            "patient_id", *READING_ORDER, "alert"
+        )
+    )
+    with_runs = runs_by_boundary(
+        r, "patient_id", READING_ORDER, ["alert"],
+        lambda prev, cur: prev["alert"] != cur("alert"), "run",
+    )
     episodes = with_runs.where(F.col("alert") != NORMAL).groupBy("patient_id", "run", "alert").agg(
         F.min("last_updated").alias("first_us"),
         F.max("last_updated").alias("last_us"),
@@ -136,11 +142,11 @@ SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 def monitoring_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per patient, runs of readings separated by more than 30 minutes of silence."""
     r = materialize(timed_readings(alert_records(spark, base)))
-    r = with_previous(r, "patient_id", READING_ORDER, ["last_updated"], "prev", keep_bucket=True)
-    starts = F.col("prev").isNull() | (
-        F.col("last_updated") - F.col("prev.last_updated") > SESSION_GAP_MICROS
+    with_runs = runs_by_boundary(
+        r, "patient_id", READING_ORDER, ["last_updated"],
+        lambda prev, cur: cur("last_updated") - prev["last_updated"] > SESSION_GAP_MICROS,
+        "session",
     )
-    with_runs = runs(r, "patient_id", READING_ORDER, starts, "session")
     sessions = with_runs.groupBy("patient_id", "session").agg(
         F.min("last_updated").alias("first_us"),
         F.max("last_updated").alias("last_us"),
