@@ -18,17 +18,28 @@ from vitalstream.streaming.watermark import start_watermarked_hourly
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
-    """Writes the table's rows in offset order as ``parts`` Parquet files (not yet in ``folder``)."""
+    """Writes the table's rows in offset order as ``parts`` Parquet files (not yet in ``folder``).
+
+    The file stream takes files in modification-time order; files written
+    within the same millisecond would tie, so each gets its own time.
+    """
     table = pq.read_table(src).sort_by([("timestamp", "ascending"), ("offset", "ascending")])
     step = -(-table.num_rows // parts)
     staged = []
     for i in range(parts):
         path = os.path.join(folder, f"part-{i}.parquet.staged")
         pq.write_table(table.slice(i * step, step), path)
+        _stamp(path, i)
         staged.append(path)
     return staged
 
 
+def _stamp(path: str, i: int) -> None:
+    """Gives the i-th stream file a modification time one second after the previous one."""
+    t = 1_700_000_000 + i
+    os.utime(path, (t, t))
+
+
 def _publish(staged: str, folder: str) -> None:
     os.rename(staged, os.path.join(folder, os.path.basename(staged).removesuffix(".staged")))
 
@@ -171,6 +182,7 @@ def test_watermark_drops_readings_for_finalised_hours(spark, tmp_path):
     for i in range(len(batches)):
         src = [f for f in os.listdir(folder / f"b{i}") if f.endswith(".parquet")][0]
         os.rename(folder / f"b{i}" / src, flat / f"part-{i}.parquet")
+        _stamp(str(flat / f"part-{i}.parquet"), i)
 
     got = []
 
@@ -265,6 +277,7 @@ def test_watermark_replay_matches_the_streaming_job(spark, tmp_path, sf0001):
         pq.write_table(
             pa_table(part.drop(columns=["slice"]), table.schema), staged
         )
+        _stamp(staged, i)
         _publish(staged, str(live))
 
     emitted = []
