@@ -75,7 +75,9 @@ def record_file_stream(
     """Kafka-shaped records stored as Parquet files in ``folder``, read as a stream.
 
     ``file_glob`` restricts the stream to matching file names, so one table
-    of a folder holding several can be replayed.
+    of a folder holding several can be replayed.  New files are taken in
+    modification-time order, so jobs whose result depends on arrival order
+    (mirrors, latest rows) need files written in arrival order.
     """
     reader = spark.readStream.schema(S.KAFKA_RECORD).format("parquet")
     if max_files_per_trigger:
