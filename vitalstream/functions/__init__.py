@@ -1,0 +1 @@
+"""Column functions: label rules, time buckets, display texts and JSON payloads, JSON type checks."""

@@ -1,0 +1 @@
+"""Outputs: a versioned keyed Parquet store, HTTP delivery and JDBC appends."""

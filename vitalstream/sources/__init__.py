@@ -1,0 +1 @@
+"""Inputs: stored tables, change-envelope decoding, snapshot publishing and topic routing."""

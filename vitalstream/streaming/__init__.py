@@ -1,0 +1 @@
+"""Structured Streaming jobs and the watermarked hourly counts."""
