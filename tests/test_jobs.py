@@ -330,3 +330,29 @@ def test_single_scan_runs_equal_plain_windows(spark, bucket):
     assert got == want
     prev = {r.o: (r.prev.label if r.prev else None) for r in got_df.collect()}
     assert prev == {r.o: r.p for r in plain.collect()}
+
+
+def test_transitions_and_episodes_break_time_ties_by_position(spark, tmp_path):
+    import datetime
+
+    # Made-up readings for the test: three share one reading time; partition then offset order them.
+    t0 = datetime.datetime(2026, 2, 3, tzinfo=datetime.timezone.utc)
+    us = 1_770_000_000_000_000
+    readings_in = [
+        (1, 5, us, 150),   # High BP
+        (0, 9, us, 120),   # Normal (partition 0 comes first)
+        (1, 2, us, 150),   # High BP (offset 2 before offset 5)
+        (0, 1, us + 60_000_000, 150),
+    ]
+    rows = [
+        (None, json.dumps({"op": "u", "after": {"patient_id": 9, "last_updated": t, "systolic_bp": s}}).encode(),
+         S.ALERTS_TOPIC, p, o, t0, 0)
+        for p, o, t, s in readings_in
+    ]
+    base = tmp_path / "tables"
+    base.mkdir()
+    spark.createDataFrame(rows, S.KAFKA_RECORD).write.parquet(str(base / "alert_messages.parquet"))
+    changes = [(r.partition, r.offset, r.from_alert, r.to_alert) for r in readings.alert_transitions(spark, str(base)).collect()]
+    assert changes == [(1, 2, "Normal", "High BP")]
+    episodes = [(r.alert, r.readings) for r in readings.alert_episodes(spark, str(base)).collect()]
+    assert episodes == [("High BP", 3)]
