@@ -356,3 +356,26 @@ def test_transitions_and_episodes_break_time_ties_by_position(spark, tmp_path):
     assert changes == [(1, 2, "Normal", "High BP")]
     episodes = [(r.alert, r.readings) for r in readings.alert_episodes(spark, str(base)).collect()]
     assert episodes == [("High BP", 3)]
+
+
+def test_window_and_lateness_boundaries(spark, tmp_path):
+    import datetime
+
+    # Made-up readings for the test.
+    hour = 3_600_000_000
+    t = 1_770_000_000_000_000 - 1_770_000_000_000_000 % (15 * 60_000_000)
+    msg = datetime.datetime.fromtimestamp((t + hour) / 1e6, tz=datetime.timezone.utc)
+    rows = [
+        (None, json.dumps({"op": "u", "after": {"patient_id": 3, "last_updated": t}}).encode(),
+         S.ALERTS_TOPIC, 0, 0, msg, 0),
+        (None, json.dumps({"op": "u", "after": {"patient_id": 3, "last_updated": t - 1}}).encode(),
+         S.ALERTS_TOPIC, 0, 1, msg, 0),
+    ]
+    base = tmp_path / "tables"
+    base.mkdir()
+    spark.createDataFrame(rows, S.KAFKA_RECORD).write.parquet(str(base / "alert_messages.parquet"))
+    windows = {r.window_start.timestamp(): r.readings for r in readings.sliding_alert_counts(spark, str(base)).collect()}
+    on_mark = [s for s, n in windows.items() if s * 1e6 <= t < s * 1e6 + hour]
+    assert len(on_mark) == 4
+    late = [(r.offset, r.lateness_us) for r in readings.late_reading_report(spark, str(base)).collect()]
+    assert late == [(1, hour + 1)]
