@@ -379,3 +379,25 @@ def test_window_and_lateness_boundaries(spark, tmp_path):
     assert len(on_mark) == 4
     late = [(r.offset, r.lateness_us) for r in readings.late_reading_report(spark, str(base)).collect()]
     assert late == [(1, hour + 1)]
+
+
+def test_session_gap_of_exactly_thirty_minutes_stays_in_the_session(spark, tmp_path):
+    import datetime
+
+    # Made-up readings for the test: gaps of exactly 30 minutes, then 30 minutes and one microsecond.
+    t0 = datetime.datetime(2026, 2, 3, tzinfo=datetime.timezone.utc)
+    gap = 30 * 60_000_000
+    times = [1_770_000_000_000_000, 1_770_000_000_000_000 + gap]
+    times.append(times[-1] + gap + 1)
+    rows = [
+        (None, json.dumps({"op": "u", "after": {"patient_id": 4, "last_updated": t, "heart_rate": 130}}).encode(),
+         S.ALERTS_TOPIC, 0, i, t0, 0)
+        for i, t in enumerate(times)
+    ]
+    base = tmp_path / "tables"
+    base.mkdir()
+    spark.createDataFrame(rows, S.KAFKA_RECORD).write.parquet(str(base / "alert_messages.parquet"))
+    sessions = sorted(
+        (r.readings, r.alerting, r.peak_alert) for r in readings.monitoring_sessions(spark, str(base)).collect()
+    )
+    assert sessions == [(1, 1, "Tachycardia"), (2, 2, "Tachycardia")]
