@@ -401,3 +401,29 @@ def test_session_gap_of_exactly_thirty_minutes_stays_in_the_session(spark, tmp_p
         (r.readings, r.alerting, r.peak_alert) for r in readings.monitoring_sessions(spark, str(base)).collect()
     )
     assert sessions == [(1, 1, "Tachycardia"), (2, 2, "Tachycardia")]
+
+
+def test_captured_table_sizes_applies_truncates_in_log_order(spark, tmp_path):
+    import datetime
+
+    from vitalstream.plans import changes
+
+    # Made-up database changes for the test.
+    ts = datetime.datetime(2026, 2, 3, tzinfo=datetime.timezone.utc)
+    rows = [
+        (1, 1, ts, "public", "wards", "c", None, '{"ward_id":1,"name":"a"}'),
+        (2, 1, ts, "public", "wards", "c", None, '{"ward_id":2,"name":"b"}'),
+        (3, 2, ts, "public", "wards", "t", None, None),
+        (4, 3, ts, "public", "wards", "c", None, '{"ward_id":3,"name":"c"}'),
+        (5, 3, ts, "public", "wards", "u", None, '{"ward_id":1,"name":"a2"}'),
+        (6, 4, ts, "public", "wards", "d", '{"ward_id":3,"name":"c"}', None),
+        (7, 4, ts, "audit", "login_events", "r", None, '{"id":7,"user_name":"u","ok":true}'),
+    ]
+    schema = ("lsn long, tx_id long, commit_ts timestamp, schema_name string, table_name string, "
+              "op string, before_json string, after_json string")
+    base = tmp_path / "tables"
+    base.mkdir()
+    spark.createDataFrame(rows, schema).write.parquet(str(base / "db_changes.parquet"))
+    got = {(r.schema_name, r.table_name): (r.rows, r.changes, r.truncates)
+           for r in changes.captured_table_sizes(spark, str(base)).collect()}
+    assert got == {("public", "wards"): (1, 6, 1), ("audit", "login_events"): (1, 1, 0)}
