@@ -10,7 +10,7 @@ The vocabulary decides which segmentation is best.  For a unigram model it
 is the one with the highest sum of scores.  For a BPE model it is the one
 that the merges lead to: among all paths, the only one in which no two
 neighbouring pieces would have been merged differently.  Both agree with
-the sentencepiece library.
+the sentencepiece library, but for unigram paths of equal scores.
 """
 
 from __future__ import annotations
@@ -21,14 +21,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.llm.texts import map_texts
+from vitalstream.llm.texts import id_lists, kept_in_worker, map_texts
 from vitalstream.sources.tables import read_table
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+$")
+# Parts of a word: letters and digits with the marks before them, and what lies between.
+_PART = re.compile(rf"{MARK}*\w+|{MARK}*[^\w{MARK}]+|{MARK}+")
 
 
 @dataclass
@@ -68,13 +71,15 @@ class Vocabulary:
 class PieceEncoder:
     """Encodes words and remembers them."""
 
-    REMEMBERED = 400_000
+    REMEMBERED = 1_000_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary.pieces), default=1)
         self.unknown_score = min(vocabulary.scores, default=0.0) - 10.0
-        self.known: dict[str, list[int]] = {}
+        # Every ending of a piece, with the piece's id if it is one itself, else -1.
+        self.endings = {piece[i:]: -1 for piece in vocabulary.pieces for i in range(len(piece))} | vocabulary.pieces
+        self.ids = {piece: which.to_bytes(4, "little") for piece, which in vocabulary.pieces.items()}
+        self.known: dict[str, bytes] = {}
         self.stable: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -102,63 +107,105 @@ class PieceEncoder:
             known = self.stable[pair] = self.merge(left + right) == [left, right]
         return known
 
-    def _extend(self, word: str, end: int, scores: list[float], last: list[str]) -> None:
-        """One step of the forward pass: the best path to ``end`` from the paths to all places before it."""
-        pieces, merges = self.vocabulary.pieces, self.vocabulary.merges
-        best, chosen = -np.inf, ""
-        for start in range(max(0, end - self.longest), end):
+    def _merged_piece(self, word: str, end: int, last: list[str]) -> str:
+        """The last piece on the way to ``end`` that merges lead to.
+
+        Only one piece can follow its path without the merges joining
+        them differently, so the first one found is it.
+        """
+        endings, stable = self.endings, self.stable
+        start = end - 1
+        while start > 0:
             piece = word[start:end]
-            which = pieces.get(piece)
-            if which is None:
-                if end - start > 1:
-                    continue
-                score = scores[start] + self.unknown_score
-            else:
-                score = scores[start] + self.vocabulary.scores[which]
-            if merges:
-                if not start or self._may_follow(last[start], piece):
-                    best, chosen = score, piece
-                    break  # no other path survives the merges
-            elif score > best:
-                best, chosen = score, piece
+            which = endings.get(piece)
+            if which is None and start < end - 1:
+                break
+            if which != -1 or start == end - 1:
+                pair = last[start], piece
+                apart = stable.get(pair)
+                if self._may_follow(*pair) if apart is None else apart:
+                    return piece
+            start -= 1
+        return word[:end]
+
+    def _likeliest_piece(self, word: str, end: int, scores: list[float]) -> str:
+        """The last piece of the path to ``end`` with the highest sum of scores, which is added to ``scores``."""
+        options = [(end - 1, self.endings.get(word[end - 1], -1))]  # a character is a piece, if an unknown one
+        start = end - 2
+        while start >= 0 and (which := self.endings.get(word[start:end])) is not None:
+            if which >= 0:
+                options.append((start, which))
+            start -= 1
+        best, chosen = -np.inf, end - 1
+        for start, which in reversed(options):
+            score = scores[start] + (self.vocabulary.scores[which] if which >= 0 else self.unknown_score)
+            if score > best:
+                best, chosen = score, start
         scores.append(best)
-        last.append(chosen)
+        return word[chosen:end]
 
-    def learn(self, words: set[str]) -> None:
-        """Encodes new words in sorted order, each from where it departs from the one before it."""
-        if len(self.known) > self.REMEMBERED:
-            self.known = {}
+    def _walk(self, words: set[str]) -> None:
+        """Encodes words in sorted order, each from where it departs from the one before it."""
+        merges, ids = self.vocabulary.merges, self.ids
         before, scores, last = "", [0.0], [""]
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del scores[shared + 1 :], last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                self._extend(word, end, scores, last)
-            ids: list[int] = []
-            at = len(word)
+                last.append(self._merged_piece(word, end, last) if merges else self._likeliest_piece(word, end, scores))
+            path, at = [], len(word)
             while at:
-                ids.extend(reversed(self._ids(last[at])))
+                path.append(ids.get(last[at]) or self._id_bytes(last[at]))
                 at -= len(last[at])
-            self.known[word] = ids[::-1]
+            path.reverse()
+            self.known[word] = b"".join(path)
             before = word
 
-    def _ids(self, piece: str) -> list[int]:
-        """A piece's id, or for a character without a piece the ids of its bytes."""
-        which = self.vocabulary.pieces.get(piece)
-        if which is not None:
-            return [which]
-        if self.vocabulary.byte_ids:
-            return [self.vocabulary.byte_ids[b] for b in piece.encode()]
-        return [self.vocabulary.unknown]
-
-    def encode(self, texts: list[bytes]) -> list[list[int]]:
+    def learn(self, words: set[str]) -> None:
+        """Encodes new words.
+
+        Merges seldom join letters with other characters.  So for a BPE
+        model such parts of a word are encoded on their own, which leaves
+        far fewer distinct strings, and put together where the pieces at
+        their borders would not have been merged.
+        """
+        if not self.vocabulary.merges:
+            self._walk(words)
+            return
+        plain = {word for word in words if word[1:].isalpha()}
+        parts = {word: _PART.findall(word) for word in words - plain}
+        self._walk(plain)
+        self._walk({part for some in parts.values() for part in some if part not in self.known})
+        whole = set()
+        for word, some in parts.items():
+            if all(self._apart(a, b) for a, b in zip(some, some[1:], strict=False)):
+                self.known[word] = b"".join([self.known[part] for part in some])
+            else:
+                whole.add(word)
+        self._walk(whole)
+
+    def _apart(self, left: str, right: str) -> bool:
+        texts, a, b = self.vocabulary.texts, self.known[left], self.known[right]
+        last, first = texts[int.from_bytes(a[-4:], "little")], texts[int.from_bytes(b[:4], "little")]
+        # A piece that the string doesn't show stands for a byte of a character without a piece.
+        last, first = last if left.endswith(last) else left[-1], first if right.startswith(first) else right[0]
+        return self._may_follow(last, first)
+
+    def _id_bytes(self, character: str) -> bytes:
+        """The ids of a character without a piece: those of its bytes, if the vocabulary has them."""
+        byte_ids = self.vocabulary.byte_ids
+        ids = [byte_ids[b] for b in character.encode()] if byte_ids else [self.vocabulary.unknown]
+        return b"".join(i.to_bytes(4, "little") for i in ids)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Per text its ids, as little-endian 32-bit integers."""
         split = [marked_words(text.decode(errors="replace")) for text in texts]
-        new = {word for words in split for word in words if word not in self.known}
-        kept = self.known
-        self.learn(new)
-        if self.known is not kept:  # the memory was full and starts anew
-            self.learn({word for words in split for word in words if word not in self.known})
-        return [[i for word in words for i in self.known[word]] for words in split]
+        if len(self.known) > self.REMEMBERED:
+            self.known = {}
+        self.learn({word for words in split for word in words if word not in self.known})
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def marked_words(text: str) -> list[str]:
@@ -181,12 +228,11 @@ class PieceDecoder:
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row of ``docs``: doc_id and ids, the pieces of its whole text; null and empty texts have none."""
-    made: list[PieceEncoder] = []
+    version = xxhash.xxh3_128_hexdigest(repr((vocabulary.texts, vocabulary.scores, vocabulary.merges)))
 
     def columns(texts: list[bytes]) -> list:
-        if not made:
-            made.append(PieceEncoder(vocabulary))
-        return [pa.array(made[0].encode(texts), pa.list_(pa.int32()))]
+        encoder = kept_in_worker("piece encoder", version, lambda: PieceEncoder(vocabulary))
+        return [id_lists(encoder.encode(texts))]
 
     return map_texts(docs, columns, "ids array<int>")
 

@@ -14,7 +14,8 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.llm.texts import map_texts, sample_by_id
@@ -163,6 +164,17 @@ def score_quality(docs: DataFrame, model: StrengthModel) -> DataFrame:
     return map_texts(docs, columns, "score double, predicted int")
 
 
+def good_quality(text: Column, model: StrengthModel) -> Column:
+    """Whether a text reaches the model's cutoff; a null text counts as an empty one."""
+
+    @F.pandas_udf("boolean")
+    def reaches(texts: pd.Series) -> pd.Series:
+        features = np.array([text_features(text) for text in texts]).reshape(len(texts), -1)
+        return pd.Series(model.scores(features) >= KEEP_SCORE)
+
+    return reaches(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def held_out(id_col: str = "doc_id"):
     """Documents whose labels are kept for evaluation: a quarter, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +52,24 @@ def map_texts(
     return docs.select(F.col(id_col), text.alias("text")).mapInArrow(run, schema)
 
 
+def id_lists(ids: list[bytes]) -> pa.ListArray:
+    """A list column from one string of 32-bit integers per row."""
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
+def kept_in_worker(name: str, version: object, make: Callable[[], object]) -> object:
+    """An object that the tasks of one Python worker share, such as a memory of words.
+
+    The first task makes it, and so does the first one that comes with
+    another version.  A worker keeps one version at a time.
+    """
+    store = sys.modules.setdefault("_kept_in_worker", ModuleType("_kept_in_worker")).__dict__
+    if name not in store or store[name][0] != version:
+        store[name] = version, make()
+    return store[name][1]
+
+
 def sample_by_id(rows: DataFrame, size: int, id_col: str = "doc_id") -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their id: the same rows in every run."""
     return rows.orderBy(F.xxhash64(id_col, F.lit(7)), id_col).limit(size)

@@ -15,10 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalstream.llm.texts import SLICE
+from vitalstream.llm.texts import SLICE, id_lists, kept_in_worker
 from vitalstream.session import scratch_path
 from vitalstream.sources.tables import read_table
 
@@ -100,23 +101,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, *, end_id
     """
     id_field = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
+    version = xxhash.xxh3_128_hexdigest(tokenizer_json)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = WordEncoder(tokenizer_json), 0
+        encoder = kept_in_worker("word encoder", version, lambda: WordEncoder(tokenizer_json))
+        start = 0
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 some = batch.slice(at, SLICE)
                 ids = [text + end for text in encoder.encode(some.column(2).to_pylist())]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(counts)])
-                values = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         some.column(0),
                         some.column(1),
                         pa.array(start + offsets[:-1]),
                         pa.array(counts),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values),
+                        id_lists(ids),
                     ],
                     names=["doc_id", "part", "start_in_part", "n_tokens", "ids"],
                 )

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.llm.texts import map_texts, sample_by_id
+from vitalstream.llm.texts import kept_in_worker, map_texts, sample_by_id
 from vitalstream.sources.tables import read_table
 
 # Names of groups that a text may mention without being toxic.  Each inner
@@ -211,25 +211,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """
 
     def columns(texts: list[bytes]) -> list:
+        score = kept_in_worker("toxicity scorer", model, model.scorer)
         scores = np.array(list(map(score, texts)))
         return [scores, (scores >= threshold).astype(np.int32)]
 
-    score = _LazyScorer(model)
     return map_texts(docs, columns, "score double, predicted int")
 
 
-class _LazyScorer:
-    """Builds the scorer, and its memory of words, in the task that uses it."""
-
-    def __init__(self, model: ToxicityModel):
-        self.model, self.run = model, None
-
-    def __call__(self, text: bytes) -> float:
-        if self.run is None:
-            self.run = self.model.scorer()
-        return self.run(text)
-
-
 def held_out(id_col: str = "doc_id"):
     """Documents whose labels are kept for evaluation: a fifth, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
