@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.llm.texts import id_lists, kept_in_worker, map_texts
+from vitalstream.llm.texts import WordMemory, id_lists, kept_in_worker, map_texts
 from vitalstream.sources.tables import read_table
 
 MARK = "▁"
@@ -71,7 +71,7 @@ class Vocabulary:
 class PieceEncoder:
     """Encodes words and remembers them."""
 
-    REMEMBERED = 1_000_000
+    REMEMBERED = 300_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -79,7 +79,7 @@ class PieceEncoder:
         # Every ending of a piece, with the piece's id if it is one itself, else -1.
         self.endings = {piece[i:]: -1 for piece in vocabulary.pieces for i in range(len(piece))} | vocabulary.pieces
         self.ids = {piece: which.to_bytes(4, "little") for piece, which in vocabulary.pieces.items()}
-        self.known: dict[str, bytes] = {}
+        self.memory = WordMemory(self.REMEMBERED)
         self.stable: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -160,7 +160,7 @@ class PieceEncoder:
                 path.append(ids.get(last[at]) or self._id_bytes(last[at]))
                 at -= len(last[at])
             path.reverse()
-            self.known[word] = b"".join(path)
+            self.memory.recent[word] = b"".join(path)
             before = word
 
     def learn(self, words: set[str]) -> None:
@@ -177,17 +177,17 @@ class PieceEncoder:
         plain = {word for word in words if word[1:].isalpha()}
         parts = {word: _PART.findall(word) for word in words - plain}
         self._walk(plain)
-        self._walk({part for some in parts.values() for part in some if part not in self.known})
+        self._walk({part for some in parts.values() for part in some if part not in self.memory.recent})
         whole = set()
         for word, some in parts.items():
             if all(self._apart(a, b) for a, b in zip(some, some[1:], strict=False)):
-                self.known[word] = b"".join([self.known[part] for part in some])
+                self.memory.recent[word] = b"".join([self.memory.recent[part] for part in some])
             else:
                 whole.add(word)
         self._walk(whole)
 
     def _apart(self, left: str, right: str) -> bool:
-        texts, a, b = self.vocabulary.texts, self.known[left], self.known[right]
+        texts, a, b = self.vocabulary.texts, self.memory.recent[left], self.memory.recent[right]
         last, first = texts[int.from_bytes(a[-4:], "little")], texts[int.from_bytes(b[:4], "little")]
         # A piece that the string doesn't show stands for a byte of a character without a piece.
         last, first = last if left.endswith(last) else left[-1], first if right.startswith(first) else right[0]
@@ -202,10 +202,8 @@ class PieceEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Per text its ids, as little-endian 32-bit integers."""
         split = [marked_words(text.decode(errors="replace")) for text in texts]
-        if len(self.known) > self.REMEMBERED:
-            self.known = {}
-        self.learn({word for words in split for word in words if word not in self.known})
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.learn(self.memory.missing(split))
+        return [b"".join(map(self.memory.recent.__getitem__, words)) for words in split]
 
 
 def marked_words(text: str) -> list[str]:

@@ -70,6 +70,28 @@ def kept_in_worker(name: str, version: object, make: Callable[[], object]) -> ob
     return store[name][1]
 
 
+class WordMemory:
+    """Results by word, of bounded size; words that keep coming stay.
+
+    ``recent`` is what callers look words up in and add them to.
+    """
+
+    def __init__(self, size: int):
+        self.size = size
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, texts: list[list[str]]) -> set[str]:
+        """The words of some texts that have no result yet."""
+        if len(self.recent) > self.size:
+            self.recent, self.older = {}, self.recent
+        recent = self.recent
+        words = {word for text in texts for word in text if word not in recent}
+        back = self.older.keys() & words
+        recent.update((word, self.older[word]) for word in back)
+        return words - back
+
+
 def sample_by_id(rows: DataFrame, size: int, id_col: str = "doc_id") -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their id: the same rows in every run."""
     return rows.orderBy(F.xxhash64(id_col, F.lit(7)), id_col).limit(size)

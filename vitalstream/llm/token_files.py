@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalstream.llm.texts import SLICE, id_lists, kept_in_worker
+from vitalstream.llm.texts import SLICE, WordMemory, id_lists, kept_in_worker
 from vitalstream.session import scratch_path
 from vitalstream.sources.tables import read_table
 
@@ -44,7 +44,7 @@ class WordEncoder:
     the end-of-word mark, which is where their ids are told apart.
     """
 
-    REMEMBERED = 1_000_000
+    REMEMBERED = 300_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
@@ -54,22 +54,23 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {"": b""}
+        self.memory = WordMemory(self.REMEMBERED)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: set[str]) -> None:
         plain, ending = set(), []
-        for word in words:
+        self.memory.recent[""] = b""
+        for word in words - {""}:
             if word.isalpha():
                 plain.add(word)
             elif word[-1] in ".," and word[:-1].isalpha():
                 ending.append(word)
                 plain.update((word[:-1], word[-1]))
             else:
-                self.known[word] = self._encode(word).tobytes()
-        new = sorted(word for word in plain if word not in self.known)
+                self.memory.recent[word] = self._encode(word).tobytes()
+        new = sorted(word for word in plain if word not in self.memory.recent)
         for at in range(0, len(new), 1000):
             some = new[at : at + 1000]
             ids = self._encode(" ".join(some))
@@ -78,17 +79,15 @@ class WordEncoder:
                 pieces = [piece.tobytes() for piece in np.split(ids, ends[:-1])]
             else:  # a letter that the tokenizer takes apart
                 pieces = [self._encode(word).tobytes() for word in some]
-            self.known.update(zip(some, pieces, strict=True))
+            self.memory.recent.update(zip(some, pieces, strict=True))
         for word in ending:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+            self.memory.recent[word] = self.memory.recent[word[:-1]] + self.memory.recent[word[-1]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Per text its ids, as little-endian unsigned 32-bit integers."""
         split = [text.translate(_FOLD).decode(errors="replace").split(" ") for text in texts]
-        if len(self.known) > self.REMEMBERED:
-            self.known = {"": b""}
-        self._learn({word for words in split for word in words if word not in self.known})
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn(self.memory.missing(split))
+        return [b"".join(map(self.memory.recent.__getitem__, words)) for words in split]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, *, end_id: int) -> None:
