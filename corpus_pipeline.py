@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.llm.decontamination import find_passages
-from vitalstream.llm.piece_encoding import decode_pieces, default_vocabulary, encode_pieces
+from vitalstream.llm.piece_encoding import default_vocabulary, encode_and_decode
 from vitalstream.llm.quality_ranking import fit_quality, good_quality, held_out
 from vitalstream.llm.repeated_windows import remove_repeated_windows
 from vitalstream.llm.similarity_join import similar_documents
@@ -46,9 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def to_piece_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Encodes the texts as SentencePiece ids, with a digest of what they decode to."""
-    vocabulary = default_vocabulary()
-    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    return encode_and_decode(docs, default_vocabulary()).select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -252,6 +252,19 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {id_field}, ids array<int>, text string")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per row of ``docs``: doc_id, ids and the text that they decode to, made in one pass."""
+    version = xxhash.xxh3_128_hexdigest(repr((vocabulary.texts, vocabulary.scores, vocabulary.merges)))
+    decoder = PieceDecoder(vocabulary)
+
+    def columns(texts: list[bytes]) -> list:
+        encoder = kept_in_worker("piece encoder", version, lambda: PieceEncoder(vocabulary))
+        ids = encoder.encode(texts)
+        return [id_lists(ids), [decoder.decode(np.frombuffer(x, "<i4").tolist()).decode(errors="replace") for x in ids]]
+
+    return map_texts(docs, columns, "ids array<int>, text string")
+
+
 def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The vocabulary in the given folder, which defaults to the environment's TOKENIZER_DIR."""
     return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
@@ -259,6 +272,5 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Encodes every document and decodes it again: doc_id, ids, n_ids, decoded_sha256 (of the decoded text)."""
-    vocabulary = default_vocabulary()
-    decoded = decode_pieces(encode_pieces(read_table(spark, tables, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(read_table(spark, tables, "documents"), default_vocabulary())
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -44,7 +44,7 @@ class WordEncoder:
     the end-of-word mark, which is where their ids are told apart.
     """
 
-    REMEMBERED = 300_000
+    REMEMBERED = 700_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
