@@ -83,7 +83,7 @@ def test_board_store_equals_batch_board_across_restart(spark, tmp_path, feed_fol
 
     # Replaying an applied batch id changes nothing.
     before = rows_of(spark_rows(store.read()), cols)
-    assert store.apply(store.read(), store.current_version()) is False
+    assert store.apply(store.read(), store.current_version(), writer=checkpoint) is False
     assert rows_of(spark_rows(store.read()), cols) == before
 
 

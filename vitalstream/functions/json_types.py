@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INTEGER = "integer"
 NUMBER = "number"
@@ -21,9 +22,25 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# JSON has neither single-quoted strings nor NaN; Spark's reader accepts both unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_one(text: Column | str, schema: T.DataType | str) -> Column:
+    """The value of a text that is exactly one JSON value of the given type, else null.
+
+    Spark's reader stops after the first value.  Read as the only element
+    of an array, a text with anything behind that value does not parse.
+    """
+    kind = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    whole = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), T.ArrayType(kind), STRICT)
+    # Bound to a name, so that the text is read once for both uses.
+    return F.transform(F.array(whole), lambda values: F.when(F.size(values) == 1, F.get(values, F.lit(0))))[0]
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one well-formed JSON object; false for null."""
-    return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
+    return parse_one(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
 def parse_variant(text: Column | str) -> Column:

@@ -302,9 +302,9 @@ ZSCORE_LIMIT = 3.0
 def heart_rate_zscore_flags(spark: SparkSession, base: str) -> DataFrame:
     """Readings whose heart rate lies over three standard deviations from the patient's mean.
 
-    Statistics come from a map-side-combined aggregate and are joined back
-    on the patient; adaptive execution splits a very busy patient's join
-    partition.
+    Statistics come from a map-side-combined aggregate and are stored before
+    they are joined back on the patient: adaptive execution splits a busy
+    patient's partition only if no aggregate stands below the join.
     """
     r = alert_readings(alert_records(spark, base)).where(
         F.col("patient_id").isNotNull() & F.col("heart_rate").isNotNull()
@@ -313,7 +313,7 @@ def heart_rate_zscore_flags(spark: SparkSession, base: str) -> DataFrame:
     stats = r.groupBy("patient_id").agg(
         F.avg("heart_rate").alias("mean"), F.stddev_pop("heart_rate").alias("sd")
     ).where(F.col("sd") > 0)
-    joined = r.join(stats, "patient_id")
+    joined = r.join(materialize(stats), "patient_id")
     dev = F.col("heart_rate") - F.col("mean")
     return joined.where(F.abs(dev) > ZSCORE_LIMIT * F.col("sd")).select(
         "partition", "offset", "patient_id", "heart_rate", (dev / F.col("sd")).alias("zscore")
@@ -353,16 +353,23 @@ def approx_vital_quantiles_daily(spark: SparkSession, base: str) -> DataFrame:
 # Origin of the fitted time axis, 2026-02-01 00:00 UTC, in epoch microseconds.
 FORECAST_ORIGIN_MICROS = 1_769_904_000_000_000
 LOW_BATTERY_LEVEL = 20.0
-MAX_FORECAST_HOURS = 69_000_000
+# The last instant that a timestamp can hold, 9999-12-31 23:59:59.999999 UTC, in epoch microseconds.
+LAST_INSTANT_MICROS = 253_402_300_799_999_999
 
 
 def battery_depletion_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Per patient, a least-squares battery trend and when it reaches 20.
 
     The fit uses moment aggregates (covariance and variance), which combine
-    map-side, so no patient's readings are gathered in one place.
+    map-side, so no patient's readings are gathered in one place.  A level
+    that doesn't fall never reaches 20.
     """
-    r = alert_readings(alert_records(spark, base)).where(
+    return battery_forecast(alert_readings(alert_records(spark, base)))
+
+
+def battery_forecast(readings: DataFrame) -> DataFrame:
+    """The forecast for typed alerts readings."""
+    r = readings.where(
         F.col("patient_id").isNotNull()
         & F.col("last_updated").isNotNull()
         & F.col("device_battery_level").isNotNull()
@@ -383,12 +390,12 @@ def battery_depletion_forecast(spark: SparkSession, base: str) -> DataFrame:
     fit = fit.withColumn("slope_per_hour", slope).withColumn(
         "intercept", F.col("mean_y") - F.col("slope_per_hour") * F.col("mean_h")
     )
-    hours = (F.lit(LOW_BATTERY_LEVEL) - F.col("intercept")) / F.col("slope_per_hour")
-    at_us = F.lit(FORECAST_ORIGIN_MICROS) + (hours * F.lit(float(MICROS_PER_HOUR))).cast("long")
-    # Instants past the timestamp range (about year 9999) cannot be written.
-    representable = hours <= F.lit(MAX_FORECAST_HOURS)
+    hours = F.try_divide(F.lit(LOW_BATTERY_LEVEL) - F.col("intercept"), F.col("slope_per_hour"))
+    # Null where the line never reaches the level, or only after the last instant there is.
+    at_us = (hours * F.lit(float(MICROS_PER_HOUR))).try_cast("long")
+    at_us = F.try_add(F.lit(FORECAST_ORIGIN_MICROS), at_us)
     empty_at = F.when(
-        (F.col("slope_per_hour") < 0) & representable & (at_us > F.col("newest_us")),
+        (F.col("slope_per_hour") < 0) & (at_us > F.col("newest_us")) & (at_us <= F.lit(LAST_INSTANT_MICROS)),
         micros_to_ts(at_us),
     )
     return fit.select("patient_id", "points", "slope_per_hour", "intercept", empty_at.alias("empty_at"))

@@ -27,12 +27,12 @@ def vitals_extract(spark: SparkSession, base: str) -> DataFrame:
 def check_constraints(df: DataFrame, key: str = "patient_id", time_col: str = "timestamp") -> DataFrame:
     """Rows breaking the key or not-null time rule, with their faults in a fixed order.
 
-    Key counts come from an aggregate joined back on the key; a key held by
-    many rows is split by adaptive skew handling rather than sent whole to
-    one task, as a window partitioned by the key would.
+    Key counts are aggregated, stored and joined back on the key.  Stored,
+    they let adaptive execution split a key held by many rows, which it
+    doesn't do with an aggregate below the join.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    joined = df.join(counts, key, "left")
+    joined = df.join(materialize(counts), key, "left")
     faults = F.array(
         F.when(F.col(key).isNull(), F.lit("null_key")),
         F.when(F.col("_n") > 1, F.lit("duplicate_key")),

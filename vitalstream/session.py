@@ -42,7 +42,11 @@ def local_session(app: str = "vitalstream", cores: str = "*", partitions: int =
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Returns the session's checkpoint folder, creating a private one only if none is set."""
+    """Returns the session's checkpoint folder, creating a private one only if none is set.
+
+    A private folder lies on this machine, so only a local session gets
+    one; on a cluster executors would each write to their own disks.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -50,6 +54,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="vitalstream-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import logging
 import time
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -31,8 +32,12 @@ def urllib_transport(url: str, body: str, timeout: float) -> int:
     req = urllib.request.Request(
         url, data=body.encode("utf-8"), headers={"Content-Type": "application/json"}, method="POST"
     )
-    with urllib.request.urlopen(req, timeout=timeout) as resp:
-        return resp.status
+    try:
+        with urllib.request.urlopen(req, timeout=timeout) as resp:
+            return resp.status
+    except urllib.error.HTTPError as answer:  # the endpoint did answer, with a status of 400 or more
+        with answer:
+            return answer.code
 
 
 def _send_one(body, url, transport, timeout, attempts, pause, on_error) -> bool:

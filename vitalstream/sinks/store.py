@@ -3,12 +3,12 @@
 Plain Parquet has no MERGE.  The table is split into a fixed number of
 key buckets (a hash of the key).  Applying a batch rewrites only the
 buckets its keys fall in: their stored rows minus the batch's keys, plus
-the batch's rows, go to ``<root>/v=<batch id>-<attempt>/store_bucket=<n>``.
+the batch's rows, go to ``<root>/v=<version>-<attempt>/store_bucket=<n>``.
 A manifest naming, for every bucket, the folder holding its current rows
-is then written under ``<root>/_manifest``, and that write is what makes
-the batch visible: readers take the highest batch id that has a manifest.
-Nothing is ever deleted or overwritten.  A batch id already committed is skipped, so a replayed
-micro-batch changes nothing, and files of earlier versions are never
+is then written to ``<root>/_manifest/<version>``, and that write is what
+makes the batch visible: readers take the newest complete manifest.  It
+also keeps the bucket count and each writer's last batch, so a replayed
+micro-batch changes nothing.  Files of earlier versions are never
 overwritten while someone may read them.
 
 Only two small tables ever reach the Spark driver: the manifest (one row
@@ -21,17 +21,31 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 DEFAULT_BUCKETS = 64
 BUCKET = "store_bucket"
 
 
+MANIFEST = "bucket int, path string, buckets int, applied map<string, long>, schema string"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """What one version of a stored table consists of."""
+
+    version: int
+    buckets: int
+    applied: dict[str, int]  # the last batch of each writer
+    schema: T.StructType
+    paths: dict[int, str]  # the folder that holds a bucket's rows
+
+
 class KeyedStore:
     """Upserts and deletes by key into a bucketed, versioned Parquet table at ``root``."""
 
@@ -48,64 +62,48 @@ class KeyedStore:
         self.buckets = buckets or self._default_buckets()
 
     def _default_buckets(self) -> int:
-        """As many buckets as the session shuffles into, at least one and at most 4096.
-
-        The bucket count is fixed when the store is created; it follows the
-        cluster's configured parallelism so one bucket stays a task's worth.
-        """
-        configured = self.spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
-        try:
-            n = int(configured)
-        except ValueError:
-            n = DEFAULT_BUCKETS
-        return max(1, min(n, 4096))
+        """The stored table's bucket count; for a new one, as many as the session shuffles into."""
+        newest = self._newest()
+        if newest is not None:
+            return newest.buckets
+        return max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))))
 
     def _bucket(self, df: DataFrame) -> DataFrame:
         h = F.xxhash64(*[F.col(k) for k in self.keys])
         return df.withColumn(BUCKET, F.pmod(h, F.lit(self.buckets)).cast("int"))
 
-    def _manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_manifest")
-        except AnalysisException:
-            return None
-
-    def is_committed(self, batch_id: int) -> bool:
-        """True when ``batch_id`` has already been applied."""
-        manifests = self._manifests()
-        if manifests is None:
-            return False
-        return manifests.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def _newest(self) -> Manifest | None:
+        """The newest complete manifest, found by the folders' names; None before the first commit."""
+        for name in sorted(self._children(f"{self.root}/_manifest"), reverse=True):
+            path = f"{self.root}/_manifest/{name}"
+            if "_SUCCESS" in self._children(path):
+                rows = self.spark.read.schema(MANIFEST).parquet(path).collect()
+                return Manifest(
+                    version=int(name),
+                    buckets=rows[0].buckets,
+                    applied=rows[0].applied,
+                    schema=T.StructType.fromJson(json.loads(rows[0].schema)),
+                    paths={r.bucket: r.path for r in rows if r.path is not None},
+                )
+        return None
+
+    def is_committed(self, batch_id: int, writer: str = "") -> bool:
+        """True when the writer's batch ``batch_id`` has already been applied."""
+        newest = self._newest()
+        return newest is not None and newest.applied.get(writer, -1) >= batch_id
 
     def current_version(self) -> int | None:
-        manifests = self._manifests()
-        if manifests is None:
-            return None
-        return manifests.agg(F.max("batch_id").alias("v")).first().v
-
-    def _current(self, version: int | None = None) -> tuple[dict[int, str], T.StructType | None]:
-        if version is None:
-            version = self.current_version()
-        if version is None:
-            return {}, None
-        rows = (
-            self._manifests()
-            .where(F.col("batch_id") == version)
-            .select("bucket", "path", "schema")
-            .collect()
-        )
-        paths = {r.bucket: r.path for r in rows if r.path is not None}
-        schema = T.StructType.fromJson(json.loads(rows[0].schema)) if rows else None
-        return paths, schema
+        newest = self._newest()
+        return None if newest is None else newest.version
 
     def read(self) -> DataFrame | None:
         """The table as of the last committed batch, or None before the first."""
-        paths, schema = self._current()
-        if schema is None:
+        newest = self._newest()
+        if newest is None:
             return None
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*sorted(paths.values()))
+        if not newest.paths:
+            return self.spark.createDataFrame([], newest.schema)
+        return self.spark.read.schema(newest.schema).parquet(*sorted(newest.paths.values()))
 
     def _children(self, path: str) -> set[str]:
         """Names of the entries directly under ``path`` (one listing call)."""
@@ -129,24 +127,25 @@ class KeyedStore:
         batch: DataFrame,
         batch_id: int,
         deletes: DataFrame | None = None,
+        writer: str = "",
     ) -> bool:
         """Applies one batch exactly once: rows in ``batch`` replace their keys,
         keys in ``deletes`` are removed; other stored rows are kept.
 
-        Returns False when ``batch_id`` was already committed.  A null key is
-        an ordinary key.  Each batch should carry at most one row per key.
+        A batch is known by its writer and its number, which rises with each
+        of a writer's batches; a stream that starts anew is another writer.
+        Returns False when the batch was already committed.  A null key is an
+        ordinary key.  Each batch should carry at most one row per key.
         """
-        manifests = self._manifests()
-        version = None
-        if manifests is not None:
-            seen = manifests.agg(
-                F.max("batch_id").alias("latest"),
-                F.max((F.col("batch_id") == batch_id).cast("int")).alias("done"),
-            ).first()
-            if seen.done:
-                return False
-            version = seen.latest
-        paths, _ = self._current(version)
+        newest = self._newest()
+        if newest is not None and newest.buckets != self.buckets:
+            raise ValueError(f"the stored table has {newest.buckets} buckets, not {self.buckets}")
+        applied = {} if newest is None else newest.applied
+        if applied.get(writer, -1) >= batch_id:
+            return False
+        # Also past a version whose manifest was never completed.
+        version = 1 + max(map(int, self._children(f"{self.root}/_manifest")), default=-1)
+        paths = {} if newest is None else newest.paths
         incoming = self._bucket(batch)
         removed = self._bucket(deletes.select(*self.keys)) if deletes is not None else None
         touched_df = incoming.select(BUCKET)
@@ -164,7 +163,7 @@ class KeyedStore:
             merged = merged.join(removed, self._same_key(merged, removed), "left_anti")
         # Every attempt writes to a folder of its own, so a retried batch never
         # deletes or overwrites files; only the manifest names the folder in use.
-        target = f"{self.root}/v={batch_id}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
         merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(target)
         new_paths = dict(paths)
         written = self._children(target)
@@ -173,17 +172,14 @@ class KeyedStore:
                 new_paths[b] = f"{target}/{BUCKET}={b}"
             else:
                 new_paths.pop(b, None)
-        schema = batch.schema.json()
-        entries = [(int(batch_id), int(b), p, schema) for b, p in sorted(new_paths.items())]
-        manifest = self.spark.createDataFrame(
-            entries or [(int(batch_id), -1, None, schema)],
-            "batch_id long, bucket int, path string, schema string",
-        )
-        # One file per commit, appended: earlier manifests are never touched.
-        manifest.coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
+        shared = (self.buckets, applied | {writer: batch_id}, batch.schema.json())
+        entries = [(b, p, *shared) for b, p in sorted(new_paths.items())] or [(None, None, *shared)]
+        # A folder of its own for each version: earlier manifests are never touched or read again.
+        folder = f"{self.root}/_manifest/{version:020d}"
+        self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.parquet(folder)
         return True
 
-    def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def upsert_batch(self, batch: DataFrame, batch_id: int, writer: str = "") -> None:
         """``foreachBatch`` callback: upsert every row of the micro-batch.
 
         The batch is read more than once (its buckets, then the write), so
@@ -191,6 +187,6 @@ class KeyedStore:
         """
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.apply(batch, batch_id)
+            self.apply(batch, batch_id, writer=writer)
         finally:
             batch.unpersist()

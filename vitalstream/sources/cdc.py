@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalstream import schemas as S
+from vitalstream.functions.json_types import is_json_object, parse_one
 from vitalstream.functions.time import micros_to_ts
 
 _ENV = "_env"
@@ -45,12 +46,12 @@ def decode_value(df: DataFrame, value: str = "value", out: str = "json_str") ->
 
 def parse_envelope(text: Column, row: T.StructType, before_key: str | None = None) -> Column:
     """Typed change envelope parsed from JSON text."""
-    return F.from_json(text, S.envelope(row, before_key=before_key))
+    return parse_one(text, S.envelope(row, before_key=before_key))
 
 
 def parse_flat(text: Column, schema: T.StructType = S.VITALS_FLAT) -> Column:
     """A flat record parsed against ``schema``, top-level names only."""
-    return F.from_json(text, schema)
+    return parse_one(text, schema)
 
 
 def after_image(df: DataFrame, row: T.StructType, keep: list[str] | None = None) -> DataFrame:
@@ -88,46 +89,34 @@ def decode_with_raw_after(
 ) -> DataFrame:
     """Decodes envelopes keeping enough of ``after`` to tell its shape.
 
-    Adds ``after_keys`` (number
-    of keys of ``after`` when it is an object, else null), ``op``, the
-    typed ``after`` fields, ``before_<before_key>`` and, with
-    ``message_key``, ``key_<first row field>`` from the record key; with
-    ``with_parsed``, ``parsed`` (the value is one JSON object).  The
-    envelope is read once with ``after`` kept as JSON text; only that
-    small text is read again for the typed fields.
+    Adds ``after_keys`` (number of keys of ``after`` when it is an object,
+    else null), ``op``, the typed ``after`` fields,
+    ``before_<before_key>`` and, with ``message_key``, ``key_<first row
+    field>`` from the record key; with ``with_parsed``, ``parsed`` (the
+    value is one JSON object).  ``after`` is read once with its types and
+    once as a map, which a text that merely holds JSON is not.
     """
     keep = list(keep or [])
     text = F.col("value").cast("string")
-    env_fields = [
-        T.StructField("after", T.StringType()),
-        T.StructField("op", T.StringType()),
+    keys = F.size(parse_one(text, "struct<after: map<string, string>>")["after"])
+    cols = [
+        *keep,
+        parse_envelope(text, row, before_key).alias(_ENV),
+        F.when(keys >= 0, keys).alias("after_keys"),
     ]
-    if before_key is not None:
-        key_type = next(f.dataType for f in row.fields if f.name == before_key)
-        env_fields.append(
-            T.StructField("before", T.StructType([T.StructField(before_key, key_type)]))
-        )
-    cols = [*keep, F.from_json(text, T.StructType(env_fields)).alias(_ENV)]
     if with_parsed:
-        cols.append(F.json_object_keys(text).isNotNull().alias("parsed"))
+        cols.append(is_json_object(text).alias("parsed"))
     first = row.fields[0]
     if message_key:
         key_schema = T.StructType([T.StructField(first.name, first.dataType)])
-        key_json = F.from_json(F.col("key").cast("string"), key_schema)
+        key_json = parse_one(F.col("key").cast("string"), key_schema)
         cols.append(key_json[first.name].alias(f"key_{first.name}"))
     staged = records.select(*cols)
-    after_text = F.col(f"{_ENV}.after")
-    after_keys = F.json_object_keys(after_text)
-    staged = staged.select(
-        "*",
-        F.from_json(after_text, row).alias("_after"),
-        F.when(after_keys.isNotNull(), F.size(after_keys)).alias("after_keys"),
-    )
     out = [
         *([F.col("parsed").alias("parsed")] if with_parsed else []),
         F.col("after_keys").alias("after_keys"),
         F.col(f"{_ENV}.op").alias("op"),
-        *[F.col(f"_after.{f.name}").alias(f.name) for f in row.fields],
+        *[F.col(f"{_ENV}.after.{f.name}").alias(f.name) for f in row.fields],
     ]
     if before_key is not None:
         out.append(F.col(f"{_ENV}.before.{before_key}").alias(f"before_{before_key}"))

@@ -18,26 +18,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan with fewer splits than the cluster has cores.
-
-    JSON decoding is the costly step of the change-feed jobs and runs in
-    the scan's tasks.  A small table stored as one or two row groups would
-    decode on one or two cores; it is redistributed round-robin first.
-    A large input has far more splits than cores and is returned as it is,
-    so no raw bytes are shuffled at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on the cluster's file system."""
     jvm = spark.sparkContext._jvm

@@ -10,6 +10,7 @@ which it resumes offsets and aggregate state after a stop.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -175,7 +176,7 @@ def start_board_store(
     records: DataFrame, store: KeyedStore, checkpoint: str, **kwargs
 ) -> StreamingQuery:
     """Upserts the delivered board into a keyed store, once per batch id."""
-    return start_complete(peak_board_stream(records), store.upsert_batch, checkpoint, **kwargs)
+    return start_complete(peak_board_stream(records), partial(store.upsert_batch, writer=checkpoint), checkpoint, **kwargs)
 
 
 def start_append(
@@ -266,7 +267,9 @@ def start_console_tail(
 
 
 
-def mirror_batch_sink(store: KeyedStore, change_actions: Callable[[DataFrame], DataFrame]) -> BatchSink:
+def mirror_batch_sink(
+    store: KeyedStore, change_actions: Callable[[DataFrame], DataFrame], writer: str = ""
+) -> BatchSink:
     """A ``foreachBatch`` callback applying a micro-batch of change records to ``store``.
 
     Within the batch the last change per key wins by arrival; batches are
@@ -278,7 +281,7 @@ def mirror_batch_sink(store: KeyedStore, change_actions: Callable[[DataFrame], D
         changes = change_actions(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sets, deletes = split_changes(changes, "patient_id", MSG_ARRIVAL)
-            store.apply(sets, batch_id, deletes=deletes)
+            store.apply(sets, batch_id, deletes=deletes, writer=writer)
         finally:
             changes.unpersist()
 
@@ -290,7 +293,7 @@ def start_vitals_mirror(
 ) -> StreamingQuery:
     """Merges vitals changes into a stored table keyed by patient text; deletes remove rows."""
     return start_append(
-        records, checkpoint, sink=mirror_batch_sink(store, vitals_change_actions),
+        records, checkpoint, sink=mirror_batch_sink(store, vitals_change_actions, checkpoint),
         available_now=available_now,
     )
 
@@ -300,7 +303,7 @@ def start_alert_mirror(
 ) -> StreamingQuery:
     """Merges alerts changes into a stored table keyed by patient id; deletes remove rows."""
     return start_append(
-        records, checkpoint, sink=mirror_batch_sink(store, alert_change_actions),
+        records, checkpoint, sink=mirror_batch_sink(store, alert_change_actions, checkpoint),
         available_now=available_now,
     )
 
@@ -322,7 +325,7 @@ def start_latest_vitals_store(
 ) -> StreamingQuery:
     """Upserts the changed latest-vitals rows of each batch; deletes never remove a patient."""
     return start_complete(
-        latest_vitals_stream(records), store.upsert_batch, checkpoint,
+        latest_vitals_stream(records), partial(store.upsert_batch, writer=checkpoint), checkpoint,
         available_now=available_now, output_mode="update",
     )
 
@@ -343,6 +346,6 @@ def start_latest_readings_store(
     Reading the ten lowest ids from the store gives the latest-ten board.
     """
     return start_complete(
-        latest_readings_stream(records), store.upsert_batch, checkpoint,
+        latest_readings_stream(records), partial(store.upsert_batch, writer=checkpoint), checkpoint,
         available_now=available_now, output_mode="update",
     )
