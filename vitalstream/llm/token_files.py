@@ -10,16 +10,19 @@ metadata.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalstream.llm.texts import SLICE, WordMemory, id_lists, kept_in_worker
+from vitalstream.llm.texts import WordMemory, id_lists, kept_in_worker
 from vitalstream.session import scratch_path
 from vitalstream.sources.tables import read_table
 
@@ -33,7 +36,12 @@ WRITE_OPTIONS = {
 }
 
 # Lower-cases A-Z and makes spaces of line feeds; the tokenizer would do both itself.
+# Texts that may spell a control token stay as they are, since its capitals count.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
+# Marks that the tokenizer splits from the letters before them, whatever the letters are.
+_MARKS = string.punctuation.replace("'", "")
+# Texts encoded at once.
+_TEXTS = 2000
 
 
 class WordEncoder:
@@ -60,34 +68,47 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: set[str]) -> None:
-        plain, ending = set(), []
-        self.memory.recent[""] = b""
+        known, plain, ending = self.memory.recent, set(), []
+        known[""] = b""
         for word in words - {""}:
             if word.isalpha():
                 plain.add(word)
-            elif word[-1] in ".," and word[:-1].isalpha():
-                ending.append(word)
-                plain.update((word[:-1], word[-1]))
+                continue
+            head = word.rstrip(_MARKS)
+            if head.isalpha():
+                tail = word[len(head) :]
+                ending.append((word, head, tail))
+                plain.add(head)
+                if tail not in known:
+                    known[tail] = self._encode(tail).tobytes()
             else:
-                self.memory.recent[word] = self._encode(word).tobytes()
-        new = sorted(word for word in plain if word not in self.memory.recent)
+                known[word] = self._encode(word).tobytes()
+        new = [word for word in plain if word not in known]
         for at in range(0, len(new), 1000):
             some = new[at : at + 1000]
             ids = self._encode(" ".join(some))
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some):
-                pieces = [piece.tobytes() for piece in np.split(ids, ends[:-1])]
+            ends = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
+            if len(ends) == len(some) + 1:
+                joined = ids.tobytes()
+                pieces = [joined[a:b] for a, b in pairwise(ends)]
             else:  # a letter that the tokenizer takes apart
                 pieces = [self._encode(word).tobytes() for word in some]
-            self.memory.recent.update(zip(some, pieces, strict=True))
-        for word in ending:
-            self.memory.recent[word] = self.memory.recent[word[:-1]] + self.memory.recent[word[-1]]
+            known.update(zip(some, pieces, strict=True))
+        known.update((word, known[head] + known[tail]) for word, head, tail in ending)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Per text its ids, as little-endian unsigned 32-bit integers."""
-        split = [text.translate(_FOLD).decode(errors="replace").split(" ") for text in texts]
-        self._learn(self.memory.missing(split))
-        return [b"".join(map(self.memory.recent.__getitem__, words)) for words in split]
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        """Per text the list of its ids.
+
+        A word is looked up once for all the texts; Arrow then lays the
+        ids of the words side by side.
+        """
+        folded = [(text if b"<|" in text else text.translate(_FOLD)).decode(errors="replace") for text in texts]
+        split = pc.split_pattern(pa.array(folded, pa.large_string()), " ")
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(self.memory.missing([distinct]))
+        ids = id_lists([self.memory.recent[word] for word in distinct]).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, *, end_id: int) -> None:
@@ -99,25 +120,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, *, end_id
     Repeated ids stay apart and lie side by side.
     """
     id_field = docs.schema["doc_id"].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
     version = xxhash.xxh3_128_hexdigest(tokenizer_json)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_in_worker("word encoder", version, lambda: WordEncoder(tokenizer_json))
         start = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                some = batch.slice(at, SLICE)
-                ids = [text + end for text in encoder.encode(some.column(2).to_pylist())]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
-                offsets = np.concatenate([[0], np.cumsum(counts)])
+            for at in range(0, batch.num_rows, _TEXTS):
+                some = batch.slice(at, _TEXTS)
+                ids = encoder.encode(some.column(2).to_pylist())
+                ends = ids.offsets.to_numpy()
+                offsets = ends + np.arange(len(ends), dtype=np.int32)
+                values = pa.array(np.insert(ids.values.to_numpy(), ends[1:], end_id))
                 yield pa.RecordBatch.from_arrays(
                     [
                         some.column(0),
                         some.column(1),
-                        pa.array(start + offsets[:-1]),
-                        pa.array(counts),
-                        id_lists(ids),
+                        pa.array(start + offsets[:-1].astype(np.int64)),
+                        pa.array(np.diff(offsets).astype(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(offsets), values),
                     ],
                     names=["doc_id", "part", "start_in_part", "n_tokens", "ids"],
                 )
