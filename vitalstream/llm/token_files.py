@@ -41,7 +41,7 @@ _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(2
 # Marks that the tokenizer splits from the letters before them, whatever the letters are.
 _MARKS = string.punctuation.replace("'", "")
 # Texts encoded at once.
-_TEXTS = 2000
+_TEXTS = 1000
 
 
 class WordEncoder:
@@ -52,7 +52,7 @@ class WordEncoder:
     the end-of-word mark, which is where their ids are told apart.
     """
 
-    REMEMBERED = 700_000
+    REMEMBERED = 300_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
