@@ -11,6 +11,7 @@ from vitalstream.plans import boards, changes, readings, sensors, tables, vitals
 CASES = {
     "peak_alert_board": (boards.peak_alert_board, boards.PEAK_ALERT_BOARD_SQL),
     "peak_by_patient": (boards.peak_by_patient, boards.PEAK_BY_PATIENT_SQL),
+    "alert_peak_clearing": (boards.alert_peak_clearing, boards.ALERT_PEAK_CLEARING_SQL),
     "latest_by_patient": (boards.latest_by_patient, boards.LATEST_BY_PATIENT_SQL),
     "active_alerts": (boards.active_alerts, boards.ACTIVE_ALERTS_SQL),
     "peak_vs_latest_labels": (boards.peak_vs_latest_labels, boards.PEAK_VS_LATEST_LABELS_SQL),

@@ -24,7 +24,7 @@ from vitalstream.functions.rules import (
 )
 from vitalstream.functions.text import format_vitals, row_to_json
 from vitalstream.operators.ordering import first_n_by_key, global_position
-from vitalstream.operators.state import BOARD_COLUMNS, latest_by_key, peak_alerts, peak_by_key
+from vitalstream.operators.state import BOARD_COLUMNS, latest_by_key, order_struct, peak_alerts, peak_by_key
 from vitalstream.plans.common import (
     ALERT_LABEL_SQL,
     ALERT_READINGS_SQL,
@@ -36,7 +36,7 @@ from vitalstream.plans.common import (
     alert_records,
     labelled,
 )
-from vitalstream.session import scratch_path
+from vitalstream.session import materialize, scratch_path
 from vitalstream.sinks.store import KeyedStore
 from vitalstream.sources.cdc import key_present
 from vitalstream.streaming.jobs import start_board_store, table_stream
@@ -107,6 +107,36 @@ def latest_readings(records: DataFrame, key_filter=None) -> DataFrame:
     return labelled(last)
 
 
+def alert_peak_clearing(spark: SparkSession, base: str) -> DataFrame:
+    """Per patient, peaks over the open readings, whose alert clears once a reading is normal.
+
+    Open are the readings that arrived after the last normal one, and
+    always the latest reading.  Where each patient's open readings begin
+    is stored before it is joined back, so that adaptive execution can
+    split a busy patient.  Null is a patient of its own.
+    """
+    readings = alert_readings(alert_records(spark, base), distinct=False, keep=list(S.ARRIVAL_ORDER))
+    readings = materialize(readings.select(*READING_COLUMNS, order_struct(S.ARRIVAL_ORDER).alias("arrival")))
+    known = F.col("patient_id").isNotNull().alias("known")
+    key = F.coalesce("patient_id", F.lit(0)).alias("patient_key")
+    normal = F.when(alert_label() == NORMAL, F.col("arrival"))
+    marks = materialize(
+        readings.groupBy(known, key).agg(F.max(normal).alias("last_normal"), F.max("arrival").alias("latest"))
+    )
+    is_open = F.col("last_normal").isNull() | (F.col("arrival") > F.col("last_normal"))
+    open_readings = (
+        readings.select("*", known, key)
+        .join(marks, ["known", "patient_key"])
+        .where(is_open | (F.col("arrival") == F.col("latest")))
+    )
+    clearing = peak_alerts(open_readings)
+    peaks = peak_alerts(readings).select(F.col("patient_id").alias("peak_id"), F.col("alert").alias("peak_alert"))
+    cleared = (F.col("alert") == NORMAL) & (F.col("peak_alert") != NORMAL)
+    return clearing.join(peaks, F.col("patient_id").eqNullSafe(F.col("peak_id"))).select(
+        *BOARD_COLUMNS, "peak_alert", cleared.alias("cleared")
+    )
+
+
 def latest_by_patient(spark: SparkSession, base: str) -> DataFrame:
     """Per patient, the whole last-arrived reading, its labels and record position."""
     return latest_readings(alert_records(spark, base)).select(
@@ -280,6 +310,23 @@ PEAK_VS_LATEST_LABELS_SQL = f"""
 SELECT p.patient_id, p.alert AS peak_alert, l.alert AS latest_alert, p.alert <> l.alert AS differs
 FROM ({PEAK_ALERT_BOARD_SQL}) p JOIN ({LATEST_READINGS_SQL}) l ON p.patient_id = l.patient_id"""
 
+ALERT_PEAK_CLEARING_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY patient_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS age
+  FROM ({LABELLED_READINGS_SQL})
+), since AS (
+  SELECT *, min(CASE WHEN alert = 'Normal' THEN age END) OVER (PARTITION BY patient_id) AS normal_age FROM r
+), peaks AS (
+  SELECT patient_id, max(last_updated_ts) AS last_updated_ts, max(temperature) AS temperature,
+         max(systolic_bp) AS systolic_bp, max(diastolic_bp) AS diastolic_bp,
+         max(heart_rate) AS heart_rate, max(oxygen_saturation) AS oxygen_saturation,
+         max(device_battery_level) AS device_battery_level
+  FROM since WHERE age = 1 OR normal_age IS NULL OR age < normal_age GROUP BY patient_id
+), board AS (SELECT *, {ALERT_LABEL_SQL} AS alert, {BATTERY_STATUS_SQL} AS battery_status FROM peaks)
+SELECT b.*, p.alert AS peak_alert, b.alert = 'Normal' AND p.alert <> 'Normal' AS cleared
+FROM board b JOIN ({PEAK_ALERT_BOARD_SQL}) p ON b.patient_id IS NOT DISTINCT FROM p.patient_id"""
+
 ALERT_LABEL_COUNTS_SQL = f"""
 SELECT alert, battery_status, count(*) AS patients
 FROM ({PEAK_ALERT_BOARD_SQL}) GROUP BY alert, battery_status"""
