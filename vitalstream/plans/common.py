@@ -42,19 +42,27 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 def alert_readings(
-    records: DataFrame, *, distinct: bool = True, keep: list[str] | None = None
+    records: DataFrame,
+    *,
+    distinct: bool = True,
+    keep: list[str] | None = None,
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Typed alerts readings with their record position and broker time.
 
     ``distinct`` removes copies of one record after decoding, when the
     rows are narrow.  Aggregates that ignore repeats (max, min, last by
-    arrival) pass ``distinct=False`` and save that shuffle.
+    arrival) pass ``distinct=False`` and save that shuffle.  ``fields``
+    names the reading's columns to go on with: Spark cannot prune the
+    columns that copies are compared by, so name them for a narrow shuffle.
     """
     if keep is None:
         keep = ["topic", "partition", "offset", "timestamp"]
     if distinct and not set(S.RECORD_ID) <= set(keep):
         raise ValueError("removing copies needs the record id columns in keep")
     out = decode_alert_readings(records, keep)
+    if fields is not None:
+        out = out.select(*keep, *fields)
     return distinct_records(out) if distinct else out
 
 
@@ -62,11 +70,18 @@ def labelled_alert_readings(records: DataFrame, *, distinct: bool = True) -> Dat
     return labelled(alert_readings(records, distinct=distinct))
 
 
-def timed_readings(records: DataFrame) -> DataFrame:
-    """Distinct labelled readings with a patient and a reading time."""
-    return labelled_alert_readings(records).where(
+def timed_readings(records: DataFrame, *fields: str) -> DataFrame:
+    """Distinct labelled readings with a patient and a reading time.
+
+    Only the record id and ``fields`` are kept, and shuffled to remove
+    copies; without ``fields``, all columns are.
+    """
+    readings = labelled_alert_readings(records, distinct=False).where(
         F.col("patient_id").isNotNull() & F.col("last_updated").isNotNull()
     )
+    if fields:
+        readings = readings.select(*dict.fromkeys([*S.RECORD_ID, *fields]))
+    return distinct_records(readings)
 
 
 # DuckDB statements of the decoding rules, used as reference SQL for the

@@ -59,7 +59,7 @@ def event_alert_relay(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Readings and distinct patients per UTC hour of reading time and label."""
-    r = timed_readings(alert_records(spark, base))
+    r = timed_readings(alert_records(spark, base), "patient_id", "last_updated", "alert")
     hour = utc_hour_start("last_updated")
     agg = r.groupBy(hour.alias("window_start"), "alert").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -114,7 +114,7 @@ def alert_transitions(spark: SparkSession, base: str) -> DataFrame:
 def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Maximal runs of consecutive readings carrying the same non-normal label."""
     r = materialize(
-        timed_readings(alert_records(spark, base)).select(
+        timed_readings(alert_records(spark, base), "patient_id", *READING_ORDER, "alert").select(
             "patient_id", *READING_ORDER, "alert"
         )
     )
@@ -141,7 +141,10 @@ SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
 def monitoring_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per patient, runs of readings separated by more than 30 minutes of silence."""
-    r = materialize(timed_readings(alert_records(spark, base)))
+    peaks = ["systolic_bp", "diastolic_bp", "heart_rate", "temperature"]
+    r = materialize(
+        timed_readings(alert_records(spark, base), "patient_id", *READING_ORDER, "alert", *peaks)
+    )
     with_runs = runs_by_boundary(
         r, "patient_id", READING_ORDER, ["last_updated"],
         lambda prev, cur: cur("last_updated") - prev["last_updated"] > SESSION_GAP_MICROS,
@@ -152,7 +155,7 @@ def monitoring_sessions(spark: SparkSession, base: str) -> DataFrame:
         F.max("last_updated").alias("last_us"),
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("alert") != NORMAL).alias("alerting"),
-        *[F.max(c).alias(c) for c in ["systolic_bp", "diastolic_bp", "heart_rate", "temperature"]],
+        *[F.max(c).alias(c) for c in peaks],
     )
     return sessions.select(
         "patient_id",
@@ -166,7 +169,7 @@ def monitoring_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def first_alert_times(spark: SparkSession, base: str) -> DataFrame:
     """Per patient and non-normal label, when it was first seen and how often."""
-    r = timed_readings(alert_records(spark, base)).where(F.col("alert") != NORMAL)
+    r = timed_readings(alert_records(spark, base), "patient_id", "last_updated_ts", "alert").where(F.col("alert") != NORMAL)
     return r.groupBy("patient_id", "alert").agg(
         F.min("last_updated_ts").alias("first_at"),
         F.count(F.lit(1)).alias("readings"),
@@ -231,19 +234,22 @@ WINDOW_MICROS = MICROS_PER_HOUR
 
 
 def sliding_alert_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Per patient, readings and alerting readings in 1-hour windows sliding every 15 minutes."""
-    r = timed_readings(alert_records(spark, base))
-    last_start = floor_micros("last_updated", SLIDE_MICROS)
-    steps = WINDOW_MICROS // SLIDE_MICROS
-    starts = F.array(*[last_start - F.lit(k * SLIDE_MICROS) for k in range(steps)])
-    exploded = r.select(
-        "patient_id",
-        F.explode(starts).alias("start_us"),
-        (F.col("alert") != NORMAL).alias("alerting"),
-    )
-    agg = exploded.groupBy("patient_id", "start_us").agg(
+    """Per patient, readings and alerting readings in 1-hour windows sliding every 15 minutes.
+
+    Readings are counted per quarter of an hour first, and each count then
+    goes to the four windows that hold the quarter.
+    """
+    r = timed_readings(alert_records(spark, base), "patient_id", "last_updated", "alert")
+    quarters = r.groupBy("patient_id", floor_micros("last_updated", SLIDE_MICROS).alias("quarter_us")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count_if("alerting").alias("alerting"),
+        F.count_if(F.col("alert") != NORMAL).alias("alerting"),
+    )
+    steps = range(WINDOW_MICROS // SLIDE_MICROS)
+    starts = F.array(*[F.col("quarter_us") - F.lit(k * SLIDE_MICROS) for k in steps])
+    agg = (
+        quarters.select("patient_id", F.explode(starts).alias("start_us"), "readings", "alerting")
+        .groupBy("patient_id", "start_us")
+        .agg(F.sum("readings").alias("readings"), F.sum("alerting").alias("alerting"))
     )
     return agg.select(
         "patient_id",
@@ -306,7 +312,9 @@ def heart_rate_zscore_flags(spark: SparkSession, base: str) -> DataFrame:
     they are joined back on the patient: adaptive execution splits a busy
     patient's partition only if no aggregate stands below the join.
     """
-    r = alert_readings(alert_records(spark, base)).where(
+    r = alert_readings(
+        alert_records(spark, base), fields=["patient_id", "heart_rate"]
+    ).where(
         F.col("patient_id").isNotNull() & F.col("heart_rate").isNotNull()
     ).select("partition", "offset", "patient_id", "heart_rate")
     r = materialize(r)
@@ -322,7 +330,9 @@ def heart_rate_zscore_flags(spark: SparkSession, base: str) -> DataFrame:
 
 def top_patients_by_messages(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The patients with the most alerts records, ties to the lower id."""
-    r = alert_readings(alert_records(spark, base)).where(F.col("patient_id").isNotNull())
+    r = alert_readings(alert_records(spark, base), keep=S.RECORD_ID, fields=["patient_id"]).where(
+        F.col("patient_id").isNotNull()
+    )
     counts = r.groupBy("patient_id").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.desc("messages"), F.asc("patient_id")).limit(n)
     w = Window.orderBy(F.desc("messages"), F.asc("patient_id"))
@@ -331,7 +341,9 @@ def top_patients_by_messages(spark: SparkSession, base: str, n: int = 10) -> Dat
 
 def approx_distinct_patients_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC hour of broker time, exact record count and estimated distinct patients."""
-    r = alert_readings(alert_records(spark, base)).where(F.col("patient_id").isNotNull())
+    r = alert_readings(alert_records(spark, base), fields=["patient_id"]).where(
+        F.col("patient_id").isNotNull()
+    )
     hour = utc_hour_start(ts_to_micros("timestamp"))
     return r.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -341,7 +353,8 @@ def approx_distinct_patients_hourly(spark: SparkSession, base: str) -> DataFrame
 
 def approx_vital_quantiles_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of reading, approximate heart-rate median and 95th and oxygen 5th percentiles."""
-    r = alert_readings(alert_records(spark, base)).where(F.col("last_updated").isNotNull())
+    needed = ["last_updated", "heart_rate", "oxygen_saturation"]
+    r = alert_readings(alert_records(spark, base), keep=S.RECORD_ID, fields=needed).where(F.col("last_updated").isNotNull())
     return r.groupBy(utc_date("last_updated").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("heart_rate", 0.5, 10000).cast("double").alias("hr_p50"),
@@ -364,7 +377,8 @@ def battery_depletion_forecast(spark: SparkSession, base: str) -> DataFrame:
     map-side, so no patient's readings are gathered in one place.  A level
     that doesn't fall never reaches 20.
     """
-    return battery_forecast(alert_readings(alert_records(spark, base)))
+    needed = ["patient_id", "last_updated", "device_battery_level"]
+    return battery_forecast(alert_readings(alert_records(spark, base), keep=S.RECORD_ID, fields=needed))
 
 
 def battery_forecast(readings: DataFrame) -> DataFrame:
