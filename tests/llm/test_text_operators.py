@@ -97,6 +97,10 @@ def test_pieces_agree_with_the_library_and_decode_to_the_text(spark, texts):
 def test_token_files_agree_with_the_tokenizer(spark, texts):
     from tokenizers import Tokenizer
 
+    # Made up for the test: control tokens, letters followed by marks, and a combining accent.
+    odd = ["<|ENDOFTEXT|> A", "a<|endoftext|>b C", "don't!!! it's. A'S ab_c x__", "e\u0301!,\r\nZ\tq 12.5%"]
+    texts = [*texts, *odd]
+
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         content = file.read()
     path = scratch_path(spark, "tokens-test")
