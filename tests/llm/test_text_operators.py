@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -156,6 +157,59 @@ def test_licence_places_labels_and_containment(spark):
     assert (rows[4].n_words, rows[4].n_base) == (0, 0)
 
 
+def example(nodes, rng):
+    """A random text that a parsed pattern matches."""
+    out = ""
+    for kind, value in nodes:
+        match str(kind):
+            case "LITERAL":
+                out += chr(value)
+            case "ANY":
+                out += "x"
+            case "IN":
+                first, what = rng.choice(value)
+                out += {"LITERAL": lambda: chr(what), "RANGE": lambda: chr(rng.randint(*what)), "CATEGORY": lambda: "0"}[str(first)]()
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                low, high, inner = value
+                out += "".join(example(inner, rng) for _ in range(rng.randint(low, min(high, low + 1))))
+            case "SUBPATTERN":
+                out += example(value[-1], rng)
+            case "BRANCH":
+                out += example(rng.choice(value[1]), rng)
+            case "ASSERT" | "ASSERT_NOT":
+                pass
+            case _:
+                raise ValueError(kind)
+    return out
+
+
+def test_every_text_that_a_licence_rule_matches_is_tried():
+    rng = random.Random(9)
+    for rule in license_scan.signature_rules():
+        parsed = re._parser.parse(rule.pattern.pattern.decode())
+        for text in {example(parsed, rng) for _ in range(200)}:
+            if rule.pattern.search(f" {text} ".encode()):
+                assert not rule.keywords.isdisjoint(text.encode().split()), (rule.label, text)
+        assert rule.pattern.search(f" {text} ".encode()), (rule.label, text)
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("licensed under the FreeBSD license", "bsd-2-clause"),
+        ("licensed under the General Public License version 2", "gpl-2"),
+        ("released under the Common Development and Distribution License", "cddl-1"),
+        ("the zero clause BSD license", "0bsd"),
+        ("subject to the Open Software License 3.0", "osl-3"),
+        ("licensed under the Open Font License", "ofl-1.1"),
+        ("distributed under GPLv1", "gpl-1"),
+    ],
+)
+def test_licence_wordings(text, label):
+    scanner = license_scan.Scanner(license_scan.signature_rules())
+    assert {d.label for d in scanner.scan(license_scan.text_words(text.encode()))} == {label}
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = [r for r in quality_ranking.quality_scores(spark, sf001).collect() if r.held_out and r.doc_id in labels]

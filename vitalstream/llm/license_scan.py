@@ -24,27 +24,28 @@ BASE_PHRASES = {
     "cc by nc": ("cc-by-nc", "nc"),
 }
 
-# label: (keyword, name as a pattern over words, SPDX identifier as words)
+# label: (keywords, name as a pattern over words, SPDX identifier as words).  Whatever
+# the name matches holds one of the keywords as a whole word.
 LICENSES = {
     "mit": ("mit", r"mit", "mit"),
     "apache-1.1": ("apache", r"apache(?: software)?(?: license)?(?: version)? 1 1", "apache 1 1"),
-    "apache-2": ("apache", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?", "apache 2 0"),
-    "bsd-2-clause": ("bsd", r"(?:2|two) clause bsd|bsd 2(?: clause)?|simplified bsd|freebsd", "bsd 2 clause"),
+    "apache-2": ("apache apache2", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?", "apache 2 0"),
+    "bsd-2-clause": ("bsd freebsd", r"(?:2|two) clause bsd|bsd 2(?: clause)?|simplified bsd|freebsd", "bsd 2 clause"),
     "bsd-3-clause": ("bsd", r"(?:3|three) clause bsd|bsd 3(?: clause)?|(?:new|revised|modified) bsd", "bsd 3 clause"),
     "bsd-4-clause": ("bsd", r"(?:4|four) clause bsd|bsd 4(?: clause)?|original bsd", "bsd 4 clause"),
-    "0bsd": ("0bsd", r"0bsd|zero clause bsd", "0bsd"),
-    "gpl-1": ("gpl gnu", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?|gplv1", "gpl 1 0"),
-    "gpl-2": ("gpl gplv2 gnu", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?|gplv2", "gpl 2 0"),
-    "gpl-3": ("gpl gplv3 gnu", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?|gplv3", "gpl 3 0"),
-    "lgpl-2.1": ("lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2 1", "lgpl 2 1"),
-    "lgpl-3": ("lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?", "lgpl 3 0"),
-    "agpl-3": ("agpl affero", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?", "agpl 3 0"),
-    "gfdl": ("gfdl gnu", r"(?:gnu )?free documentation license|gfdl", "gfdl 1 3"),
+    "0bsd": ("0bsd zero", r"0bsd|zero clause bsd", "0bsd"),
+    "gpl-1": ("gpl gpl1 gplv1 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?|gplv1", "gpl 1 0"),
+    "gpl-2": ("gpl gpl2 gplv2 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?|gplv2", "gpl 2 0"),
+    "gpl-3": ("gpl gpl3 gplv3 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?|gplv3", "gpl 3 0"),
+    "lgpl-2.1": ("lgpl lgpl2 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2 1", "lgpl 2 1"),
+    "lgpl-3": ("lgpl lgpl3 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?", "lgpl 3 0"),
+    "agpl-3": ("agpl agpl3 affero", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?", "agpl 3 0"),
+    "gfdl": ("gfdl documentation", r"(?:gnu )?free documentation license|gfdl", "gfdl 1 3"),
     "mpl-1.1": ("mozilla mpl", r"mozilla public license(?: version| v)? ?1 1|mpl 1 1", "mpl 1 1"),
     "mpl-2": ("mozilla mpl", r"mozilla public license(?: version| v)? ?2(?: 0)?|mpl 2(?: 0)?", "mpl 2 0"),
     "epl-1": ("eclipse epl", r"eclipse public license(?: version| v)? ?1(?: 0)?|epl 1(?: 0)?", "epl 1 0"),
     "epl-2": ("eclipse epl", r"eclipse public license(?: version| v)? ?2(?: 0)?|epl 2(?: 0)?", "epl 2 0"),
-    "cddl-1": ("cddl", r"common development and distribution license|cddl(?: 1(?: 0)?)?", "cddl 1 0"),
+    "cddl-1": ("cddl distribution", r"common development and distribution license|cddl(?: 1(?: 0)?)?", "cddl 1 0"),
     "cpl-1": ("common", r"common public license(?: version)?(?: 1 0)?", "cpl 1 0"),
     "ms-pl": ("microsoft", r"microsoft public license", "ms pl"),
     "ms-rl": ("microsoft", r"microsoft reciprocal license", "ms rl"),
@@ -65,12 +66,12 @@ LICENSES = {
     "x11": ("x11", r"x11", "x11"),
     "ncsa": ("ncsa", r"(?:university of illinois )?ncsa(?: open source)?", "ncsa"),
     "afl-3": ("academic afl", r"academic free license(?: version| v)? ?3(?: 0)?", "afl 3 0"),
-    "osl-3": ("osl", r"open software license(?: version| v)? ?3(?: 0)?|osl 3(?: 0)?", "osl 3 0"),
+    "osl-3": ("osl open", r"open software license(?: version| v)? ?3(?: 0)?|osl 3(?: 0)?", "osl 3 0"),
     "eupl-1.2": ("eupl european", r"european union public license(?: version)?(?: 1 2)?|eupl", "eupl 1 2"),
-    "ofl-1.1": ("ofl sil", r"(?:sil )?open font license(?: version)?(?: 1 1)?|ofl", "ofl 1 1"),
+    "ofl-1.1": ("ofl open", r"(?:sil )?open font license(?: version)?(?: 1 1)?|ofl", "ofl 1 1"),
     "odbl-1": ("odbl database", r"open database license|odbl", "odbl 1 0"),
     "odc-by-1": ("odc data", r"open data commons attribution license|odc by", "odc by 1 0"),
-    "pddl-1": ("pddl public", r"public domain dedication and license|pddl", "pddl 1 0"),
+    "pddl-1": ("pddl dedication", r"public domain dedication and license|pddl", "pddl 1 0"),
     "cc0": ("cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?", "cc0 1 0"),
     "cc-by": ("cc creative", r"(?:cc by|creative commons attribution)(?: [1-4] \d)?", "cc by 4 0"),
     "cc-by-sa": ("cc creative", r"(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] \d)?", "cc by sa 4 0"),
@@ -109,8 +110,8 @@ NOTICES = (
     ("bsd-3-clause", "neither", r"neither the name of .{1,80}? nor the names of its contributors may be used"),
     ("bsd-2-clause", "redistributions", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software"),
-    ("gpl-3", "gnu", r"free software foundation either version 3 of the license"),
-    ("gpl-2", "gnu", r"free software foundation either version 2 of the license"),
+    ("gpl-3", "foundation", r"free software foundation either version 3 of the license"),
+    ("gpl-2", "foundation", r"free software foundation either version 2 of the license"),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("zlib", "origin", r"the origin of this software must not be misrepresented"),
     ("mpl-2", "mozilla", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
