@@ -270,3 +270,20 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     assert sorted(r.doc_id for r in kept) == list(range(20))
     by_id = {r.doc_id: r.decoded_sha256 for r in kept}
     assert by_id[5] == hashlib.sha256(good[5].encode()).hexdigest()
+
+
+def test_pipeline_keeps_one_row_of_repeated_ones_and_rows_without_id(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(7)
+    a, b, c, d, passage = (sentence(rng, 80) for _ in range(5))
+    # Made up: repeated rows, missing ids, and an id that two different texts share.
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, passage), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(0, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for number, stage in enumerate(
+        [corpus_pipeline.keep_one_of_similar, corpus_pipeline.remove_shared_passages, corpus_pipeline.drop_benchmark_leaks]
+    ):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    kept = collections.Counter((r.doc_id, r.text) for r in docs.collect())
+    assert kept == {(1, a): 1, (None, b): 1, (2, c): 1, (3, d): 1, (None, ""): 2}
