@@ -193,6 +193,12 @@ def test_every_text_that_a_licence_rule_matches_is_tried():
         assert rule.pattern.search(f" {text} ".encode()), (rule.label, text)
 
 
+HEADER = (
+    "This program is distributed under the terms of the {0} as published by the Free Software Foundation, either "
+    "version 3 of the License, or (at your option) any later version. You should have received a copy of the {0}."
+)
+
+
 @pytest.mark.parametrize(
     ("text", "label"),
     [
@@ -203,6 +209,15 @@ def test_every_text_that_a_licence_rule_matches_is_tried():
         ("subject to the Open Software License 3.0", "osl-3"),
         ("licensed under the Open Font License", "ofl-1.1"),
         ("distributed under GPLv1", "gpl-1"),
+        ("distributed under the BSD license", "bsd"),
+        ("distributed under the 3-clause BSD license", "bsd-3-clause"),
+        ("licensed under the GPL", "gpl"),
+        ("licensed under the GPL version 2", "gpl-2"),
+        ("licensed under the LGPL", "lgpl"),
+        ("released under the terms of the GNU Affero General Public License.", "agpl"),
+        (HEADER.format("GNU General Public License"), "gpl-3"),
+        (HEADER.format("GNU Lesser General Public License"), "lgpl-3"),
+        (HEADER.format("GNU Affero General Public License"), "agpl-3"),
     ],
 )
 def test_licence_wordings(text, label):

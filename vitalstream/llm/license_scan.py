@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalstream.llm.license_texts import LICENSE_TEXTS
 from vitalstream.llm.texts import map_texts
 from vitalstream.sources.tables import read_table
 
@@ -102,6 +103,16 @@ STATEMENTS = (
     (50, r"licen[sc]e (?:is )?(?:the )?(?:{name})"),
 )
 
+# Statements that name no version, as label: (keywords, name).  What the headers of
+# the GNU licences say after the name gives the version, so they don't count here.
+_NO_HEADER = r"(?! as published by the free software foundation (?:inc )?(?:either )?version)"
+UNVERSIONED = {
+    "bsd": ("bsd", r"bsd(?: style)?"),
+    "gpl": ("gpl general", rf"(?:gnu )?(?:gpl|general public license){_NO_HEADER}"),
+    "lgpl": ("lgpl lesser", rf"(?:gnu )?(?:lgpl|lesser general public license){_NO_HEADER}"),
+    "agpl": ("agpl affero", rf"(?:gnu )?(?:agpl|affero general public license){_NO_HEADER}"),
+}
+
 # Sentences of the licences' own notices: label, keyword, pattern.
 NOTICES = (
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -138,7 +149,13 @@ def _rule(label: str, priority: int, keywords: str, pattern: str) -> Rule:
 def signature_rules() -> list[Rule]:
     """All rules, those of highest priority first."""
     rules = [_rule(label, 100, keyword, phrase) for phrase, (label, keyword) in BASE_PHRASES.items()]
-    rules += [_rule(label, 90, keyword, pattern) for label, keyword, pattern in NOTICES]
+    rules += [_rule(label, 90, keywords, pattern) for label, keywords, pattern in (*NOTICES, *LICENSE_TEXTS)]
+    rules += [
+        _rule(label, priority, keywords, statement.format(name=name))
+        for label, (keywords, name) in UNVERSIONED.items()
+        for priority, statement in STATEMENTS
+        if "spdx" not in statement
+    ]
     rules += [
         _rule(label, priority, keywords if "spdx" not in statement else "spdx", statement.format(name=name, spdx=spdx))
         for label, (keywords, name, spdx) in LICENSES.items()
