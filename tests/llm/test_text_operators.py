@@ -128,6 +128,14 @@ def test_edited_passages_are_found_and_others_are_not(spark, texts):
     assert found == {(0, 0), (1, 1)}
 
 
+def test_short_passages_are_found_verbatim_at_word_borders(spark):
+    docs = ["So: what is\tAIR? Well", "somewhat is air?", "what is ait?", "请问水的沸点是多少？谢谢", "a cat", "concat", None, ""]
+    items = [(0, "What is air?"), (1, "水的沸点是多少"), (2, "cat\n"), (3, " "), (4, ""), (5, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_passages(frame(spark, docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits, r.start, r.end) for r in found} == {(0, 0, 0, 4, 16), (3, 1, 0, 6, 27), (4, 2, 0, 2, 5)}
+
+
 def test_banded_distance_is_the_edit_distance_to_the_best_stretch():
     rng = random.Random(2)
     for _ in range(60):

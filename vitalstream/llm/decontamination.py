@@ -137,6 +137,46 @@ class PassageIndex:
         return [(self.ids[i], *found) for i, found in sorted(best.items())]
 
 
+def cuts_word(text: bytes, at: int) -> bool:
+    """Whether a word goes on across a place; scripts without spaces between words have a border everywhere."""
+    before = text[max(0, at - 4) : at].decode(errors="ignore")[-1:]
+    after = text[at : at + 4].decode(errors="ignore")[:1]
+    return all(c.isalnum() and c < "\u0e00" for c in (before, after))
+
+
+class ShortPassages:
+    """Passages too short for edits, by their first characters."""
+
+    def __init__(self, ids: list, passages: list[bytes]):
+        self.ids: dict[bytes, list] = {}
+        for item, passage in zip(ids, passages, strict=True):
+            if passage := fold(passage).strip():
+                self.ids.setdefault(passage, []).append(item)
+        self.lengths: dict[bytes, set[int]] = {}
+        for passage in self.ids:
+            self.lengths.setdefault(passage[:Q], set()).add(len(passage))
+        self.starts = {
+            n: np.array([int.from_bytes(x, "little") for x in self.lengths if len(x) == n], np.uint64)
+            for n in {len(x) for x in self.lengths}
+        }
+
+    def find(self, text: bytes) -> list[tuple]:
+        """Passages that stand in the text as they are, at word borders: (item id, 0, start, end) of the first place."""
+        if not self.ids:
+            return []
+        text = fold(text)
+        grams = qgrams(text + bytes(Q - 1))
+        found: dict[bytes, int] = {}
+        for n, starts in self.starts.items():
+            for at in np.flatnonzero(np.isin(grams & np.uint64((1 << 8 * n) - 1), starts)).tolist():
+                for length in self.lengths.get(text[at : at + n], ()):
+                    passage = text[at : at + length]
+                    if passage in self.ids and passage not in found:
+                        if not cuts_word(text, at) and not cuts_word(text, at + len(passage)):
+                            found[passage] = at
+        return [(item, 0, at, at + len(passage)) for passage, at in found.items() for item in self.ids[passage]]
+
+
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, *, max_edits: float = 0.1, min_chars: int = 32
 ) -> DataFrame:
@@ -147,11 +187,12 @@ def find_passages(
     ``max_edits`` of its length.  Case and the kind of white space don't
     matter.  One row per document and passage; start and end give the
     stretch in UTF-8 bytes, start as if its length were the passage's.
-    Passages under ``min_chars`` characters, null ones included, say too
-    little to identify a benchmark and are left out; null and empty
-    documents hold none.
+    Passages under ``min_chars`` characters count only without edits and
+    at word borders, white space around them aside.  Null and blank
+    passages are in no document; null and empty documents hold none.
     """
-    items = benchmark.where(F.length("text") >= max(min_chars, Q)).select("item_id", F.col("text").cast("binary").alias("text"))
+    is_short = (F.length("text") < max(min_chars, Q)).alias("is_short")
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", F.col("text").cast("binary").alias("text"), is_short)
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, math.ceil(total / INDEX_CHARS))
     id_type = benchmark.schema["item_id"].dataType.simpleString()
@@ -159,19 +200,26 @@ def find_passages(
     for i in range(passes):
         # A bounded part of the benchmark: it goes to the tasks with their code.
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).orderBy("item_id", "text").collect()
-        part = _find_in(docs, [r.item_id for r in rows], [bytes(r.text) for r in rows], max_edits, id_type)
+        long, short = (
+            ([r.item_id for r in rows if r.is_short == kind], [bytes(r.text) for r in rows if r.is_short == kind])
+            for kind in (False, True)
+        )
+        part = _find_in(docs, long, short, max_edits, id_type)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _find_in(docs: DataFrame, ids: list, passages: list[bytes], max_edits: float, id_type: str) -> DataFrame:
-    index: list[PassageIndex] = []
+def _find_in(
+    docs: DataFrame, long: tuple[list, list[bytes]], short: tuple[list, list[bytes]], max_edits: float, id_type: str
+) -> DataFrame:
+    """Passages in documents; ``long`` and ``short`` ones each as ids and texts."""
+    indexes: list[PassageIndex | ShortPassages] = []
 
     def columns(texts: list[bytes]) -> list:
-        if not index:  # built once per task
-            index.append(PassageIndex(ids, passages, max_edits))
+        if not indexes:  # built once per task
+            indexes.extend([PassageIndex(*long, max_edits), ShortPassages(*short)])
         names = ("item_id", "edits", "start", "end")
-        return [[[dict(zip(names, hit, strict=True)) for hit in index[0].find(text)] for text in texts]]
+        return [[[dict(zip(names, hit, strict=True)) for index in indexes for hit in index.find(text)] for text in texts]]
 
     hits = map_texts(docs, columns, f"hits array<struct<item_id: {id_type}, edits: int, start: int, end: int>>")
     return hits.where(F.size("hits") > 0).select("doc_id", F.inline("hits"))
