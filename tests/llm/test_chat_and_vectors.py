@@ -64,3 +64,9 @@ def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (20, None), (1, [1.0, None]), (2, [float("nan"), 1.0]), (3, [1.0, float("inf")]), (4, [0.5, 0.5])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert [r.vec_id for r in frame.where(nearest_vectors.usable(F.col("embedding"))).collect()] == [0, 4]
+
+
+def test_scores_beyond_double_precision_are_told_apart():
+    candidates = np.array([[2**61], [2**61 + 1], [1]])
+    found = nearest_vectors.best_in_block(np.array([9]), np.array([[1]]), np.array([1, 2, 3]), candidates, 1)
+    assert [x.tolist() for x in found] == [[9], [2], [2**61 + 1]]

@@ -61,7 +61,7 @@ def best_in_block(
             keys[own] = _LOWEST
             best = np.argpartition(keys, n - k, axis=1)[:, n - k :] if n > k else np.tile(np.arange(n), (len(some), 1))
         else:
-            best = np.array([np.lexsort((ids, -row.astype(float), same))[:k] for row, same in zip(scores, own, strict=True)])
+            best = np.array([np.lexsort((ids, -row, same))[:k] for row, same in zip(scores, own, strict=True)])
         rows = np.arange(len(some))[:, None]
         valid = ~own[rows, best]
         out.append((np.broadcast_to(some[:, None], best.shape)[valid], ids[best][valid], scores[rows, best][valid]))
