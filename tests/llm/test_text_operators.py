@@ -146,7 +146,8 @@ def test_banded_distance_is_the_edit_distance_to_the_best_stretch():
             row += [0] * len(b)
             for j, y in enumerate(b, 1):
                 row[j] = min(before[j - 1] + (x != y), before[j] + 1, row[j - 1] + 1)
-        assert decontamination.banded_distance(a.encode(), b.encode(), -len(a), len(b))[0] == min(row)
+        whole = decontamination.banded_distances(a.encode(), b.encode(), np.array([-len(a)]), len(a) + len(b) + 1, len(a))
+        assert whole[0][0] == min(row)
 
 
 def test_licence_places_labels_and_containment(spark):

@@ -30,7 +30,7 @@ from vitalstream.llm.repeated_windows import cut_words, joined_words
 # Periods below twice this many words share the finest tiles.
 FINEST = 8
 # Characters of text that a task looks at together; a longer text is looked at alone.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -117,22 +117,22 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 35, text_col: str
     judged on the input.  Words are separated by ASCII white space and
     compared unchanged.
 
-    Returns one row per row of ``docs``: row, a struct of its columns as
-    they were; n_words; removed, the intervals of words removed, as
+    Returns one row per row of ``docs``: row, a struct of its other columns
+    as they were; n_words; removed, the intervals of words removed, as
     structs of first and end; kept_text, what remains.  Null and empty
     texts have no words, and their kept text is as it was.
     """
     size = docs.agg(F.coalesce(F.sum(F.length(text_col)), F.lit(0)).alias("chars")).first().chars
     n_shards = max(1, math.ceil(size / SHARD_CHARS))
     n_buckets = max(1, math.ceil(size / 6 / BUCKET_HASHES))
-    # Rows that agree in everything would meet in one shard, but ids tell documents apart.
-    others = [c for c in docs.columns if c != text_col]
-    key = F.xxhash64(*(docs[c] for c in others)) if others else F.xxhash64(text_col)
+    others = [docs[c] for c in docs.columns if c != text_col]
+    # Only rows that agree in everything are sure to meet in one shard.
+    key = F.xxhash64(*others, docs[text_col])
     shards = docs.select(
         F.pmod(key, F.lit(n_shards)).cast("int").alias("shard"),
         key.alias("key"),
-        F.struct(*(docs[c] for c in docs.columns)).alias("row"),
-        F.col(text_col).cast("binary").alias("text"),
+        (F.struct(*others) if others else F.struct(F.lit(None).alias("none"))).alias("row"),
+        docs[text_col].cast("binary").alias("text"),
     )
     kept_fields = T.StructType(
         [

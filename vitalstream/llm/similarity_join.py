@@ -34,7 +34,7 @@ DEPTH, BRANCHES = 2, 2
 # Buckets of up to so many texts are compared by brute force at once.
 SMALL_BUCKET = 1000
 # Texts and n-grams that one side of a comparison holds at most, on average.
-TILE_TEXTS, TILE_GRAMS = 1500, 1_500_000
+TILE_TEXTS, TILE_GRAMS = 1000, 600_000
 
 _ODD = [int(x) | 1 for x in np.random.default_rng(5).integers(1 << 62, 1 << 63, 512)]
 
@@ -82,9 +82,11 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which two sets have a Jaccard similarity of at least ``threshold``."""
-    common = shared_counts(sets).astype(np.float64)
+    common = shared_counts(sets)
     sizes = np.array([len(s) for s in sets], np.float64)
-    similar = common / np.maximum(1, sizes[:, None] + sizes - common) >= threshold
+    similar = np.empty(common.shape, bool)
+    for i, row in enumerate(common):
+        similar[i] = row / np.maximum(1, sizes[i] + sizes - row) >= threshold
     np.fill_diagonal(similar, False)
     return similar
 
@@ -190,10 +192,11 @@ def _links(docs: DataFrame, texts: DataFrame, buckets: DataFrame, words: int, th
     )
     n_bins = max(1, math.ceil((work.first()[0] or 0) / TILE_GRAMS))
     # Only texts that share a bucket are fetched.  A large bucket is cut into tiles, and each two tiles meet.
+    # Rows that are repeated as they are share a key, and one of their texts is enough.
     rows = (
         texts.select("text_id", "key", "copies")
         .join(placed, "text_id")
-        .join(docs.select("key", "text"), "key")
+        .join(docs.groupBy("key").agg(F.first("text").alias("text")), "key")
         .select("text_id", "copies", "buckets", "text", F.explode("places").alias("place"))
         .withColumn("tiles", tiles)
         .withColumn("tile", F.pmod(F.xxhash64("text_id"), F.col("tiles")).cast("int"))
@@ -207,8 +210,11 @@ def _links(docs: DataFrame, texts: DataFrame, buckets: DataFrame, words: int, th
             F.col("place.bucket").alias("bucket"),
             F.least("tile", "other").alias("low"),
             F.greatest("tile", "other").alias("high"),
+            "tiles",
         )
-        .withColumn("bin", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(n_bins)))
+        # Full tiles are handled on their own, small buckets together.
+        .withColumn("bin", F.xxhash64("bucket", "low", "high"))
+        .withColumn("bin", F.when(F.col("tiles") > 1, F.col("bin")).otherwise(F.pmod("bin", F.lit(n_bins))))
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -221,11 +227,10 @@ def _links(docs: DataFrame, texts: DataFrame, buckets: DataFrame, words: int, th
         cuts = np.flatnonzero((place[:, 1:] != place[:, :-1]).any(0)) + 1
         out: tuple[list, list, list] = ([], [], [])
         for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-            # Repeated rows of a document bring its text more than once.
-            rows = [i for i in range(a, b) if i == a or ids[i] != ids[i - 1]]
-            if len(rows) < 2:
+            if b - a < 2:
                 continue
-            part = table.take(rows)
+            rows = np.arange(a, b)
+            part = table.slice(a, b - a)
             similar = similar_sets([word_ngrams(t, words) for t in part["text"].to_pylist()], threshold)
             if low[a] != high[a]:
                 similar &= tile[rows][:, None] != tile[rows]
