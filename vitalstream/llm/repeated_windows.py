@@ -28,8 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from vitalstream.sources.tables import read_table
 
 # Characters of text in a shard, and hashes in a bucket, on average.
-SHARD_CHARS = 12_000_000
-BUCKET_HASHES = 1_500_000
+SHARD_CHARS = 6_000_000
+BUCKET_HASHES = 1_000_000
 
 # Bases of the two hashes of a window: one is compared, the other chooses the
 # bucket, so that windows only count as equal if both are.
@@ -67,13 +67,15 @@ class Shard:
     """The windows of some texts: distinct hashes in bucket order, and each window's place among them."""
 
     def __init__(self, texts: list[bytes], window: int, n_buckets: int):
-        split = [text.split() for text in texts]
-        hashes = WindowHashes(window, max(map(len, split), default=0))
-        pairs = [hashes(words) for words in split]
+        # Half as many words as characters at most.  The words themselves take much memory, so one text has them at a time.
+        hashes = WindowHashes(window, max(map(len, texts), default=0) // 2 + 1)
+        pairs = [hashes(text.split()) for text in texts]
         self.windows = [len(a) for a, _ in pairs]
         first = np.concatenate([a for a, _ in pairs]) if pairs else np.empty(0, np.uint64)
         second = np.concatenate([b for _, b in pairs]) if pairs else np.empty(0, np.uint64)
+        del pairs
         buckets = ((second >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.uint32)
+        del second
         order = np.lexsort((first, buckets))
         first, buckets = first[order], buckets[order]
         new = np.ones(len(order), bool)
