@@ -212,3 +212,66 @@ def runs_by_boundary(
         "_prev_local", "_start_local", "_run_local", "_prev_last", "_first_start",
         "_first_order", "_carried", _B,
     )
+
+
+def running_sum(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over each row of its key and all rows before it by ``order``."""
+    keys = _keys(key)
+    up_to_now = (
+        Window.partitionBy(*keys, _B)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = _bucketed(df, order[0], bucket_micros).withColumn("_sum_local", F.sum(value).over(up_to_now))
+    summary = local.groupBy(*keys, _B).agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, _B, F.sum("_total").over(earlier).alias("_carried"))
+    zero = F.lit(0)
+    total = F.coalesce("_sum_local", zero) + F.coalesce("_carried", zero)
+    return local.join(carried, [*keys, _B], "left").withColumn(out, total).drop("_sum_local", "_carried", _B)
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    ties: Sequence[str],
+    cols: Sequence[str],
+    out: str,
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Adds to ``left`` the newest row of ``right`` at or before each row's time.
+
+    ``out`` is a struct of the ``right`` columns ``cols``; among ``right``
+    rows of one key and time the highest by ``ties`` counts.  It is null
+    where no such row exists, and where key or time are null.  Times are
+    epoch microseconds, or null.  Both tables are laid over one another and
+    scanned in time buckets, so a busy key is shared among tasks.
+    """
+    matches = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(key).alias("_key"),
+        F.col(right_time).alias("_time"),
+        F.lit(0).alias("_side"),
+        F.struct(*ties).alias("_tie"),
+        F.struct(*cols).alias("_match"),
+        F.lit(None).cast(left.select(F.struct("*")).schema[0].dataType).alias("_row"),
+    )
+    rows = left.select(
+        F.col(key).alias("_key"),
+        F.col(left_time).alias("_time"),
+        F.lit(1).alias("_side"),
+        F.lit(None).cast(matches.schema["_tie"].dataType).alias("_tie"),
+        F.lit(None).cast(matches.schema["_match"].dataType).alias("_match"),
+        F.struct(*left.columns).alias("_row"),
+    )
+    filled = fill_forward(matches.union(rows), "_key", ["_time", "_side", "_tie"], "_match", "_found", bucket_micros)
+    return filled.where("_side = 1").select("_row.*", F.col("_found").alias(out))

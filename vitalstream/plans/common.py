@@ -106,7 +106,7 @@ def _sql_float(obj: str, name: str) -> str:
 
 def _sql_text(obj: str, name: str) -> str:
     return (
-        f"CASE WHEN json_type({obj}, '$.{name}') NOT IN ('NULL') "
+        f"CASE WHEN json_type({obj}, '$.{name}') = 'VARCHAR' "
         f"THEN json_extract_string({obj}, '$.{name}') END"
     )
 

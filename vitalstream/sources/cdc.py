@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalstream import schemas as S
-from vitalstream.functions.json_types import is_json_object, parse_one
+from vitalstream.functions.json_types import is_json_object, parse_one, type_name
 from vitalstream.functions.time import micros_to_ts
 
 _ENV = "_env"
@@ -49,6 +49,20 @@ def parse_envelope(text: Column, row: T.StructType, before_key: str | None = Non
     return parse_one(text, S.envelope(row, before_key=before_key))
 
 
+def strict_text(row: T.StructType) -> T.StructType:
+    """The schema with text fields as VARIANT, which keeps a number apart from a text."""
+    return T.StructType(
+        [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in row.fields]
+    )
+
+
+def typed_field(parsed: Column, field: T.StructField) -> Column:
+    """A field of a row parsed with :func:`strict_text`; null where a text field holds no JSON string."""
+    if not isinstance(field.dataType, T.StringType):
+        return parsed
+    return F.when(type_name(parsed) == "STRING", F.variant_get(parsed, "$", "string"))
+
+
 def parse_flat(text: Column, schema: T.StructType = S.VITALS_FLAT) -> Column:
     """A flat record parsed against ``schema``, top-level names only."""
     return parse_one(text, schema)
@@ -61,14 +75,14 @@ def after_image(df: DataFrame, row: T.StructType, keep: list[str] | None = None)
     an all-null row.  ``keep`` lists record columns to carry along.
     """
     keep = list(keep or [])
-    env = parse_envelope(F.col("value").cast("string"), row)
+    env = parse_envelope(F.col("value").cast("string"), strict_text(row))
     staged = df.select(*keep, env.alias(_ENV))
     return project_once(
         staged,
         keep,
         [
             F.col(f"{_ENV}.op").alias("op"),
-            *[F.col(f"{_ENV}.after.{f.name}").alias(f.name) for f in row.fields],
+            *[typed_field(F.col(f"{_ENV}.after.{f.name}"), f).alias(f.name) for f in row.fields],
         ],
     )
 
@@ -101,14 +115,14 @@ def decode_with_raw_after(
     keys = F.size(parse_one(text, "struct<after: map<string, string>>")["after"])
     cols = [
         *keep,
-        parse_envelope(text, row, before_key).alias(_ENV),
+        parse_envelope(text, strict_text(row), before_key).alias(_ENV),
         F.when(keys >= 0, keys).alias("after_keys"),
     ]
     if with_parsed:
         cols.append(is_json_object(text).alias("parsed"))
     first = row.fields[0]
     if message_key:
-        key_schema = T.StructType([T.StructField(first.name, first.dataType)])
+        key_schema = strict_text(T.StructType([first]))
         key_json = parse_one(F.col("key").cast("string"), key_schema)
         cols.append(key_json[first.name].alias(f"key_{first.name}"))
     staged = records.select(*cols)
@@ -116,12 +130,12 @@ def decode_with_raw_after(
         *([F.col("parsed").alias("parsed")] if with_parsed else []),
         F.col("after_keys").alias("after_keys"),
         F.col(f"{_ENV}.op").alias("op"),
-        *[F.col(f"{_ENV}.after.{f.name}").alias(f.name) for f in row.fields],
+        *[typed_field(F.col(f"{_ENV}.after.{f.name}"), f).alias(f.name) for f in row.fields],
     ]
     if before_key is not None:
-        out.append(F.col(f"{_ENV}.before.{before_key}").alias(f"before_{before_key}"))
+        out.append(typed_field(F.col(f"{_ENV}.before.{before_key}"), row[before_key]).alias(f"before_{before_key}"))
     if message_key:
-        out.append(F.col(f"key_{first.name}").alias(f"key_{first.name}"))
+        out.append(typed_field(F.col(f"key_{first.name}"), first).alias(f"key_{first.name}"))
     return project_once(staged, keep, out)
 
 
