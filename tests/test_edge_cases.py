@@ -12,7 +12,6 @@ from vitalstream import session
 from vitalstream.functions.json_types import is_json_object
 from vitalstream.plans.readings import FORECAST_ORIGIN_MICROS, battery_forecast
 from vitalstream.sinks import http
-from vitalstream.sinks.store import KeyedStore
 from vitalstream.sources.cdc import after_present, decode_alert_readings, decode_with_raw_after
 from vitalstream.schemas import ALERT_ROW
 
@@ -56,20 +55,6 @@ def test_text_that_holds_json_is_no_row_image(spark):
     assert [r.patient_id for r in after_present(decode_with_raw_after(frame, ALERT_ROW)).collect()] == [2]
 
 
-def test_store_keeps_its_bucket_count_and_tells_writers_apart(spark, tmp_path):
-    path = str(tmp_path / "store")
-    first = spark.createDataFrame([(i, "a") for i in range(20)], "k int, v string")
-    assert KeyedStore(spark, path, "k", buckets=3).apply(first, 0, writer="one")
-    reopened = KeyedStore(spark, path, "k")
-    assert reopened.buckets == 3
-    second = spark.createDataFrame([(i, "b") for i in range(20)], "k int, v string")
-    assert not reopened.apply(second, 0, writer="one")
-    assert reopened.apply(second, 0, writer="two")
-    assert sorted(map(tuple, reopened.read().collect())) == [(i, "b") for i in range(20)]
-    with pytest.raises(ValueError, match="3 buckets"):
-        KeyedStore(spark, path, "k", buckets=5).apply(second, 1, writer="two")
-
-
 def test_an_answer_of_500_is_posted_once(monkeypatch):
     seen = []
 

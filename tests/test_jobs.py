@@ -23,7 +23,6 @@ from vitalstream.plans import boards, readings, sensors, tables, vitals
 from vitalstream.plans.common import ALERT_READINGS_SQL
 from vitalstream.sinks.http import send_payloads
 from vitalstream.sinks.jdbc import append_batch, read_table_jdbc
-from vitalstream.sinks.store import KeyedStore
 from vitalstream.sources.cdc import after_image
 
 
@@ -219,20 +218,6 @@ def test_jdbc_append_is_exactly_once_per_batch(spark):
     assert sorted((r.id, r.name) for r in back) == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
 
 
-def test_store_upserts_never_lose_keys_and_applies_deletes(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path / "s"), "k")
-    a = spark.createDataFrame([(1, "x"), (None, "n"), (2, "y")], "k int, v string")
-    b = spark.createDataFrame([(2, "z"), (None, "m")], "k int, v string")
-    assert store.apply(a, 0)
-    assert store.apply(b, 1)
-    assert sorted(map(tuple, store.read().collect()), key=repr) == sorted(
-        [(1, "x"), (None, "m"), (2, "z")], key=repr
-    )
-    deletes = spark.createDataFrame([(1,)], "k int")
-    assert store.apply(spark.createDataFrame([], "k int, v string"), 2, deletes=deletes)
-    assert sorted(map(tuple, store.read().collect()), key=repr) == sorted([(None, "m"), (2, "z")], key=repr)
-
-
 def test_http_delivery_retries_then_counts_failures():
     calls = []
 

@@ -12,7 +12,7 @@ from tests.test_streaming import FolderTransport, _publish, _split
 from vitalstream.operators.classify import load_model, predict_health, save_model, train_health_model
 from vitalstream.operators.ordering import sort_by_key
 from vitalstream.plans import boards, changes, tables
-from vitalstream.sinks.store import KeyedStore
+from vitalstream.sinks.snapshots import read_snapshot
 from vitalstream.sources.cdc import decode_value
 from vitalstream.streaming import jobs
 
@@ -102,13 +102,13 @@ def test_latest_readings_store_gives_the_latest_ten_board(spark, tmp_path, sf000
     live.mkdir()
     for path in _split(os.path.join(sf0001, "alert_messages.parquet"), str(live), 3):
         _publish(path, str(live))
-    store = KeyedStore(spark, str(tmp_path / "latest"), "patient_id", buckets=4)
+    store = str(tmp_path / "latest")
     q = jobs.start_latest_readings_store(
         jobs.record_file_stream(spark, str(live), max_files_per_trigger=1), store,
         str(tmp_path / "ckpt"), available_now=True,
     )
     q.awaitTermination()
-    ten = [r.patient_id for r in store.read().orderBy("patient_id").limit(10).collect()]
+    ten = [r.patient_id for r in read_snapshot(spark, store).orderBy("patient_id").limit(10).collect()]
     want = [r.patient_id for r in boards.latest_ten_board(spark, sf0001).orderBy("position").collect()]
     assert ten == want
 

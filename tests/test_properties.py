@@ -82,9 +82,8 @@ change = st.tuples(
 @settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(change, min_size=1, max_size=20), st.lists(st.integers(1, 6), min_size=1, max_size=5))
 def test_mirror_applied_in_batches_equals_mirror_of_all_changes(spark, tmp_path_factory, changes, cuts):
-    from vitalstream.operators.mirror import split_changes
-    from vitalstream.plans.vitals import MSG_ARRIVAL, vitals_change_actions, vitals_mirror
-    from vitalstream.sinks.store import KeyedStore
+    from vitalstream.plans.vitals import vitals_change_actions, vitals_mirror
+    from vitalstream.streaming.jobs import read_mirror
 
     rows = []
     for i, (op, key, hr) in enumerate(changes):
@@ -93,8 +92,8 @@ def test_mirror_applied_in_batches_equals_mirror_of_all_changes(spark, tmp_path_
         env = {"op": op, "before": image if op == "d" else None, "after": None if op == "d" else image}
         rows.append((None, json.dumps(env).encode(), S.VITALS_TOPIC, 0, i,
                      T0 + datetime.timedelta(seconds=i), 0))
-    store = KeyedStore(spark, str(tmp_path_factory.mktemp("mirror")), "patient_id", buckets=2)
-    start, batch_id = 0, 0
+    store = str(tmp_path_factory.mktemp("mirror") / "changes")
+    start = 0
     bounds = []
     for c in cuts + [len(rows)]:
         end = min(len(rows), start + c)
@@ -103,16 +102,11 @@ def test_mirror_applied_in_batches_equals_mirror_of_all_changes(spark, tmp_path_
         start = end
     if start < len(rows):
         bounds.append((start, len(rows)))
-    for lo, hi in bounds:
+    for lo, hi in reversed(bounds):  # late batches don't undo newer changes
         batch = spark.createDataFrame(rows[lo:hi], S.KAFKA_RECORD)
-        sets, deletes = split_changes(vitals_change_actions(batch), "patient_id", MSG_ARRIVAL)
-        store.apply(sets, batch_id, deletes=deletes)
-        store.apply(sets, batch_id, deletes=deletes)
-        batch_id += 1
+        for _ in range(2):
+            vitals_change_actions(batch).write.mode("append").parquet(store)
     whole = vitals_mirror(spark.createDataFrame(rows, S.KAFKA_RECORD))
-    got = store.read()
-    if got is None:
-        assert whole.count() == 0
-        return
+    got = read_mirror(spark, store)
     cols = whole.columns
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, whole.collect()))

@@ -11,10 +11,14 @@ import pytest
 
 from tests.oracle import rows_of, spark_rows
 from vitalstream import schemas as S
-from vitalstream.plans.boards import peak_board
-from vitalstream.sinks.store import KeyedStore
+from vitalstream.plans.boards import board_delivery_record, peak_board
+from vitalstream.sinks.snapshots import read_snapshot, write_snapshot
 from vitalstream.streaming import jobs
-from vitalstream.streaming.watermark import start_watermarked_hourly
+from vitalstream.streaming.watermark import (
+    hourly_alert_counts_watermarked,
+    start_watermarked_hourly,
+    watermarked_hourly_stream,
+)
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
@@ -54,37 +58,37 @@ def feed_folder(tmp_path, sf0001):
     return str(live), staged
 
 
-@pytest.mark.parametrize("mode", ["complete", "update"])
-def test_board_store_equals_batch_board_across_restart(spark, tmp_path, feed_folder, sf0001, mode):
+def test_board_store_equals_batch_board_across_restart(spark, tmp_path, feed_folder, sf0001):
     live, staged = feed_folder
-    store = KeyedStore(spark, str(tmp_path / "store"), "patient_id")
+    store = str(tmp_path / "store")
     checkpoint = str(tmp_path / "ckpt")
     for path in staged[:2]:
         _publish(path, live)
     q = jobs.start_board_store(
         jobs.record_file_stream(spark, live, max_files_per_trigger=1), store, checkpoint,
-        available_now=True, output_mode=mode,
+        available_now=True,
     )
     q.awaitTermination()
-    first_version = store.current_version()
-    assert first_version is not None and first_version >= 1
+    first = read_snapshot(spark, store)
+    assert first is not None
+    patients = first.count()
 
     _publish(staged[2], live)
     q = jobs.start_board_store(
         jobs.record_file_stream(spark, live, max_files_per_trigger=1), store, checkpoint,
-        available_now=True, output_mode=mode,
+        available_now=True,
     )
     q.awaitTermination()
-    assert store.current_version() > first_version
+    assert first.count() == patients  # readers of an earlier board are not disturbed
 
     want = peak_board(spark.read.parquet(os.path.join(sf0001, "alert_messages.parquet")))
     cols = want.columns
-    assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(want), cols)
+    assert rows_of(spark_rows(read_snapshot(spark, store).select(*cols)), cols) == rows_of(spark_rows(want), cols)
 
-    # Replaying an applied batch id changes nothing.
-    before = rows_of(spark_rows(store.read()), cols)
-    assert store.apply(store.read(), store.current_version(), writer=checkpoint) is False
-    assert rows_of(spark_rows(store.read()), cols) == before
+    # Replaying an applied batch, or one that broke off, changes nothing.
+    write_snapshot(want.limit(0), store, 2)
+    os.mkdir(os.path.join(store, "batch-000000000009-broken"))
+    assert rows_of(spark_rows(read_snapshot(spark, store)), cols) == rows_of(spark_rows(want), cols)
 
 
 class FolderTransport:
@@ -190,8 +194,8 @@ def test_watermark_drops_readings_for_finalised_hours(spark, tmp_path):
         got.extend(batch.collect())
 
     q = start_watermarked_hourly(
-        jobs.record_file_stream(spark, str(flat), max_files_per_trigger=1), collect,
-        str(tmp_path / "wm-ckpt"), available_now=True,
+        jobs.record_file_stream(spark, str(flat), max_files_per_trigger=1), str(tmp_path / "wm-ckpt"), sink=collect,
+        available_now=True,
     )
     q.awaitTermination()
     ten = [r for r in got if r.window_start.hour == 10]
@@ -207,7 +211,7 @@ def test_streaming_mirror_equals_batch_mirror(spark, tmp_path, data_root, scale,
     live.mkdir()
     for path in _split(os.path.join(data_root, scale, f"{table}.parquet"), str(live), 3):
         _publish(path, str(live))
-    store = KeyedStore(spark, str(tmp_path / "mirror"), "patient_id", buckets=8)
+    store = str(tmp_path / "mirror")
     start = jobs.start_vitals_mirror if actions_name == "vitals" else jobs.start_alert_mirror
     q = start(
         jobs.record_file_stream(spark, str(live), max_files_per_trigger=1), store,
@@ -218,7 +222,7 @@ def test_streaming_mirror_equals_batch_mirror(spark, tmp_path, data_root, scale,
         spark.read.parquet(str(live))
     )
     cols = batch.columns
-    assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(batch), cols)
+    assert rows_of(spark_rows(jobs.read_mirror(spark, store).select(*cols)), cols) == rows_of(spark_rows(batch), cols)
 
 
 def test_latest_vitals_store_equals_batch(spark, tmp_path, sf0001):
@@ -226,7 +230,7 @@ def test_latest_vitals_store_equals_batch(spark, tmp_path, sf0001):
     live.mkdir()
     for path in _split(os.path.join(sf0001, "vitals_messages.parquet"), str(live), 2):
         _publish(path, str(live))
-    store = KeyedStore(spark, str(tmp_path / "latest"), "patient_id", buckets=4)
+    store = str(tmp_path / "latest")
     q = jobs.start_latest_vitals_store(
         jobs.record_file_stream(spark, str(live), max_files_per_trigger=1), store,
         str(tmp_path / "latest-ckpt"), available_now=True,
@@ -234,7 +238,7 @@ def test_latest_vitals_store_equals_batch(spark, tmp_path, sf0001):
     q.awaitTermination()
     want = jobs.latest_vitals_stream(spark.read.parquet(str(live)))
     cols = want.columns
-    assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(want), cols)
+    assert rows_of(spark_rows(read_snapshot(spark, store).select(*cols)), cols) == rows_of(spark_rows(want), cols)
 
 
 def test_board_store_with_rocksdb_state(spark, tmp_path, feed_folder, sf0001):
@@ -245,7 +249,7 @@ def test_board_store_with_rocksdb_state(spark, tmp_path, feed_folder, sf0001):
     before = spark.conf.get(key, None)
     jobs.use_rocksdb_state(spark)
     try:
-        store = KeyedStore(spark, str(tmp_path / "store"), "patient_id", buckets=4)
+        store = str(tmp_path / "store")
         q = jobs.start_board_store(
             jobs.record_file_stream(spark, live, max_files_per_trigger=1), store,
             str(tmp_path / "ckpt"), available_now=True,
@@ -258,46 +262,51 @@ def test_board_store_with_rocksdb_state(spark, tmp_path, feed_folder, sf0001):
             spark.conf.set(key, before)
     want = peak_board(spark.read.parquet(os.path.join(sf0001, "alert_messages.parquet")))
     cols = want.columns
-    assert rows_of(spark_rows(store.read().select(*cols)), cols) == rows_of(spark_rows(want), cols)
+    assert rows_of(spark_rows(read_snapshot(spark, store).select(*cols)), cols) == rows_of(spark_rows(want), cols)
 
 
-def test_watermark_replay_matches_the_streaming_job(spark, tmp_path, sf0001):
-    from vitalstream.streaming.watermark import replay_watermarked_counts
+def test_stored_hourly_counts_are_those_of_all_finalised_hours(spark, sf0001):
+    got = hourly_alert_counts_watermarked(spark, sf0001).collect()
+    # All records come in one micro-batch here, so no reading is late.
+    records = spark.read.parquet(os.path.join(sf0001, "alert_messages.parquet"))
+    rows = watermarked_hourly_stream(records).collect()
+    newest = relay_newest(records)
+    want = {tuple(r) for r in rows if r.window_end <= newest - datetime.timedelta(hours=1)}
+    assert len(got) == len(want) > 0 and {tuple(r) for r in got} == want
 
-    table = pq.read_table(os.path.join(sf0001, "alert_messages.parquet"))
-    frame = table.to_pandas().drop_duplicates(["topic", "partition", "offset"])
-    frame = frame.sort_values(["timestamp", "partition", "offset"])
-    # Daily micro-batches of broker time keep the run short.
-    slice_micros = 24 * 3_600_000_000
-    frame["slice"] = frame["timestamp"].dt.floor("24h")
-    live = tmp_path / "live"
-    live.mkdir()
-    for i, (_, part) in enumerate(frame.groupby("slice", sort=True)):
-        staged = str(tmp_path / f"part-{i:05d}.parquet.staged")
-        pq.write_table(
-            pa_table(part.drop(columns=["slice"]), table.schema), staged
-        )
-        _stamp(staged, i)
-        _publish(staged, str(live))
 
-    emitted = []
+def relay_newest(records):
+    """The newest reading time of a patient's reading."""
+    return jobs.relay_rows(records).where("patient_id IS NOT NULL").agg({"last_updated_ts": "max"}).first()[0]
 
-    def collect(batch, batch_id):
-        emitted.extend(batch.select("window_start", "alert", "readings").collect())
-
-    q = start_watermarked_hourly(
-        jobs.record_file_stream(spark, str(live), max_files_per_trigger=1), collect,
-        str(tmp_path / "ckpt"), available_now=True,
-    )
-    q.awaitTermination()
-    replay = replay_watermarked_counts(spark.read.parquet(str(live)), slice_micros=slice_micros)
-    want = {(r.window_start, r.alert): r.readings for r in replay.collect()}
-    assert len(emitted) > 0.5 * len(want)
-    for r in emitted:
-        assert want[(r.window_start, r.alert)] == r.readings, r
 
+def test_outcome_of_every_post_is_recorded(spark, tmp_path, feed_folder, sf0001):
+    live, staged = feed_folder
+    root, checkpoint = str(tmp_path / "posts"), str(tmp_path / "ckpt")
+
+    def endpoint(url, body, timeout):
+        patient = json.loads(body)["patient_id"]
+        if patient is None or patient % 3 == 0:
+            raise TimeoutError("made-up failure for the test")
+        return 500 if patient % 3 == 1 else 200
+
+    for paths in (staged[:2], staged[2:]):  # the second start goes on from the first one's checkpoint
+        for path in paths:
+            _publish(path, live)
+        records = jobs.record_file_stream(spark, live, max_files_per_trigger=1)
+        jobs.start_recorded_delivery(
+            records, "http://receiver.invalid", root, checkpoint, endpoint, available_now=True
+        ).awaitTermination()
+    board = peak_board(spark.read.parquet(os.path.join(sf0001, "alert_messages.parquet")))
+    posts = {r.patient_id: r for r in read_snapshot(spark, root).collect()}
+    assert {p: r.last_updated_ts for p, r in posts.items()} == {r.patient_id: r.last_updated_ts for r in board.collect()}
+    for patient, post in posts.items():
+        if patient is None or patient % 3 == 0:
+            assert (post.status, post.error) == (None, "TimeoutError: made-up failure for the test")
+        else:
+            assert (post.status, post.error) == (500 if patient % 3 == 1 else 200, None)
 
-def pa_table(frame, schema):
-    import pyarrow as pa
 
-    return pa.Table.from_pandas(frame, schema=schema, preserve_index=False)
+def test_without_an_endpoint_every_row_has_an_error(spark, sf0001):
+    rows = board_delivery_record(spark, sf0001).collect()
+    assert rows and all(r.error and r.status is None and r.delivered is False for r in rows)

@@ -37,9 +37,9 @@ from vitalstream.plans.common import (
     labelled,
 )
 from vitalstream.session import materialize, scratch_path
-from vitalstream.sinks.store import KeyedStore
+from vitalstream.sinks.snapshots import read_snapshot
 from vitalstream.sources.cdc import key_present
-from vitalstream.streaming.jobs import start_board_store, table_stream
+from vitalstream.streaming.jobs import start_board_store, start_recorded_delivery, table_stream
 
 
 def peak_board(records: DataFrame) -> DataFrame:
@@ -252,20 +252,33 @@ def latest_ten_board(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def patient_board_store(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
-    """The served board kept as a stored table, upserted once per delivered batch.
+def patient_board_store(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The served board kept as a stored table, replaced by every delivered batch.
 
     The alerts table is replayed as a stream; every micro-batch delivers
-    the whole running peak board, which is upserted by patient into a
-    versioned store under the session's checkpoint folder (or
-    ``store_root``).  The stored table is returned once the replay is done.
+    the whole running peak board, so no patient ever leaves it.  The table
+    lies under ``root``, or the session's checkpoint folder, and is
+    returned once the replay is done.
     """
-    root = store_root or scratch_path(spark, "patient-board-store")
-    store = KeyedStore(spark, f"{root}/table", "patient_id")
+    root = root or scratch_path(spark, "patient-board-store")
     records = table_stream(spark, base, "alert_messages")
-    query = start_board_store(records, store, f"{root}/checkpoint", available_now=True)
+    start_board_store(records, f"{root}/table", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return read_snapshot(spark, f"{root}/table").select(*BOARD_COLUMNS)
+
+
+def board_delivery_record(
+    spark: SparkSession, base: str, endpoint: str | None = None, root: str | None = None
+) -> DataFrame:
+    """What became of the last post of every patient's board row.
+
+    The alerts table is replayed as a stream, and every micro-batch posts
+    the whole board to ``endpoint``.  Without one, every row has an error.
+    """
+    root = root or scratch_path(spark, "board-delivery")
+    records = table_stream(spark, base, "alert_messages")
+    query = start_recorded_delivery(records, endpoint, f"{root}/posts", f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
-    return store.read().select(*BOARD_COLUMNS)
+    return read_snapshot(spark, f"{root}/posts").withColumn("delivered", F.col("status").isNotNull())
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the board jobs.

@@ -15,10 +15,13 @@ import logging
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from vitalstream.functions.text import row_to_json
 
@@ -117,6 +120,52 @@ def post_rows(
     payloads.foreachPartition(send_partition)
 
 
+def answers(
+    bodies: Iterable[str], url: str | None, transport: Transport, timeout: float, in_flight: int
+) -> list[tuple[int | None, str | None]]:
+    """Sends each text once: the status answered, or why no answer came."""
+
+    def send(body: str) -> tuple[int | None, str | None]:
+        if not url:
+            return None, "no endpoint is set"
+        try:
+            return int(transport(url, body, timeout)), None
+        except Exception as exc:
+            return None, f"{type(exc).__name__}: {exc}"
+
+    with ThreadPoolExecutor(max_workers=in_flight) as pool:
+        return list(pool.map(send, bodies))
+
+
+def with_answers(
+    df: DataFrame,
+    url: str | None,
+    keep: list[str],
+    ts_cols: list[str] = (),
+    transport: Transport = urllib_transport,
+    timeout: float = 5.0,
+    in_flight: int = 8,
+) -> DataFrame:
+    """POSTs every row once, as :func:`post_rows` does, when the result is read.
+
+    Returns per row the columns ``keep``; status, the HTTP status answered;
+    error, why no answer came.  One of the two is null.  Failures never stop
+    the job.  Reading the result again sends the rows again, so store it.
+    """
+    payloads = df.select(*keep, row_to_json(df.columns, list(ts_cols)).alias("payload"))
+    schema = T.StructType([*payloads.schema.fields[:-1], *T.StructType.fromDDL("status int, error string").fields])
+    arrow = to_arrow_schema(schema)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = answers(batch.column(len(keep)).to_pylist(), url, transport, timeout, in_flight)
+            kept = [batch.column(i).cast(arrow[i].type) for i in range(len(keep))]
+            status, error = (pa.array([f[i] for f in found], arrow[len(keep) + i].type) for i in range(2))
+            yield pa.RecordBatch.from_arrays([*kept, status, error], schema=arrow)
+
+    return payloads.mapInArrow(send, schema)
+
+
 def http_batch_sink(url: str, **options) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` callback posting each micro-batch with :func:`post_rows`."""
 

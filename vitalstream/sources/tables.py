@@ -25,3 +25,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def names_in(spark: SparkSession, path: str) -> set[str]:
+    """Names of the entries directly under a folder; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return {status.getPath().getName() for status in fs.listStatus(p)} if fs.exists(p) else set()

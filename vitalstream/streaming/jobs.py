@@ -10,16 +10,14 @@ which it resumes offsets and aggregate state after a stop.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalstream import schemas as S
 from vitalstream.functions.rules import vitals_status
 from vitalstream.functions.time import micros_to_ts
-from vitalstream.operators.mirror import split_changes
+from vitalstream.operators.mirror import apply_changes
 from vitalstream.operators.state import latest_by_key, peak_alerts
 from vitalstream.plans.common import LATEST_COLUMNS, READING_COLUMNS, alert_readings, labelled
 from vitalstream.plans.vitals import (
@@ -32,8 +30,8 @@ from vitalstream.plans.vitals import (
 )
 from vitalstream.sources.cdc import key_present
 from vitalstream.sources.tables import is_directory, table_path
-from vitalstream.sinks.http import http_batch_sink, post_rows
-from vitalstream.sinks.store import KeyedStore
+from vitalstream.sinks.http import Transport, http_batch_sink, post_rows, urllib_transport, with_answers
+from vitalstream.sinks.snapshots import snapshot_sink
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -151,8 +149,7 @@ def start_complete(
     """Emits the running aggregate to ``sink`` every micro-batch.
 
     "complete" delivers every key each batch; "update" delivers only the
-    keys whose row changed, which a keyed store turns into the same table
-    with far less output when there are many keys.
+    keys whose row changed, which is far less when there are many keys.
     """
     writer = board.writeStream.outputMode(output_mode).foreachBatch(sink)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -172,11 +169,25 @@ def start_peak_board_http(
     return start_complete(peak_board_stream(records), sink, checkpoint, **kwargs)
 
 
-def start_board_store(
-    records: DataFrame, store: KeyedStore, checkpoint: str, **kwargs
+def start_board_store(records: DataFrame, root: str, checkpoint: str, **kwargs) -> StreamingQuery:
+    """Keeps the board as a table under ``root``, replaced whole by every micro-batch."""
+    return start_complete(peak_board_stream(records), snapshot_sink(root), checkpoint, **kwargs)
+
+
+def start_recorded_delivery(
+    records: DataFrame, url: str | None, root: str, checkpoint: str, transport: Transport = urllib_transport, **kwargs
 ) -> StreamingQuery:
-    """Upserts the delivered board into a keyed store, once per batch id."""
-    return start_complete(peak_board_stream(records), partial(store.upsert_batch, writer=checkpoint), checkpoint, **kwargs)
+    """Posts every board row of every micro-batch once, and keeps what became of each patient's last post.
+
+    The table under ``root`` has patient_id and last_updated_ts as posted,
+    and the answer: status or error.  Every batch posts the whole board, so
+    a restart leaves no patient out.
+    """
+
+    def posted(board: DataFrame) -> DataFrame:
+        return with_answers(board, url, ["patient_id", "last_updated_ts"], ["last_updated_ts"], transport)
+
+    return start_complete(peak_board_stream(records), snapshot_sink(root, posted), checkpoint, **kwargs)
 
 
 def start_append(
@@ -266,46 +277,27 @@ def start_console_tail(
     return start_append(console_rows(records), checkpoint, fmt="console", available_now=available_now)
 
 
+def _start_mirror(actions: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    return start_append(actions, checkpoint, fmt="parquet", path=path, available_now=available_now)
 
-def mirror_batch_sink(
-    store: KeyedStore, change_actions: Callable[[DataFrame], DataFrame], writer: str = ""
-) -> BatchSink:
-    """A ``foreachBatch`` callback applying a micro-batch of change records to ``store``.
 
-    Within the batch the last change per key wins by arrival; batches are
-    applied in batch-id order, and a batch id already applied is skipped,
-    so a restart after a stop never applies a record twice.
-    """
+def start_vitals_mirror(records: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Appends the sets and deletes of vitals rows to the table of changes that ``read_mirror`` reads."""
+    return _start_mirror(vitals_change_actions(records), path, checkpoint, available_now)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        changes = change_actions(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sets, deletes = split_changes(changes, "patient_id", MSG_ARRIVAL)
-            store.apply(sets, batch_id, deletes=deletes, writer=writer)
-        finally:
-            changes.unpersist()
 
-    return sink
+def start_alert_mirror(records: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Appends the sets and deletes of alerts rows to the table of changes that ``read_mirror`` reads."""
+    return _start_mirror(alert_change_actions(records), path, checkpoint, available_now)
 
 
-def start_vitals_mirror(
-    records: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Merges vitals changes into a stored table keyed by patient text; deletes remove rows."""
-    return start_append(
-        records, checkpoint, sink=mirror_batch_sink(store, vitals_change_actions, checkpoint),
-        available_now=available_now,
-    )
-
+def read_mirror(spark: SparkSession, path: str) -> DataFrame:
+    """The mirrored table: each patient's row as its last change left it.
 
-def start_alert_mirror(
-    records: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Merges alerts changes into a stored table keyed by patient id; deletes remove rows."""
-    return start_append(
-        records, checkpoint, sink=mirror_batch_sink(store, alert_change_actions, checkpoint),
-        available_now=available_now,
-    )
+    Changes count in the order of their arrival at the broker, whichever
+    micro-batch brought them.
+    """
+    return apply_changes(spark.read.parquet(path), "patient_id", MSG_ARRIVAL)
 
 
 def latest_vitals_stream(records: DataFrame) -> DataFrame:
@@ -321,13 +313,10 @@ def latest_vitals_stream(records: DataFrame) -> DataFrame:
 
 
 def start_latest_vitals_store(
-    records: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False
+    records: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Upserts the changed latest-vitals rows of each batch; deletes never remove a patient."""
-    return start_complete(
-        latest_vitals_stream(records), partial(store.upsert_batch, writer=checkpoint), checkpoint,
-        available_now=available_now, output_mode="update",
-    )
+    """Keeps the latest vitals per patient as a table under ``root``; deletes never remove a patient."""
+    return start_complete(latest_vitals_stream(records), snapshot_sink(root), checkpoint, available_now=available_now)
 
 
 def latest_readings_stream(records: DataFrame) -> DataFrame:
@@ -339,13 +328,10 @@ def latest_readings_stream(records: DataFrame) -> DataFrame:
 
 
 def start_latest_readings_store(
-    records: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False
+    records: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Keeps the last received reading per patient in a keyed store, updated per batch.
+    """Keeps the last received reading per patient as a table under ``root``.
 
-    Reading the ten lowest ids from the store gives the latest-ten board.
+    Its ten lowest ids make the latest-ten board.
     """
-    return start_complete(
-        latest_readings_stream(records), partial(store.upsert_batch, writer=checkpoint), checkpoint,
-        available_now=available_now, output_mode="update",
-    )
+    return start_complete(latest_readings_stream(records), snapshot_sink(root), checkpoint, available_now=available_now)

@@ -1,88 +1,20 @@
 """Hourly alert counts finalised by an event-time watermark.
 
-The streaming job groups readings into UTC hours of reading time with a
-one-hour watermark in append mode: an hour is emitted once the watermark
-(largest reading time seen in earlier micro-batches, minus one hour)
-passes its end, and readings arriving for an hour already finalised are
-dropped.
-
-``replay_watermarked_counts`` computes the same result from a stored
-table by replaying it as micro-batches of fixed broker-time length.  As
-in Spark, a micro-batch evicts with the watermark reached before it and
-filters late input with the watermark one batch older: a reading of
-slice N is dropped when its hour ends at or before the largest reading
-time of the slices before N - 1, minus the delay.  The per-slice table is indexed by broker time, so its
-size is set by the time span and slice length, not by the data volume;
-adaptive execution broadcasts it when its measured size allows.
+Readings are grouped into UTC hours of reading time.  An hour is emitted
+once, when the watermark (the largest reading time seen in earlier
+micro-batches, minus one hour) passes its end; readings that arrive for it
+later are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalstream.functions.time import (
-    MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
-    floor_micros,
-    micros_to_ts,
-    ts_to_micros,
-)
-from vitalstream.plans.common import alert_readings, alert_records, labelled
-from vitalstream.session import materialize
-
-DELAY_MICROS = MICROS_PER_HOUR
-WINDOW_MICROS = MICROS_PER_HOUR
-SLICE_MICROS = MICROS_PER_MINUTE
-
-
-def _readings(records: DataFrame, distinct: bool) -> DataFrame:
-    return labelled(alert_readings(records, distinct=distinct)).where(
-        F.col("patient_id").isNotNull() & F.col("last_updated").isNotNull()
-    )
-
-
-def replay_watermarked_counts(
-    records: DataFrame,
-    delay_micros: int = DELAY_MICROS,
-    slice_micros: int = SLICE_MICROS,
-) -> DataFrame:
-    """Hourly (window, alert) counts as a watermarked stream over broker-time slices emits them."""
-    r = materialize(
-        _readings(records, distinct=True).select(
-            "patient_id",
-            "alert",
-            "last_updated",
-            floor_micros(ts_to_micros("timestamp"), slice_micros).alias("slice"),
-        )
-    )
-    slices = r.groupBy("slice").agg(F.max("last_updated").alias("slice_max"))
-    # Late input is filtered with the watermark as of the previous micro-batch.
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -2)
-    marks = slices.select(
-        "slice", (F.max("slice_max").over(earlier) - F.lit(delay_micros)).alias("watermark")
-    )
-    start = floor_micros("last_updated", WINDOW_MICROS)
-    kept = r.join(marks, "slice").where(
-        F.col("watermark").isNull() | (start + F.lit(WINDOW_MICROS) > F.col("watermark"))
-    )
-    agg = kept.groupBy(start.alias("start_us"), "alert").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.countDistinct("patient_id").alias("patients"),
-    )
-    return agg.select(
-        micros_to_ts("start_us").alias("window_start"),
-        micros_to_ts(F.col("start_us") + WINDOW_MICROS).alias("window_end"),
-        "alert",
-        "readings",
-        "patients",
-    )
-
-
-def hourly_alert_counts_watermarked(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly alert counts by reading time, late readings past the watermark dropped."""
-    return replay_watermarked_counts(alert_records(spark, base))
+from vitalstream.plans.common import alert_readings, labelled
+from vitalstream.session import scratch_path
+from vitalstream.streaming.jobs import start_append, table_stream
 
 
 def watermarked_hourly_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -91,8 +23,10 @@ def watermarked_hourly_stream(records: DataFrame, delay: str = "1 hour") -> Data
     Exact distinct counts are not available on streams, so ``patients``
     is an estimate (HyperLogLog, 1% relative error).
     """
-    r = _readings(records, distinct=False).withWatermark("last_updated_ts", delay)
-    agg = r.groupBy(F.window("last_updated_ts", "1 hour"), "alert").agg(
+    r = labelled(alert_readings(records, distinct=False)).where(
+        F.col("patient_id").isNotNull() & F.col("last_updated").isNotNull()
+    )
+    agg = r.withWatermark("last_updated_ts", delay).groupBy(F.window("last_updated_ts", "1 hour"), "alert").agg(
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("patient_id", 0.01).alias("patients"),
     )
@@ -106,15 +40,21 @@ def watermarked_hourly_stream(records: DataFrame, delay: str = "1 hour") -> Data
 
 
 def start_watermarked_hourly(
-    records: DataFrame, sink, checkpoint: str, available_now: bool = False
+    records: DataFrame, checkpoint: str, *, sink=None, path: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
-    """Emits each hour's counts once, after the watermark passes its end."""
-    writer = (
-        watermarked_hourly_stream(records)
-        .writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
+    """Emits each hour's counts once, to a callback or appended to the Parquet table ``path``."""
+    return start_append(
+        watermarked_hourly_stream(records), checkpoint, sink=sink, fmt="parquet", path=path, available_now=available_now
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+
+
+def hourly_alert_counts_watermarked(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Hourly alert counts of the stored records, replayed as a stream into a stored table.
+
+    Hours that the watermark has not passed at the end are still open and
+    are not in the table.
+    """
+    root = root or scratch_path(spark, "hourly-alerts")
+    records = table_stream(spark, base, "alert_messages")
+    start_watermarked_hourly(records, f"{root}/checkpoint", path=f"{root}/table", available_now=True).awaitTermination()
+    return spark.read.schema(watermarked_hourly_stream(records).schema).parquet(f"{root}/table")
