@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import rows_of, spark_rows
 from vitalstream import schemas as S
 from vitalstream.plans.boards import board_delivery_record, peak_board
 from vitalstream.sinks.snapshots import read_snapshot, write_snapshot
 from vitalstream.streaming import jobs
+from vitalstream.streaming.positions import after_positions, kafka_starting_offsets, new_positions, start_resumed
 from vitalstream.streaming.watermark import (
     hourly_alert_counts_watermarked,
     start_watermarked_hourly,
@@ -149,6 +152,7 @@ def test_live_feed_appends_every_kept_record(spark, tmp_path, sf0001):
     live.mkdir()
     for path in _split(os.path.join(sf0001, "vitals_messages.parquet"), str(live), 2):
         _publish(path, str(live))
+    shutil.copy(live / "part-0.parquet", live / "again.parquet")
     table = str(tmp_path / "feed")
     q = jobs.start_live_feed(
         jobs.record_file_stream(spark, str(live), max_files_per_trigger=1), table,
@@ -157,10 +161,37 @@ def test_live_feed_appends_every_kept_record(spark, tmp_path, sf0001):
     q.awaitTermination()
     from vitalstream.plans.vitals import feed_rows
 
-    batch = feed_rows(spark.read.parquet(str(live)), distinct=False)
+    records = spark.read.parquet(str(live))
+    batch = feed_rows(records)
+    assert records.distinct().count() < records.count()  # some records are there twice
     assert spark.read.parquet(table).count() == batch.count()
 
 
+def test_reading_goes_on_after_stored_positions(spark, tmp_path, feed_folder):
+    live, staged = feed_folder
+    for path in staged:
+        _publish(path, live)
+    whole = spark.read.parquet(live)
+    # Made-up positions; partition 1 has none.
+    middle = whole.where("partition <> 1").groupBy("topic", "partition").agg(F.floor(F.avg("offset"))).collect()
+    positions = spark.createDataFrame([tuple(r) for r in middle], "topic string, partition int, offset long")
+    for start in range(2):
+        table = str(tmp_path / f"records-{start}")
+        stream = jobs.record_file_stream(spark, live, max_files_per_trigger=1)
+        start_resumed(stream, positions, table, str(tmp_path / f"ckpt-{start}"), available_now=True).awaitTermination()
+        got = spark.read.schema(S.KAFKA_RECORD).parquet(table)
+        if start == 0:
+            want = after_positions(whole, positions).distinct()
+            assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+            read = {r.partition: r.offset for r in positions.collect()}
+            assert {r.partition for r in got.collect() if r.offset <= read.get(r.partition, r.offset)} == {1}
+            positions = new_positions(positions, got)
+        else:
+            assert got.count() == 0
+    offsets = json.loads(kafka_starting_offsets(positions, {S.ALERTS_TOPIC: 99}))[S.ALERTS_TOPIC]
+    assert offsets["98"] == -2 and offsets["1"] == whole.where("partition = 1").agg(F.max("offset")).first()[0] + 1
+
+
 def test_watermark_drops_readings_for_finalised_hours(spark, tmp_path):
     folder = tmp_path / "late"
     folder.mkdir()

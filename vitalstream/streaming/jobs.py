@@ -9,7 +9,7 @@ which it resumes offsets and aggregate state after a stop.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -217,10 +217,20 @@ def start_append(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def relay_rows(records: DataFrame) -> DataFrame:
-    """Every record's reading with alert and battery labels."""
-    return labelled(alert_readings(records, distinct=False, keep=[])).select(
-        *S.ALERT_FIELDS, "last_updated_ts", "alert", "battery_status"
+def each_record_once(records: DataFrame, time: str = "timestamp", lateness: str = "7 days") -> DataFrame:
+    """Drops further copies of a record from a stream.
+
+    A record is remembered until broker times are ``lateness`` past its
+    own, which bounds the state; a record that comes later than that is
+    dropped as well.
+    """
+    return records.withWatermark(time, lateness).dropDuplicatesWithinWatermark(S.RECORD_ID)
+
+
+def relay_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every record's reading with alert and battery labels, and the record columns ``keep``."""
+    return labelled(alert_readings(records, distinct=False, keep=list(keep))).select(
+        *keep, *S.ALERT_FIELDS, "last_updated_ts", "alert", "battery_status"
     )
 
 
@@ -234,9 +244,10 @@ def start_event_relay(
     """Two independent queries over one stream: HTTP with retries, and the console.
 
     Each has its own checkpoint, so one failing or restarting never
-    blocks the other.
+    blocks the other.  Copies of a record are relayed once.
     """
-    rows = relay_rows(records)
+    record = [*S.RECORD_ID, "timestamp"]
+    rows = each_record_once(relay_rows(records, record)).drop(*record)
     options = {"ts_cols": ["last_updated_ts"], "sep": " ", "attempts": 3, "pause": 1.0}
     if transport is not None:
         options["transport"] = transport
@@ -260,11 +271,11 @@ def start_event_relay(
 def start_live_feed(
     records: DataFrame, table_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Appends feed lines (kept vitals changes with status) to a Parquet feed table.
+    """Appends feed lines (kept vitals changes with status) to a Parquet feed table, each record once.
 
     Readers order the table newest first by (msg_ts, partition, offset).
     """
-    rows = feed_rows(records, distinct=False).select(
+    rows = each_record_once(feed_rows(records, distinct=False), "msg_ts").select(
         "msg_ts", "partition", "offset", "patient_id", *VITALS_MEASURES, "status"
     )
     return start_append(rows, checkpoint, fmt="parquet", path=table_path, available_now=available_now)
