@@ -1,5 +1,6 @@
 """Cases that real feeds hold and the stored tables don't.  All rows are made up."""
 
+import datetime
 import io
 import urllib.error
 import urllib.request
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from vitalstream import session
 from vitalstream.functions.json_types import is_json_object
+from vitalstream.plans import changes, tables, vitals
 from vitalstream.plans.readings import FORECAST_ORIGIN_MICROS, battery_forecast
 from vitalstream.sinks import http
 from vitalstream.sources.cdc import after_present, decode_alert_readings, decode_with_raw_after
-from vitalstream.schemas import ALERT_ROW
+from vitalstream.schemas import ALERT_ROW, KAFKA_RECORD
 
 HOUR = 3_600_000_000
 
@@ -72,3 +74,33 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     settings = SimpleNamespace(get=lambda key, default: default)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.ensure_checkpoint_dir(SimpleNamespace(conf=settings, sparkContext=context))
+
+
+def test_faults_of_row_fields_follow_how_they_are_written(spark):
+    # Made-up messages: text as a row image, numbers that only look whole, and a text for a number.
+    values = [
+        '{"after":"{\\"patient_id\\":1}","op":"u"}',
+        '{"after":{"patient_id":1,"heart_rate":72.0},"op":"u"}',
+        '{"after":{"patient_id":1,"heart_rate":7e1},"op":"u"}',
+        '{"after":{"patient_id":1,"heart_rate":"72"},"op":"u"}',
+        '{"after":{"patient_id":1,"heart_rate":72,"temperature":36.0,"note":"a.e"},"op":"u"}',
+        '{"after":{"heart_rate":72},"op":"u"}',
+    ]
+    frame = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "n int, value binary")
+    found = changes.with_fault_reason(frame, changes.ALERT_FIELD_TYPES).orderBy("n").collect()
+    assert [r.reason for r in found] == ["no_after", "bad_type", "bad_type", "bad_type", None, "missing_key"]
+
+
+def test_a_fraction_is_no_stored_integer(spark):
+    bodies = ['{"patient_id":"P1","heart_rate":72.0}', '{"patient_id":"P1","heart_rate":72}', '{"patient_id":1}']
+    rows = [(i, datetime.datetime(2026, 2, 1), body) for i, body in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, body string")
+    found = tables.validate_inserts(frame).orderBy("request_id").collect()
+    assert [r.reason for r in found] == ["malformed", None, "malformed"]
+
+
+def test_numeric_vitals_keys_are_null(spark):
+    values = ['{"after":{"patient_id":123,"heart_rate":1}}', '{"after":{"patient_id":"123","heart_rate":1}}']
+    rows = [(None, v.encode(), "t", 0, i, datetime.datetime(2026, 2, 1), 0) for i, v in enumerate(values)]
+    found = vitals.feed_rows(spark.createDataFrame(rows, KAFKA_RECORD)).orderBy("offset").collect()
+    assert [r.patient_id for r in found] == [None, "123"]

@@ -19,7 +19,9 @@ from pyspark.sql import SparkSession
 
 from vitalstream.session import ensure_checkpoint_dir, local_session
 
-PLAN_MODULES = ["boards", "changes", "readings", "sensors", "tables", "vitals"]
+PLAN_MODULES = [
+    "boards", "changes", "early_warning", "history", "profiles", "readings", "sensors", "tables", "vitals", "wards"
+]
 
 
 def resolve(name: str):

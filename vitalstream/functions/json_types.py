@@ -78,6 +78,14 @@ def wrong_type_name(t: Column, kind: str) -> Column:
     return ~is_null_type_name(t) & ~has_type_name(t, kind)
 
 
+def is_fraction(text: Column) -> Column:
+    """True for the text of a JSON number written with a point or an exponent, such as 72.0.
+
+    A VARIANT keeps such a number as an integer where its value is one.
+    """
+    return F.coalesce(text.rlike("[.eE]"), F.lit(False))
+
+
 def has_type_name(t: Column, kind: str) -> Column:
     """True when type name ``t`` is JSON type ``kind``."""
     if kind == INTEGER:

@@ -96,7 +96,7 @@ def validate_inserts(requests: DataFrame) -> DataFrame:
         "request_id",
         "received_at",
         "body",
-        J.is_json_object("body").alias("_is_object"),
+        J.parse_one("body", "map<string, string>").alias("_texts"),
         J.parse_variant("body").alias("_v"),
     )
     staged = staged.select(
@@ -109,8 +109,8 @@ def validate_inserts(requests: DataFrame) -> DataFrame:
     bad = bad | J.wrong_type_name(F.col("_t_timestamp"), J.STRING)
     bad = bad | (~J.is_null_type_name(F.col("_t_timestamp")) & F.col("_ts").isNull())
     for name in INSERT_INTEGERS:
-        bad = bad | J.wrong_type_name(F.col(f"_t_{name}"), J.INTEGER)
-    malformed = ~F.col("_is_object") | F.col("_v").isNull() | bad
+        bad = bad | J.wrong_type_name(F.col(f"_t_{name}"), J.INTEGER) | J.is_fraction(F.col("_texts")[name])
+    malformed = F.col("_texts").isNull() | F.col("_v").isNull() | bad
     stored_ts = fill_defaults(F.col("_ts"), F.col("_t_timestamp").isNull(), F.col("received_at"))
     reason = (
         F.when(malformed, "malformed")
