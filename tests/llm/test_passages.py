@@ -5,6 +5,7 @@ import random
 import pytest
 
 from vitalstream.llm import decontamination
+from vitalstream.llm.texts import WordMemory
 
 
 def fewest_edits(passage, text):
@@ -67,3 +68,12 @@ def test_white_space_between_words_does_not_matter_and_places_are_those_of_the_t
 def test_ruled_lines_are_counted_without_pairing_all_their_places():
     index = decontamination.PassageIndex([1, 2], [b"-" * 300, b"=" * 100 + b"-" * 250], 0.1)
     assert index.find(b"-" * 50_000) == [(1, 0, 0, 300)]
+
+
+def test_word_memory_is_bounded_by_characters():
+    memory = WordMemory(100)
+    for i in range(40):
+        for word in memory.missing([[f"{i}" + "字" * 500, "often"]]):
+            memory.recent[word] = b"1"
+    assert sum(map(len, [*memory.recent, *memory.older])) < 5000
+    assert not memory.missing([["often"]])

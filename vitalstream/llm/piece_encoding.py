@@ -71,7 +71,8 @@ class Vocabulary:
 class PieceEncoder:
     """Encodes words and remembers them."""
 
-    REMEMBERED = 300_000
+    # Spark keeps idle workers with their memories, so an executor may hold several.
+    REMEMBERED = 100_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary

@@ -73,22 +73,25 @@ def kept_in_worker(name: str, version: object, make: Callable[[], object]) -> ob
 class WordMemory:
     """Results by word, of bounded size; words that keep coming stay.
 
+    It holds twice ``size`` words of ordinary length, and fewer long ones,
+    such as whole texts of a script without spaces.
     ``recent`` is what callers look words up in and add them to.
     """
 
     def __init__(self, size: int):
-        self.size = size
+        self.size, self.characters = size, 0
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def missing(self, texts: list[list[str]]) -> set[str]:
         """The words of some texts that have no result yet."""
-        if len(self.recent) > self.size:
-            self.recent, self.older = {}, self.recent
+        if len(self.recent) > self.size or self.characters > 16 * self.size:
+            self.recent, self.older, self.characters = {}, self.recent, 0
         recent = self.recent
         words = {word for text in texts for word in text if word not in recent}
         back = self.older.keys() & words
         recent.update((word, self.older[word]) for word in back)
+        self.characters += sum(map(len, words))
         return words - back
 
 
