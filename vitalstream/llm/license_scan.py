@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.llm.license_texts import LICENSE_TEXTS
@@ -113,14 +114,26 @@ UNVERSIONED = {
     "agpl": ("agpl affero", rf"(?:gnu )?(?:agpl|affero general public license){_NO_HEADER}"),
 }
 
-# Sentences of the licences' own notices: label, keyword, pattern.
+_SOURCE_CLAUSE = r"redistributions of source code must retain the above copyright notice"
+_NAMES_CLAUSE = r"neither the name of .{1,80}? nor the names of its contributors may be used"
+_ADVERTISING_CLAUSE = r"all advertising materials mentioning features or use of this software"
+
+# Sentences of the licences' own notices: label, keyword, pattern.  Those that span several
+# clauses contain, and so drop, what a shorter licence with the same clauses would match.
 NOTICES = (
+    ("bsd-3-clause", "neither", rf"{_SOURCE_CLAUSE} .{{1,400}}? {_NAMES_CLAUSE}"),
+    (
+        "bsd-4-clause",
+        "advertising",
+        rf"{_SOURCE_CLAUSE} .{{1,400}}? {_ADVERTISING_CLAUSE} .{{1,300}}? {_NAMES_CLAUSE}"
+        r" to endorse or promote products derived from this software(?: without specific prior written permission)?",
+    ),
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose"),
     ("apache-2", "unless", r"unless required by applicable law or agreed to in writing software distributed under"),
-    ("bsd-3-clause", "neither", r"neither the name of .{1,80}? nor the names of its contributors may be used"),
-    ("bsd-2-clause", "redistributions", r"redistributions of source code must retain the above copyright notice"),
-    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software"),
+    ("bsd-3-clause", "neither", _NAMES_CLAUSE),
+    ("bsd-2-clause", "redistributions", _SOURCE_CLAUSE),
+    ("bsd-4-clause", "advertising", _ADVERTISING_CLAUSE),
     ("gpl-3", "foundation", r"free software foundation either version 3 of the license"),
     ("gpl-2", "foundation", r"free software foundation either version 2 of the license"),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
@@ -198,13 +211,14 @@ class Scanner:
         if not present:
             return []
         line = b" " + b" ".join(words) + b" "
+        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
         found = []
         for rule in self.rules:
             if rule.keywords.isdisjoint(present):
                 continue
             at = rule.pattern.search(line)
             while at:
-                first = line.count(b" ", 0, at.start()) - 1
+                first = int(np.searchsorted(spaces, at.start())) - 1
                 found.append(Detection(first, first + at[0].count(b" ") + 1, rule.label, rule.priority))
                 at = rule.pattern.search(line, at.start() + 1)
         return sorted(suppress_contained(found), key=lambda d: (d.first, d.end, d.label))

@@ -107,12 +107,16 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, *, k: int) -> DataF
     every query but themselves.  Only vectors of equal length are
     compared.  Returns query_id, rank (from 1), vec_id, score; of equal
     scores the smaller vec_id ranks first.
+
+    Rows that repeat a vec_id are candidates of their own, but one query:
+    the one with the smallest vector.
     """
     vectors = vectors.select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query"))
     counts = vectors.agg(F.count("*").alias("n"), F.count_if("is_query").alias("queries")).first()
     n_tiles = max(1, math.ceil(counts.queries / QUERY_BLOCK))
     n_shards = max(1, math.ceil(counts.n / CANDIDATE_BLOCK))
-    tiles = _blocks(vectors.where("is_query"), n_tiles, True)
+    queries = vectors.where("is_query").groupBy("vec_id", F.size("vector").alias("width")).agg(F.min("vector").alias("vector"))
+    tiles = _blocks(queries.select("vec_id", "vector"), n_tiles, True)
     shards = _blocks(vectors, n_shards, False)
     # Every query block meets every candidate block: each side goes once to each block of the other.
     all_shards, all_tiles = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (n_shards, n_tiles))

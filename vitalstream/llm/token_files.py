@@ -145,7 +145,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, *, end_id
                 start += int(offsets[-1])
 
     text = F.coalesce("text", F.lit("")).cast("binary")
-    ordered = docs.select("doc_id", text.alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The hash splits the rows of an id, or of none, that many documents share.
+    keyed = docs.select("doc_id", text.alias("text")).withColumn("hash", F.xxhash64("text"))
+    ordered = keyed.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash", "text")
     rows = ordered.select("doc_id", F.spark_partition_id().alias("part"), "text").mapInArrow(
         encode, f"doc_id {id_field}, part int, start_in_part long, n_tokens long, ids array<int>"
     )
