@@ -6,13 +6,14 @@ import pytest
 
 from tests.oracle import compare, duck
 from vitalstream import schemas as S
-from vitalstream.plans import changes, vitals
+from vitalstream.plans import boards, changes, vitals
 from vitalstream.streaming import stored
 from vitalstream.streaming.__main__ import JOBS, main
 
 CASES = {
     "live_vitals_feed": vitals.LIVE_VITALS_FEED_SQL,
     "latest_vitals_status": vitals.LATEST_VITALS_STATUS_SQL,
+    "latest_ten_board": boards.LATEST_TEN_BOARD_SQL,
     "vitals_table_mirror": vitals.VITALS_TABLE_MIRROR_SQL,
     "alert_table_mirror": vitals.ALERT_TABLE_MIRROR_SQL,
 }
@@ -29,7 +30,7 @@ def test_stored_table_matches_reference_sql(spark, data_root, name, scale):
 def test_streaming_jobs_start_from_the_command_line_and_go_on(spark, sf0001, tmp_path):
     for topic in ("alert_messages", "vitals_messages"):
         spark.read.parquet(os.path.join(sf0001, f"{topic}.parquet")).write.parquet(str(tmp_path / topic))
-    for job in ("board", "delivery", "hourly", "alarms", "feed", "vitals-mirror", "alert-mirror", "console"):
+    for job in ("board", "delivery", "hourly", "alarms", "notifications", "feed", "processed-vitals", "vitals-mirror", "alert-mirror", "console"):
         topic = "vitals_messages" if JOBS[job][0] == S.VITALS_TOPIC else "alert_messages"
         root = str(tmp_path / job)
         main([job, "--folder", str(tmp_path / topic), "--root", root, "--until-end"])

@@ -92,11 +92,13 @@ def fill_forward(
     value: str,
     out: str,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the last non-null ``value`` at or before each row of its key.
 
     Equal to ``last(value, ignorenulls=True)`` over a window partitioned by
-    the key from the first row to the current one.
+    the key from the first row to the current one.  With ``keep_bucket`` the
+    bucket column stays for a following scan.
     """
     keys = _keys(key)
     local_w = (
@@ -115,7 +117,7 @@ def fill_forward(
     )
     joined = local.join(carried, [*keys, _B], "left")
     return joined.withColumn(out, F.coalesce("_fill_local", "_carried")).drop(
-        "_fill_local", "_carried", _B
+        "_fill_local", "_carried", *([] if keep_bucket else [_B])
     )
 
 

@@ -32,6 +32,8 @@ def cdc_snapshot(
     key: str,
     topic: str,
     captured_at_ms: Column | int | None = None,
+    op: str = "r",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each row as a snapshot message: topic, JSON key and JSON envelope value.
 
@@ -39,7 +41,8 @@ def cdc_snapshot(
     ``after`` with every column under its own name (times as integer
     microseconds since 1970-01-01 of their wall clock), ``op`` 'r' and
     ``ts_ms``.  Nulls are written as null.  ``captured_at_ms`` defaults to
-    the query's current time.
+    the query's current time.  With another ``op`` the messages tell of
+    single changes; columns in ``carry`` stay beside the message.
     """
     if captured_at_ms is None:
         ts_ms = F.unix_millis(F.current_timestamp())
@@ -48,16 +51,17 @@ def cdc_snapshot(
     else:
         ts_ms = captured_at_ms
     after = F.struct(
-        *[_micros(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
+        *[_micros(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields if f.name not in carry]
     )
     envelope = F.struct(
         F.lit(None).cast("string").alias("before"),
         after.alias("after"),
-        F.lit("r").alias("op"),
+        F.lit(op).alias("op"),
         ts_ms.alias("ts_ms"),
     )
     keep_nulls = {"ignoreNullFields": "false"}
     return df.select(
+        *carry,
         F.lit(topic).alias("topic"),
         F.to_json(F.struct(F.col(key).alias(key)), keep_nulls).alias("key"),
         F.to_json(envelope, keep_nulls).alias("value"),

@@ -19,6 +19,8 @@ from pyspark.sql import SparkSession
 from vitalstream import schemas as S
 from vitalstream.session import local_session
 from vitalstream.streaming import jobs
+from vitalstream.streaming.notify import start_notifications
+from vitalstream.streaming.publish import start_processed_vitals
 from vitalstream.streaming.silence import start_silence_alarms
 from vitalstream.streaming.watermark import start_watermarked_hourly
 
@@ -29,9 +31,11 @@ JOBS = {
     "relay": (S.ALERTS_TOPIC, lambda r, table, state, url, **o: jobs.start_event_relay(r, url, state, **o)),
     "hourly": (S.ALERTS_TOPIC, lambda r, table, state, url, **o: start_watermarked_hourly(r, state, path=table, **o)),
     "alarms": (S.ALERTS_TOPIC, lambda r, table, state, url, **o: start_silence_alarms(r, table, state, **o)),
+    "notifications": (S.ALERTS_TOPIC, lambda r, table, state, url, **o: start_notifications(r, table, state, **o)),
     "alert-mirror": (S.ALERTS_TOPIC, lambda r, table, state, url, **o: jobs.start_alert_mirror(r, table, state, **o)),
     "vitals-mirror": (S.VITALS_TOPIC, lambda r, table, state, url, **o: jobs.start_vitals_mirror(r, table, state, **o)),
     "feed": (S.VITALS_TOPIC, lambda r, table, state, url, **o: jobs.start_live_feed(r, table, state, **o)),
+    "processed-vitals": (S.VITALS_TOPIC, lambda r, table, state, url, **o: start_processed_vitals(r, table, state, **o)),
     "console": (S.VITALS_TOPIC, lambda r, table, state, url, **o: jobs.start_console_tail(r, state, **o)),
 }
 

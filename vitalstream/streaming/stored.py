@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream import schemas as S
 from vitalstream.functions.time import micros_to_ts
-from vitalstream.operators.ordering import global_position
+from vitalstream.operators.ordering import first_n_by_key, global_position
 from vitalstream.plans.vitals import MSG_ARRIVAL, VITALS_MEASURES
 from vitalstream.session import scratch_path
 from vitalstream.sinks.snapshots import read_snapshot
@@ -36,6 +37,15 @@ def latest_vitals_status(spark: SparkSession, base: str) -> DataFrame:
     return read_snapshot(spark, f"{root}/table")
 
 
+def latest_ten_board(spark: SparkSession, base: str) -> DataFrame:
+    """The ten lowest patient ids of the stored table of last received readings."""
+    root = scratch_path(spark, "latest-readings")
+    records = jobs.table_stream(spark, base, "alert_messages")
+    jobs.start_latest_readings_store(records, f"{root}/table", f"{root}/checkpoint", available_now=True).awaitTermination()
+    board = first_n_by_key(read_snapshot(spark, f"{root}/table"), "patient_id", 10)
+    return board.select("position", *S.ALERT_FIELDS, "last_updated_ts", "alert", "battery_status")
+
+
 def vitals_table_mirror(spark: SparkSession, base: str) -> DataFrame:
     """The vitals table as its stored changes leave it."""
     root = scratch_path(spark, "vitals-mirror")
