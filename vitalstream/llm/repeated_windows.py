@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from vitalstream.llm.texts import free_worker
 from vitalstream.sources.tables import read_table
 
 # Characters of text in a shard, and hashes in a bucket, on average.
@@ -119,8 +120,8 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 35, text_col: str
     judged on the input.  Words are separated by ASCII white space and
     compared unchanged.
 
-    Returns one row per row of ``docs``: row, a struct of its other columns
-    as they were; n_words; removed, the intervals of words removed, as
+    Returns one row per row of ``docs``: row, a struct of its columns as
+    they were; n_words; removed, the intervals of words removed, as
     structs of first and end; kept_text, what remains.  Null and empty
     texts have no words, and their kept text is as it was.
     """
@@ -138,7 +139,7 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 35, text_col: str
     )
     kept_fields = T.StructType(
         [
-            shards.schema["row"],
+            T.StructField("row", docs.schema),
             *T.StructType.fromDDL(
                 "n_words long, removed array<struct<first: int, end: int>>, kept_text string"
             ).fields,
@@ -150,10 +151,19 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 35, text_col: str
         """The same order of texts whenever a shard is read."""
         return table.take(pc.sort_indices(table, sort_keys=[("key", "ascending"), ("text", "ascending")]))
 
+    def whole_rows(table: pa.Table) -> pa.StructArray:
+        """The rows with the text back in its place; it travels once, beside the other columns."""
+        row = arrow.field("row").type
+        rest = iter(table["row"].combine_chunks().flatten())
+        text = table["text"].combine_chunks()
+        columns = [text if field.name == text_col else next(rest) for field in row]
+        return pa.StructArray.from_arrays([c.cast(f.type) for c, f in zip(columns, row, strict=True)], fields=list(row))
+
     def texts_of(table: pa.Table) -> list[bytes]:
         return [text or b"" for text in table["text"].to_pylist()]
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        free_worker()
         shard = Shard(texts_of(in_order(table)), window, n_buckets)
         ends = np.searchsorted(shard.buckets, np.arange(n_buckets + 1))
         used = np.flatnonzero(np.diff(ends))
@@ -182,6 +192,7 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 35, text_col: str
         )
 
     def remove(texts: pa.Table, flags: pa.Table) -> pa.Table:
+        free_worker()
         if not texts.num_rows:
             return arrow.empty_table()
         texts = in_order(texts)
@@ -200,7 +211,7 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 35, text_col: str
         removed = [[{"first": a, "end": b} for a, b in some] for some in intervals]
         return pa.table(
             [
-                texts["row"].cast(arrow.field("row").type),
+                whole_rows(texts),
                 pa.array([len(text.split()) for text in raw], pa.int64()),
                 pa.array(removed, arrow.field("removed").type),
                 pa.array(kept, pa.binary()).cast(pa.string()),

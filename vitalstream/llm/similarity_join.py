@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.llm.texts import free_worker
 from vitalstream.session import materialize
 from vitalstream.sources.tables import read_table
 
@@ -122,6 +123,7 @@ def _sketches(docs: DataFrame, words: int, runs: int) -> DataFrame:
     factors = np.array(_ODD[1 : 1 + runs * (1 + DEPTH * BRANCHES)], np.uint64)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             rows = []
             for text in batch.column(2).to_pylist():
@@ -218,6 +220,7 @@ def _links(docs: DataFrame, texts: DataFrame, buckets: DataFrame, words: int, th
     )
 
     def compare(table: pa.Table) -> pa.Table:
+        free_worker()
         table = table.sort_by([(c, "ascending") for c in ("bucket", "low", "high", "text_id")])
         ids = table["text_id"].to_pylist()
         bucket, low, high, tile, copies = (

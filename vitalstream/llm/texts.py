@@ -62,12 +62,26 @@ def kept_in_worker(name: str, version: object, make: Callable[[], object]) -> ob
     """An object that the tasks of one Python worker share, such as a memory of words.
 
     The first task makes it, and so does the first one that comes with
-    another version.  A worker keeps one version at a time.
+    another name or version.  A worker keeps one object at a time.
     """
-    store = sys.modules.setdefault("_kept_in_worker", ModuleType("_kept_in_worker")).__dict__
-    if name not in store or store[name][0] != version:
-        store[name] = version, make()
-    return store[name][1]
+    store = _worker_store()
+    if store.get("kept", (None,))[0] != (name, version):
+        store.pop("kept", None)
+        store["kept"] = (name, version), make()
+    return store["kept"][1]
+
+
+def free_worker() -> None:
+    """Drops what earlier tasks have kept in this Python worker.
+
+    Spark hands idle workers on from job to job.  Tasks that need much
+    memory themselves call this first.
+    """
+    _worker_store().pop("kept", None)
+
+
+def _worker_store() -> dict[str, object]:
+    return sys.modules.setdefault("_kept_in_worker", ModuleType("_kept_in_worker")).__dict__
 
 
 class WordMemory:
