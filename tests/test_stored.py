@@ -6,11 +6,14 @@ import pytest
 
 from tests.oracle import compare, duck
 from vitalstream import schemas as S
-from vitalstream.plans import boards, changes, vitals
+from vitalstream.plans import boards, changes, readings, tables, vitals
 from vitalstream.streaming import stored
 from vitalstream.streaming.__main__ import JOBS, main
 
 CASES = {
+    "peak_alert_board": boards.PEAK_ALERT_BOARD_SQL,
+    "event_alert_relay": readings.EVENT_ALERT_RELAY_SQL,
+    "vitals_console_tail": vitals.VITALS_CONSOLE_TAIL_SQL,
     "live_vitals_feed": vitals.LIVE_VITALS_FEED_SQL,
     "latest_vitals_status": vitals.LATEST_VITALS_STATUS_SQL,
     "latest_ten_board": boards.LATEST_TEN_BOARD_SQL,
@@ -41,8 +44,13 @@ def test_streaming_jobs_start_from_the_command_line_and_go_on(spark, sf0001, tmp
     assert spark.read.parquet(str(tmp_path / "feed" / "table")).count() == rows > 0
 
 
-def test_stored_feed_and_quarantine_are_what_the_jobs_return(spark, sf0001):
-    for kept, job in ((changes.stored_change_feed, changes.deduplicated_change_feed), (changes.stored_quarantine, changes.message_quarantine)):
+def test_stored_tables_are_what_the_jobs_return(spark, sf0001):
+    for kept, job in (
+        (changes.stored_change_feed, changes.deduplicated_change_feed),
+        (changes.stored_quarantine, changes.message_quarantine),
+        (tables.stored_insert_load, tables.vitals_insert_load),
+        (stored.peak_board_payloads, boards.peak_board_payloads),
+    ):
         got, want = kept(spark, sf0001), job(spark, sf0001)
         assert got.columns == want.columns
         assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0

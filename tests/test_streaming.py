@@ -6,6 +6,7 @@ import datetime
 import json
 import os
 import shutil
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.oracle import rows_of, spark_rows
 from vitalstream import schemas as S
 from vitalstream.plans.boards import board_delivery_record, peak_board
-from vitalstream.sinks.snapshots import read_snapshot, write_snapshot
+from vitalstream.sinks.snapshots import read_batches, read_snapshot, write_snapshot
 from vitalstream.streaming import jobs
 from vitalstream.streaming.positions import after_positions, kafka_starting_offsets, new_positions, start_resumed
 from vitalstream.streaming.watermark import (
@@ -341,3 +342,40 @@ def test_outcome_of_every_post_is_recorded(spark, tmp_path, feed_folder, sf0001)
 def test_without_an_endpoint_every_row_has_an_error(spark, sf0001):
     rows = board_delivery_record(spark, sf0001).collect()
     assert rows and all(r.error and r.status is None and r.delivered is False for r in rows)
+
+
+def test_delivered_board_posts_what_it_stores(spark, tmp_path, feed_folder):
+    live, staged = feed_folder
+    for path in staged:
+        _publish(path, live)
+    out, table = tmp_path / "posted", str(tmp_path / "board")
+    out.mkdir()
+
+    def receive(url: str, body: str, timeout: float) -> int:
+        (out / f"{uuid.uuid4().hex}.json").write_text(body)
+        return 200
+
+    jobs.start_delivered_board(
+        jobs.record_file_stream(spark, live), "http://receiver.invalid/update", table, str(tmp_path / "ckpt"),
+        receive, available_now=True,
+    ).awaitTermination()
+    stored = read_snapshot(spark, table)
+    posted = [json.loads(f.read_text()) for f in out.iterdir()]
+    want = [json.loads(r.payload) for r in stored.collect()]
+    assert posted and sorted(posted, key=str) == sorted(want, key=str)
+    assert set(posted[0]) == set(stored.columns) - {"payload"}
+
+
+def test_relay_keeps_the_rows_of_all_batches(spark, tmp_path, feed_folder):
+    live, staged = feed_folder
+    for path in staged:
+        _publish(path, live)
+    table = str(tmp_path / "relayed")
+    # A batch that is delivered again after a stop isn't stored twice.
+    for _ in range(2):
+        records = jobs.record_file_stream(spark, live, max_files_per_trigger=1)
+        for query in jobs.start_event_relay(records, None, str(tmp_path / "relay"), available_now=True, table=table):
+            query.awaitTermination()
+    want = jobs.relay_rows(spark.read.parquet(live).dropDuplicates(S.RECORD_ID))
+    got = read_batches(spark, table)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0

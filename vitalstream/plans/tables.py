@@ -14,7 +14,7 @@ from vitalstream import schemas as S
 from vitalstream.functions import json_types as J
 from vitalstream.sources.capture import cdc_snapshot
 from vitalstream.sources.cdc import project_once
-from vitalstream.session import materialize
+from vitalstream.session import materialize, scratch_path
 from vitalstream.sources.tables import read_table
 
 VITALS_COLUMNS = S.VITALS_FIELDS
@@ -220,11 +220,19 @@ FROM a"""
 VITALS_INSERT_LOAD_SQL = _insert_load_sql()
 
 
-def write_insert_load(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> None:
+def write_insert_load(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Writes accepted inserts to the vitals table (one row per key) and rejected ones,
-    with raw body and reason, to a quarantine table.  Both paths must not exist yet."""
+    with raw body and reason, to a quarantine table.  Both paths must not exist yet.
+    Returns the outcome of every request."""
     loaded = materialize(load_inserts(read_table(spark, base, "vitals_inserts")))
     loaded.where("accepted").select(*VITALS_COLUMNS).write.parquet(table_path)
     loaded.where(~F.col("accepted")).select("request_id", "body", "reason").write.parquet(
         quarantine_path
     )
+    return loaded.drop("body")
+
+
+def stored_insert_load(spark: SparkSession, base: str) -> DataFrame:
+    """Loads the inserts into tables in the session's checkpoint folder: the outcome of every request."""
+    root = scratch_path(spark, "insert-load")
+    return write_insert_load(spark, base, f"{root}/vitals", f"{root}/rejected")

@@ -110,14 +110,17 @@ def post_rows(
     between date and time.
     """
     payloads = df.select(row_to_json(df.columns, list(ts_cols), sep).alias("payload"))
+    options = {"timeout": timeout, "attempts": attempts, "pause": pause, "on_error": on_error, "in_flight": in_flight}
+    post_payloads(payloads, url, transport=transport, **options)
+
+
+def post_payloads(df: DataFrame, url: str, **options) -> None:
+    """POSTs the text in column ``payload`` of every row, with the options of :func:`send_payloads`."""
 
     def send_partition(rows):
-        send_payloads(
-            (r.payload for r in rows), url, transport, timeout, attempts, pause, on_error,
-            in_flight,
-        )
+        send_payloads((r.payload for r in rows), url, **options)
 
-    payloads.foreachPartition(send_partition)
+    df.select("payload").foreachPartition(send_partition)
 
 
 def answers(

@@ -41,6 +41,12 @@ def snapshot_sink(root: str, change: Callable[[DataFrame], DataFrame] = lambda t
     return sink
 
 
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rows of all complete batches, for queries whose batches bring new rows only; None before the first."""
+    names = _complete(spark, root)
+    return spark.read.parquet(*(f"{root}/{name}" for name in names)) if names else None
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The table of the newest complete batch; None before the first."""
     names = _complete(spark, root)

@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalstream import schemas as S
 from vitalstream.functions.rules import vitals_status
+from vitalstream.functions.text import row_to_json
 from vitalstream.functions.time import micros_to_ts
 from vitalstream.operators.mirror import apply_changes
-from vitalstream.operators.state import latest_by_key, peak_alerts
+from vitalstream.operators.state import BOARD_COLUMNS, latest_by_key, peak_alerts
 from vitalstream.plans.common import LATEST_COLUMNS, READING_COLUMNS, alert_readings, labelled
 from vitalstream.plans.vitals import (
     MSG_ARRIVAL,
@@ -30,8 +31,15 @@ from vitalstream.plans.vitals import (
 )
 from vitalstream.sources.cdc import key_present
 from vitalstream.sources.tables import is_directory, table_path
-from vitalstream.sinks.http import Transport, http_batch_sink, post_rows, urllib_transport, with_answers
-from vitalstream.sinks.snapshots import snapshot_sink
+from vitalstream.sinks.http import (
+    Transport,
+    http_batch_sink,
+    post_payloads,
+    post_rows,
+    urllib_transport,
+    with_answers,
+)
+from vitalstream.sinks.snapshots import read_snapshot, snapshot_sink, write_snapshot
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -174,6 +182,25 @@ def start_board_store(records: DataFrame, root: str, checkpoint: str, **kwargs)
     return start_complete(peak_board_stream(records), snapshot_sink(root), checkpoint, **kwargs)
 
 
+def start_delivered_board(
+    records: DataFrame, url: str | None, root: str, checkpoint: str, transport: Transport = urllib_transport, **kwargs
+) -> StreamingQuery:
+    """Stores the board of every micro-batch under ``root``, then posts each of its rows once.
+
+    The stored column payload holds the JSON text that is posted.  Failures
+    are logged and not raised.  Without ``url`` the board is only stored.
+    """
+    payload = row_to_json(BOARD_COLUMNS, ts_cols=["last_updated_ts"])
+    store = snapshot_sink(root, lambda board: board.withColumn("payload", payload))
+
+    def deliver(board: DataFrame, batch_id: int) -> None:
+        store(board, batch_id)
+        if url:
+            post_payloads(read_snapshot(board.sparkSession, root), url, transport=transport)
+
+    return start_complete(peak_board_stream(records), deliver, checkpoint, **kwargs)
+
+
 def start_recorded_delivery(
     records: DataFrame, url: str | None, root: str, checkpoint: str, transport: Transport = urllib_transport, **kwargs
 ) -> StreamingQuery:
@@ -236,15 +263,18 @@ def relay_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def start_event_relay(
     records: DataFrame,
-    url: str,
+    url: str | None,
     checkpoint_root: str,
     transport=None,
     available_now: bool = False,
+    table: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Two independent queries over one stream: HTTP with retries, and the console.
 
     Each has its own checkpoint, so one failing or restarting never
-    blocks the other.  Copies of a record are relayed once.
+    blocks the other.  Copies of a record are relayed once.  With ``table``
+    the first query stores the rows of each batch under that folder before
+    it posts them (see ``read_batches``); without ``url`` it posts none.
     """
     record = [*S.RECORD_ID, "timestamp"]
     rows = each_record_once(relay_rows(records, record)).drop(*record)
@@ -253,7 +283,11 @@ def start_event_relay(
         options["transport"] = transport
 
     def to_http(batch: DataFrame, batch_id: int) -> None:
-        post_rows(batch, url, **options)
+        if table:
+            write_snapshot(batch, table, batch_id)
+            batch = read_snapshot(batch.sparkSession, table)
+        if url:
+            post_rows(batch, url, **options)
 
     http = start_append(
         rows, f"{checkpoint_root}/http", sink=to_http, available_now=available_now
@@ -281,11 +315,18 @@ def start_live_feed(
     return start_append(rows, checkpoint, fmt="parquet", path=table_path, available_now=available_now)
 
 
+def tail_rows(records: DataFrame) -> DataFrame:
+    """The typed new-row image of every vitals record, copies of a record once."""
+    record = [*S.RECORD_ID, "msg_ts"]
+    rows = console_rows(records.withColumnRenamed("timestamp", "msg_ts"), record)
+    return each_record_once(rows, "msg_ts").drop(*record)
+
+
 def start_console_tail(
     records: DataFrame, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Prints the typed new-row image of every vitals record, in append mode."""
-    return start_append(console_rows(records), checkpoint, fmt="console", available_now=available_now)
+    return start_append(tail_rows(records), checkpoint, fmt="console", available_now=available_now)
 
 
 def _start_mirror(actions: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
