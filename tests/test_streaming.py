@@ -379,3 +379,18 @@ def test_relay_keeps_the_rows_of_all_batches(spark, tmp_path, feed_folder):
     want = jobs.relay_rows(spark.read.parquet(live).dropDuplicates(S.RECORD_ID))
     got = read_batches(spark, table)
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_relay_prints_some_whole_rows_of_every_batch(spark, tmp_path, feed_folder, capsys):
+    live, staged = feed_folder
+    for path in staged:
+        _publish(path, live)
+    records = jobs.record_file_stream(spark, live, max_files_per_trigger=1)
+    table = str(tmp_path / "relayed")
+    for query in jobs.start_event_relay(records, None, str(tmp_path / "relay"), available_now=True, table=table):
+        query.awaitTermination()
+    batches = capsys.readouterr().out.split("Batch: ")[1:]
+    assert len(batches) >= len(staged)
+    rows = [[line for line in batch.splitlines() if line.startswith("|")][1:] for batch in batches]
+    assert len(rows[0]) == 20 and all(len(some) <= 20 for some in rows)
+    assert "..." not in "".join(rows[0])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalstream import schemas as S
@@ -261,6 +262,17 @@ def relay_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def print_batch(batch: DataFrame, batch_id: int) -> None:
+    """Prints a micro-batch as Spark's console sink does: its number and 20 rows, here those read last.
+
+    The console sink brings all rows to the driver first.  The sort reads
+    them where they are, as stored stream state needs, and brings only the
+    rows to print.
+    """
+    print(f"{'-' * 43}\nBatch: {batch_id}\n{'-' * 43}")
+    batch.orderBy(F.col("last_updated_ts").desc()).show(20, truncate=False)
+
+
 def start_event_relay(
     records: DataFrame,
     url: str | None,
@@ -293,11 +305,7 @@ def start_event_relay(
         rows, f"{checkpoint_root}/http", sink=to_http, available_now=available_now
     )
     console = start_append(
-        rows,
-        f"{checkpoint_root}/console",
-        fmt="console",
-        options={"truncate": "false"},
-        available_now=available_now,
+        rows, f"{checkpoint_root}/console", sink=print_batch, available_now=available_now
     )
     return http, console
 
