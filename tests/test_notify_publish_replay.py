@@ -83,3 +83,12 @@ def test_replayed_inserts_match_reference_sql(spark, data_root, scale):
         value = json.loads(r.message_value)
         assert json.loads(r.message_key) == {"patient_id": r.patient_id}
         assert (value["before"], value["op"]) == (None, "c") and sorted(value["after"]) == sorted(S.VITALS_FIELDS)
+
+
+def test_memory_of_published_messages_is_shared_by_many_contents(spark, tmp_path):
+    live, table, checkpoint = (str(tmp_path / x) for x in ("live", "table", "checkpoint"))
+    rows = [(f'{{"after":{{"patient_id":"P{i}"}}}}', i % 50, i) for i in range(2 * publish.MEMORIES)]
+    query = publish.start_processed_vitals(records(spark, live, rows), table, checkpoint, available_now=True)
+    query.awaitTermination()
+    assert 0 < query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= publish.MEMORIES
+    assert spark.read.parquet(table).count() == len(rows)
