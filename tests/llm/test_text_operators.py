@@ -311,3 +311,15 @@ def test_pipeline_keeps_one_row_of_repeated_ones_and_rows_without_id(spark, tmp_
         docs = spark.read.parquet(f"{tmp_path}/{number}")
     kept = collections.Counter((r.doc_id, r.text) for r in docs.collect())
     assert kept == {(1, a): 1, (None, b): 1, (2, c): 1, (3, d): 1, (None, ""): 2}
+
+
+def test_words_that_return_need_no_new_merges(monkeypatch):
+    monkeypatch.setattr(piece_encoding.PieceEncoder, "REMEMBERED", 3)
+    encoder = piece_encoding.PieceEncoder(piece_encoding.default_vocabulary())
+    text = b"several quite ordinary words (with marks)"
+    ids = encoder.encode([text])
+    for other in (b"one more text of five", b"and yet another one here"):
+        encoder.encode([other])
+    assert " several".replace(" ", piece_encoding.MARK) not in encoder.memory.recent
+    monkeypatch.setattr(encoder, "merge", None)
+    assert encoder.encode([text]) == ids

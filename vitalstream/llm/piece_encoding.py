@@ -73,6 +73,8 @@ class PieceEncoder:
 
     # Spark keeps idle workers with their memories, so an executor may hold several.
     REMEMBERED = 100_000
+    # Pairs of neighbouring pieces.  To merge one again costs far more than to look it up.
+    REMEMBERED_PAIRS = 300_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -103,7 +105,7 @@ class PieceEncoder:
         pair = left, right
         known = self.stable.get(pair)
         if known is None:
-            if len(self.stable) > self.REMEMBERED:
+            if len(self.stable) > self.REMEMBERED_PAIRS:
                 self.stable.clear()
             known = self.stable[pair] = self.merge(left + right) == [left, right]
         return known
