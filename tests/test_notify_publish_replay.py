@@ -53,6 +53,20 @@ def test_a_restart_neither_loses_nor_repeats_notifications(spark, tmp_path):
         assert sorted((r.offset, r.held_back) for r in sent) == want
 
 
+def test_late_and_simultaneous_readings_and_those_without_a_patient(spark, tmp_path):
+    live, table, checkpoint = (str(tmp_path / x) for x in ("live", "table", "checkpoint"))
+    high, nobody = '{"after":{"patient_id":7,"systolic_bp":150}}', '{"after":{"patient_id":null,"systolic_bp":150}}'
+    for rows, want in [
+        ([(high, 60, 9), (high, 60, 8), (nobody, 60, 7), ("{", 60, 6)], [(8, 1)]),
+        ([(high, 10, 10), (high, 89, 11)], [(8, 3)]),
+        ([(high, 20, 12), (high, 90, 14), (high, 90, 13), (high, 200, 15)], [(8, 4), (13, 1), (15, 0)]),
+    ]:
+        notify.start_notifications(records(spark, live, rows), table, checkpoint, available_now=True).awaitTermination()
+        sent = notify.read_notifications(spark, table).collect()
+        assert sorted((r.offset, r.held_back) for r in sent) == want
+        assert {(r.patient_id, r.alert) for r in sent} == {(7, "High BP")}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_published_vitals_match_reference_sql(spark, data_root, scale):
     base = os.path.join(data_root, scale)

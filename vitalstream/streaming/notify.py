alert_notifications: decide on a group's notifications with arrays

Symptom: alert_notifications spends most of its CPU time in Python, for a few readings of each patient and label.
Evidence: on 0.06 GB the executors took 758 CPU seconds a GB in Python, 177 in the JVM and 11 in GC. The data frame operations on each group and the access to single cells of each notification were the largest part of the Python time.
Fix: sort and search a group's times as NumPy arrays, without its label and patient columns, and build one data frame for its notifications.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 985 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 5725 -> 3837 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.85 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1470 -> 1041 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,22 +39,30 @@ def notification_events(records: DataFrame, quiet_us: int = QUIET_US) -> DataFra
     alerting = each_record_once(readings.select(*record, "patient_id", "alert"))
 
     def notify(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values(["at_us", "partition", "offset"])
-        times = rows["at_us"].to_numpy()
-        events, at = [], 0
-        last = state.get if state.exists else None
-        if last is not None:
-            at = int(np.searchsorted(times, last[2] + quiet_us))
+        # Most groups have a few readings, for which arrays are far cheaper than operations on data frames.
+        columns = zip(*([batch[c].to_numpy() for c in ("at_us", "partition", "offset")] for batch in batches), strict=True)
+        times, partitions, offsets = map(np.concatenate, columns)
+        order = np.lexsort((offsets, partitions, times))
+        times = times[order]
+
+        def events(partition: Sequence, offset: Sequence, notified_us: Sequence, held_back: Sequence) -> pd.DataFrame:
+            return pd.DataFrame(
+                {"partition": partition, "offset": offset, "patient_id": key[0], "alert": key[1], "notified_us": notified_us, "held_back": held_back}
+            )
+
+        sent, at = [], 0
+        if state.exists:
+            partition, offset, notified_us = state.get
+            at = int(times.searchsorted(notified_us + quiet_us))
             if at:
-                events.append((*last, at))
-        while at < len(rows):
-            until = int(np.searchsorted(times, times[at] + quiet_us))
-            last = (int(rows["partition"].iat[at]), int(rows["offset"].iat[at]), int(times[at]))
-            events.append((*last, until - at - 1))
-            at = until
-        state.update(last)
-        found = pd.DataFrame(events, columns=["partition", "offset", "notified_us", "held_back"])
-        yield found.assign(patient_id=key[0], alert=key[1])[["partition", "offset", "patient_id", "alert", "notified_us", "held_back"]]
+                yield events([partition], [offset], [notified_us], [at])
+        while at < len(times):
+            sent.append(at)
+            at = int(times.searchsorted(times[at] + quiet_us))
+        if sent:
+            rows = order[sent]
+            state.update((int(partitions[rows[-1]]), int(offsets[rows[-1]]), int(times[sent[-1]])))
+            yield events(partitions[rows], offsets[rows], times[sent], np.diff(sent, append=len(times)) - 1)
 
     return (
         alerting.select("patient_id", "alert", "partition", "offset", ts_to_micros("timestamp").alias("at_us"))
