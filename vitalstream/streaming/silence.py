@@ -48,7 +48,9 @@ def silence_events(records: DataFrame, silent_after_ms: int = SILENT_AFTER_MS) -
                 events.append((key[0], last, None))
             else:
                 state.setTimeoutTimestamp(last + silent_after_ms)
-        yield pd.DataFrame(events, columns=["patient_id", "last_heard_ms", "cleared_ms"]).astype("Int64")
+        if events:
+            # Plain objects hold whole numbers beside nulls, and cost far less for a few rows than a nullable type.
+            yield pd.DataFrame(events, columns=["patient_id", "last_heard_ms", "cleared_ms"], dtype=object)
 
     return (
         heard.select("patient_id", "timestamp", F.unix_millis("timestamp").alias("heard_ms"))
