@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalstream import session
 from vitalstream.functions.json_types import is_json_object
+from vitalstream.operators.records import first_of_each_message
 from vitalstream.plans import changes, tables, vitals
 from vitalstream.plans.readings import FORECAST_ORIGIN_MICROS, battery_forecast
 from vitalstream.sinks import http
@@ -104,3 +105,27 @@ def test_numeric_vitals_keys_are_null(spark):
     rows = [(None, v.encode(), "t", 0, i, datetime.datetime(2026, 2, 1), 0) for i, v in enumerate(values)]
     found = vitals.feed_rows(spark.createDataFrame(rows, KAFKA_RECORD)).orderBy("offset").collect()
     assert [r.patient_id for r in found] == [None, "123"]
+
+
+def test_first_of_each_message_with_null_keys_copies_and_tombstones(spark):
+    # Made-up records: (key, value, topic, offset, minute).
+    rows = [
+        (b"k", b"v", "a", 1, 5),
+        (b"k", b"v", "a", 2, 4),
+        (b"k", b"v", "a", 2, 4),
+        (b"k", b"v", "b", 1, 9),
+        (None, b"v", "a", 3, 6),
+        (None, b"v", "a", 4, 7),
+        (b"", b"v", "a", 5, 8),
+        (b"k", b"", "a", 6, 8),
+        (b"k", None, "a", 7, 9),
+        (b"k", None, "a", 7, 9),
+        (b"k", None, "a", 8, 9),
+        (None, None, "b", 2, 9),
+    ]
+    full = [(k, v, topic, 0, offset, datetime.datetime(2026, 2, 3, 0, minute), 0) for k, v, topic, offset, minute in rows]
+    records = spark.createDataFrame(full, KAFKA_RECORD)
+    kept = first_of_each_message(records)
+    assert kept.columns == records.columns
+    assert sorted((r.topic, r.offset) for r in kept.collect()) == [("a", 2), ("a", 3), ("a", 5), ("a", 6), ("a", 7), ("a", 8), ("b", 1), ("b", 2)]
+    assert first_of_each_message(records.limit(0)).count() == 0
